@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classlens.plans import outreach
+from classlens.plans import online, outreach, registration
 from classlens.sources import Tables
 
 
@@ -82,3 +82,62 @@ def late_ticket_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_called_students_by_grade(spark: SparkSession, base: str) -> DataFrame:
     return outreach.approx_called_students_by_grade(Tables(spark, base).tickets)
+
+
+# --- registration ------------------------------------------------------------------
+
+def registered_students(spark: SparkSession, base: str) -> DataFrame:
+    return registration.registered_students(Tables(spark, base).profiles)
+
+
+def student_parent_links(spark: SparkSession, base: str) -> DataFrame:
+    return registration.student_parent_links(Tables(spark, base).profiles)
+
+
+def unregistered_enrolments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.unregistered_enrolments(t.profiles, t.enrolments)
+
+
+def unregistered_first_sessions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.unregistered_first_sessions(t.profiles, t.enrolments, t.student_sessions)
+
+
+def unregistered_student_bands(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.unregistered_student_bands(t.profiles, t.enrolments, t.student_sessions)
+
+
+def paid_unregistered_bands(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.paid_unregistered_bands(t.profiles, t.enrolments, t.student_sessions)
+
+
+def approx_unregistered_by_band(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.approx_unregistered_by_band(t.profiles, t.enrolments, t.student_sessions)
+
+
+def unregistered_by_country_grade(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.unregistered_by_country_grade(t.profiles, t.enrolments)
+
+
+def registration_rate_by_country(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return registration.registration_rate_by_country(t.profiles, t.enrolments)
+
+
+# --- online sessions ---------------------------------------------------------------
+
+def student_session_span(spark: SparkSession, base: str) -> DataFrame:
+    return online.student_session_span(Tables(spark, base).student_sessions)
+
+
+def online_daily_attendance(spark: SparkSession, base: str) -> DataFrame:
+    return online.online_daily_attendance(Tables(spark, base).student_sessions)
+
+
+def approx_daily_present_students(spark: SparkSession, base: str) -> DataFrame:
+    return online.approx_daily_present_students(Tables(spark, base).student_sessions)
