@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classlens.plans import online, outreach, registration
+from classlens.plans import centre, online, outreach, registration
 from classlens.sources import Tables
 
 
@@ -141,3 +141,186 @@ def online_daily_attendance(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_daily_present_students(spark: SparkSession, base: str) -> DataFrame:
     return online.approx_daily_present_students(Tables(spark, base).student_sessions)
+
+
+# --- learning centres ----------------------------------------------------------------
+
+def _held(t: Tables) -> DataFrame:
+    return centre.held_sessions(t.batch_sessions, t.batches)
+
+
+def latest_batch_versions(spark: SparkSession, base: str) -> DataFrame:
+    return centre.latest_batch_versions(Tables(spark, base).batches)
+
+
+def held_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return _held(Tables(spark, base))
+
+
+def orphan_sessions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.orphan_sessions(t.batch_sessions, t.batches)
+
+
+def batch_actual_starts(spark: SparkSession, base: str) -> DataFrame:
+    return centre.batch_actual_starts(_held(Tables(spark, base)))
+
+
+def batch_delivery_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.batch_delivery_summary(t.batches, t.batch_sessions)
+
+
+def topic_status_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return centre.topic_status_pairs(Tables(spark, base).batch_sessions)
+
+
+def invalid_topic_lists(spark: SparkSession, base: str) -> DataFrame:
+    return centre.invalid_topic_lists(Tables(spark, base).batch_sessions)
+
+
+def latest_active_topics(spark: SparkSession, base: str) -> DataFrame:
+    return centre.latest_active_topics(Tables(spark, base).lms_catalog)
+
+
+def latest_module_versions(spark: SparkSession, base: str) -> DataFrame:
+    return centre.latest_module_versions(Tables(spark, base).lms_catalog)
+
+
+def session_topics(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.session_topics(_held(t), t.lms_catalog)
+
+
+def lesson_timeline(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    held = _held(t)
+    return centre.lesson_timeline(held, centre.session_topics(held, t.lms_catalog))
+
+
+def module_topic_positions(spark: SparkSession, base: str) -> DataFrame:
+    return centre.module_topic_positions(Tables(spark, base).lms_catalog)
+
+
+def course_module_positions(spark: SparkSession, base: str) -> DataFrame:
+    return centre.course_module_positions(Tables(spark, base).lms_catalog)
+
+
+def curriculum_sequence(spark: SparkSession, base: str) -> DataFrame:
+    return centre.curriculum_sequence(Tables(spark, base).lms_catalog)
+
+
+def module_topic_coverage(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    held = _held(t)
+    return centre.module_topic_coverage(held, centre.session_topics(held, t.lms_catalog), t.lms_catalog)
+
+
+def trainer_directory(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_directory(Tables(spark, base).profiles)
+
+
+def trainer_variant_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_variant_conflicts(Tables(spark, base).profiles)
+
+
+def trainer_attendance(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_attendance(_held(Tables(spark, base)))
+
+
+def trainer_cancellations(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_cancellations(_held(Tables(spark, base)))
+
+
+def trainer_cancellation_trend(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_cancellation_trend(_held(Tables(spark, base)))
+
+
+def trainer_utilization_summary(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_utilization_summary(_held(Tables(spark, base)))
+
+
+def leave_local_bounds(spark: SparkSession, base: str) -> DataFrame:
+    return centre.leave_local_bounds(Tables(spark, base).trainer_leaves)
+
+
+def sessions_on_leave(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.sessions_on_leave(_held(t), t.trainer_leaves)
+
+
+def leave_overlap_sessions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.leave_overlap_sessions(centre.sessions_on_leave(_held(t), t.trainer_leaves))
+
+
+def student_attendance_labels(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.student_attendance_labels(t.attendance, t.profiles)
+
+
+def session_attendance_summary(spark: SparkSession, base: str) -> DataFrame:
+    return centre.session_attendance_summary(Tables(spark, base).attendance)
+
+
+def student_attendance_rate(spark: SparkSession, base: str) -> DataFrame:
+    return centre.student_attendance_rate(Tables(spark, base).attendance)
+
+
+def unmatched_attendance_sessions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.unmatched_attendance_sessions(t.attendance, t.batch_sessions)
+
+
+def worksheet_scores(spark: SparkSession, base: str) -> DataFrame:
+    return centre.worksheet_scores(Tables(spark, base).scores)
+
+
+def repeated_worksheet_scores(spark: SparkSession, base: str) -> DataFrame:
+    return centre.repeated_worksheet_scores(Tables(spark, base).scores)
+
+
+def topic_score_summary(spark: SparkSession, base: str) -> DataFrame:
+    return centre.topic_score_summary(Tables(spark, base).scores)
+
+
+def approx_score_quantiles_by_topic(spark: SparkSession, base: str) -> DataFrame:
+    return centre.approx_score_quantiles_by_topic(Tables(spark, base).scores)
+
+
+def available_assessments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.available_assessments(t.assessments, t.lms_catalog)
+
+
+def completed_assessments(spark: SparkSession, base: str) -> DataFrame:
+    return centre.completed_assessments(Tables(spark, base).assessment_attempts)
+
+
+def assessment_completion_by_module(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.assessment_completion_by_module(
+        centre.available_assessments(t.assessments, t.lms_catalog),
+        centre.completed_assessments(t.assessment_attempts),
+        t.attendance,
+        _held(t),
+    )
+
+
+def centre_dataset(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.centre_dataset(
+        t.batches,
+        t.batch_sessions,
+        t.lms_catalog,
+        t.profiles,
+        t.scores,
+        t.attendance,
+        t.trainer_leaves,
+        t.assessments,
+        t.assessment_attempts,
+    )
+
+
+def current_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return registration.current_profiles(Tables(spark, base).profiles)
