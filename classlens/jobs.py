@@ -9,8 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+
+from classlens.operators.current_state import KeyedTable, upsert_latest
+from classlens.operators.quarantine import write_quarantine
 from classlens.plans import centre, online, outreach, registration
-from classlens.sources import Tables
+from classlens.session import checkpoint_root
+from classlens.sources import Tables, read_stream
+from classlens.streaming import jobs as streams
+
+
+def _work_dir(spark: SparkSession, job: str, base: str) -> str:
+    """A folder for one job's state and output under the checkpoint root,
+    stable per input location so a rerun resumes instead of starting over."""
+    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/classlens/{job}/{digest}"
 
 
 # --- absence calls and online attendance ---------------------------------------
@@ -150,7 +163,12 @@ def _held(t: Tables) -> DataFrame:
 
 
 def latest_batch_versions(spark: SparkSession, base: str) -> DataFrame:
-    return centre.latest_batch_versions(Tables(spark, base).batches)
+    """Upsert the batch versions into the current-state table and return it."""
+    table = upsert_latest(
+        spark, _work_dir(spark, "latest_batch_versions", base), Tables(spark, base).batches,
+        ["batch_id"], "__hevo__ingested_at",
+    )
+    return table.select(*Tables(spark, base).batches.columns)
 
 
 def held_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -323,4 +341,78 @@ def centre_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, base: str) -> DataFrame:
-    return registration.current_profiles(Tables(spark, base).profiles)
+    """Upsert the profile versions into the current-state table and return it."""
+    table = upsert_latest(
+        spark, _work_dir(spark, "current_profiles", base), Tables(spark, base).profiles,
+        ["profile_id"], "__hevo__source_modified_at",
+    )
+    return table.select(*Tables(spark, base).profiles.columns)
+
+
+# --- quarantine lists ----------------------------------------------------------------
+
+def quarantine_invalid_topic_lists(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Write unreadable topic lists to the quarantine table at ``path``."""
+    rows = invalid_topic_lists(spark, base)
+    write_quarantine(rows, path, "unreadable topic list")
+    return rows
+
+
+def quarantine_orphan_sessions(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Write sessions dropped from the centre dataset to ``path``."""
+    rows = orphan_sessions(spark, base)
+    write_quarantine(rows, path, "session without a usable batch")
+    return rows
+
+
+def quarantine_unmatched_attendance(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Write attendance marks of unknown sessions to ``path``."""
+    t = Tables(spark, base)
+    marks = t.attendance.join(t.batch_sessions.select("session_id"), "session_id", "left_anti")
+    write_quarantine(marks, path, "attendance for an unknown session")
+    return unmatched_attendance_sessions(spark, base)
+
+
+# --- streaming ------------------------------------------------------------------------
+# Each job processes everything that has landed in ``base`` (files named
+# <table>*.parquet), then stops; rerunning resumes from its checkpoint.
+
+def stream_absence_calls(spark: SparkSession, base: str) -> DataFrame:
+    work = _work_dir(spark, "stream_absence_calls", base)
+    query = streams.start_absence_calls(read_stream(spark, base, "tickets"), f"{work}/output", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/output")
+
+
+def stream_current_batches(spark: SparkSession, base: str) -> DataFrame:
+    work = _work_dir(spark, "stream_current_batches", base)
+    query = streams.start_current_batches(read_stream(spark, base, "batches"), f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return KeyedTable(spark, f"{work}/table").read()
+
+
+def stream_session_attendance_counts(spark: SparkSession, base: str) -> DataFrame:
+    work = _work_dir(spark, "stream_session_attendance_counts", base)
+    query = streams.start_session_attendance_counts(
+        read_stream(spark, base, "attendance"), f"{work}/table", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return KeyedTable(spark, f"{work}/table").read().drop("_fresh")
+
+
+def stream_latest_two_sessions(spark: SparkSession, base: str) -> DataFrame:
+    work = _work_dir(spark, "stream_latest_two_sessions", base)
+    query = streams.start_latest_two_sessions(
+        read_stream(spark, base, "student_sessions"), f"{work}/table", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.latest_two_wide(KeyedTable(spark, f"{work}/table").read())
+
+
+def stream_assessment_completions(spark: SparkSession, base: str) -> DataFrame:
+    work = _work_dir(spark, "stream_assessment_completions", base)
+    query = streams.start_assessment_completions(
+        read_stream(spark, base, "assessment_attempts"), f"{work}/table", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return streams.assessment_counts(KeyedTable(spark, f"{work}/table").read())

@@ -22,14 +22,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_trigger: int | None = None,
+    pattern: str | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read the files of one table landing in ``folder`` as a stream.
 
-    Only files named ``<name>*.parquet`` are picked up, so several tables may
-    land in one folder. ``files_per_trigger`` bounds each micro-batch.
+    By default only files named ``<name>*.parquet`` are picked up, so several
+    tables may land in one folder; ``pattern`` overrides the file name glob.
+    ``files_per_trigger`` bounds each micro-batch; ``recursive`` also picks
+    up files in sub-folders (such as one folder per delivery).
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    glob = pattern or f"{name}*.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
