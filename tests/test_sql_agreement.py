@@ -1,4 +1,7 @@
-"""Each report with an SQL statement agrees with it at scale 0.01."""
+"""Each report with an SQL statement agrees with it, on the scale-0.01
+tables and on the small table set with NULLs, repeats and repeated keys."""
+
+import os
 
 import pytest
 
@@ -7,9 +10,11 @@ from classlens.plans import sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.available())
-def test_report_matches_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    expected = duckdb_rows(sf001, sql.load(name))
+def test_report_matches_sql(spark, name, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    df = getattr(jobs, name)(spark, base)
+    expected = duckdb_rows(base, sql.load(name))
     actual = [tuple(r) for r in df.collect()]
-    assert_same_rows(actual, expected, name)
+    assert_same_rows(actual, expected, f"{name} at {scale}")
