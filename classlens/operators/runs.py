@@ -1,4 +1,16 @@
-"""Runs of consecutive member rows per key (gaps and islands)."""
+"""Runs of consecutive member rows per key (gaps and islands).
+
+Numbering every row of a key in one window would put a key that holds a
+large share of all rows into a single task. Instead:
+
+1. Inside each ``(key, day)`` bucket, the difference of two row numbers
+   labels the islands of member rows; islands that touch neither edge of
+   their bucket are complete runs.
+2. Islands touching a bucket edge become pieces. A piece continues the
+   previous piece of its key when both meet at the boundary of adjacent
+   buckets. Pieces are stitched by a running sum over at most two rows per
+   bucket, so the per-key window is bounded by the number of days.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +19,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RUN_COLUMNS = ["run_start", "run_end", "run_length"]
+
 
 def runs_of(
-    rows: DataFrame, key: str, order: Sequence[str], time: str, member: Column
+    rows: DataFrame, key: str, order: Sequence[str], time: str, member: Column, bucket: str = "day"
 ) -> DataFrame:
     """Maximal stretches of consecutive rows per key for which ``member`` holds.
 
-    Rows are ordered by ``order`` (ascending, NULL first). Returns one row per
-    run: ``key``, ``run_start`` and ``run_end`` (``time`` of its first and
-    last rows) and ``run_length``. The classic difference of two row numbers
-    labels each run without a self-join.
+    Rows are ordered by ``order`` (ascending, NULL first), whose first column
+    must be ``time``. Returns ``key``, ``run_start`` and ``run_end`` (``time``
+    of the run's first and last rows) and ``run_length``.
     """
     ordering = [F.col(c).asc_nulls_first() for c in order]
-    marked = rows.withColumn("_member", member)
-    all_rows = Window.partitionBy(key).orderBy(*ordering)
-    same_kind = Window.partitionBy(key, "_member").orderBy(*ordering)
-    labelled = marked.withColumn(
-        "_run", F.row_number().over(all_rows) - F.row_number().over(same_kind)
-    ).where("_member")
-    return labelled.groupBy(key, "_run").agg(
-        F.min(F.struct(*[F.col(c) for c in order]))[time].alias("run_start"),
-        F.max(F.struct(*[F.col(c) for c in order]))[time].alias("run_end"),
+    marked = rows.withColumn("_member", F.coalesce(member, F.lit(False))).withColumn(
+        "_b", F.date_trunc(bucket, F.col(time))
+    )
+    in_bucket = Window.partitionBy(key, "_b").orderBy(*ordering)
+    same_kind = Window.partitionBy(key, "_b", "_member").orderBy(*ordering)
+    whole_bucket = Window.partitionBy(key, "_b")
+    labelled = (
+        marked.withColumn("_rn", F.row_number().over(in_bucket))
+        .withColumn("_island", F.col("_rn") - F.row_number().over(same_kind))
+        .withColumn("_n", F.count("*").over(whole_bucket))
+        .where("_member")
+    )
+    first = F.struct(*[F.col(c) for c in order])
+    islands = labelled.groupBy(key, "_b", "_island").agg(
+        F.min(first)[time].alias("run_start"),
+        F.max(first)[time].alias("run_end"),
         F.count("*").alias("run_length"),
-    ).drop("_run")
+        (F.min("_rn") == 1).alias("_left"),
+        (F.max("_rn") == F.max("_n")).alias("_right"),
+    )
+    inner = islands.where(~F.col("_left") & ~F.col("_right")).select(key, *RUN_COLUMNS)
+
+    # Position of every bucket among the buckets of its key.
+    buckets = marked.select(key, "_b").distinct()
+    buckets = buckets.withColumn(
+        "_idx", F.row_number().over(Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_first()))
+    )
+    edges = islands.where(F.col("_left") | F.col("_right"))
+    buckets = buckets.withColumnRenamed(key, "_bk").withColumnRenamed("_b", "_bb")
+    pieces = edges.join(
+        buckets, edges[key].eqNullSafe(buckets["_bk"]) & edges["_b"].eqNullSafe(buckets["_bb"])
+    ).select(key, "_b", "_idx", "run_start", "run_end", "run_length", "_left", "_right")
+    pieces = pieces.withColumn("_pos", F.when(F.col("_left"), 0).otherwise(1))
+    chain = Window.partitionBy(key).orderBy("_idx", "_pos")
+    prev_right = F.lag("_right").over(chain)
+    prev_idx = F.lag("_idx").over(chain)
+    continues = F.col("_left") & F.coalesce(prev_right, F.lit(False)) & (prev_idx == F.col("_idx") - 1)
+    stitched = (
+        pieces.withColumn("_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+        .withColumn("_chain", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "_chain")
+        .agg(
+            F.min(F.struct("_idx", "_pos", "run_start"))["run_start"].alias("run_start"),
+            F.max(F.struct("_idx", "_pos", "run_end"))["run_end"].alias("run_end"),
+            F.sum("run_length").cast("bigint").alias("run_length"),
+        )
+        .select(key, *RUN_COLUMNS)
+    )
+    return inner.unionByName(stitched)
