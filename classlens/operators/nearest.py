@@ -15,7 +15,8 @@ ranks the pairs; that is quadratic per key. Here no pairs are formed:
 
 Every window is partitioned by ``(key, bucket)`` or runs over one row per
 bucket, so a key holding a large share of all rows is spread over many tasks
-instead of landing in one.
+instead of landing in one. Both directions and the latest events come out of
+one pass (``neighbours``).
 """
 
 from __future__ import annotations
@@ -37,52 +38,50 @@ def _event_struct(time: str, payload: Sequence[str]) -> Column:
     return F.struct(F.col(time).alias("t"), *[F.col(c) for c in payload])
 
 
-def nearest_events(
+def neighbours(
     anchors: DataFrame,
     events: DataFrame,
     key: str,
     time: str,
     payload: Sequence[str],
     k: int = 2,
-    direction: str = "before",
     bucket: str = "day",
 ) -> DataFrame:
-    """The k events nearest to each anchor, strictly before or after it.
-
-    ``anchors`` and ``events`` both have columns ``key`` and ``time``; the
-    anchors should be distinct on them. Returns one row per distinct non-NULL
-    anchor with an array column ``nearest`` of at most k structs
-    ``(t, *payload)``, nearest first. Events with a NULL key or time never
-    match. Events tied on time are ordered by their payload, so repeated
-    event rows each count.
+    """Events around each anchor in one pass over the events.
+
+    Returns one row per distinct non-NULL anchor ``(key, time)`` with three
+    arrays of structs ``(t, *payload)``:
+
+    * ``before``: the k nearest events strictly before the anchor, nearest
+      first;
+    * ``after``: the k nearest events strictly after it, nearest first;
+    * ``latest``: the key's k latest events, newest first, each kept only if
+      strictly after the anchor (NULL otherwise; always length k).
+
+    Events with a NULL key or time never match. Events tied on time are
+    ordered by their payload, so repeated event rows each count.
+
+    Both directions share one shuffle of the events by ``(key, bucket)`` and
+    one shuffle of the per-bucket summaries by key; each shuffle feeds two
+    sorted window passes on the same partitioning.
     """
-    if direction not in ("before", "after"):
-        raise ValueError("direction must be 'before' or 'after'")
-    asc = direction == "before"
-
-    def scan(c: Column) -> Column:
-        return c.asc() if asc else c.desc()
-
-    ev = (
-        events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .select(
-            F.col(key),
-            F.col(time),
-            F.date_trunc(bucket, F.col(time)).alias("_bucket"),
-            _event_struct(time, payload).alias(EVENT),
-        )
+    ev = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key),
+        F.col(time),
+        F.date_trunc(bucket, F.col(time)).alias("_bucket"),
+        _event_struct(time, payload).alias(EVENT),
     )
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(scan(F.col(time)), scan(F.col(EVENT)))
-    lags = [F.col(EVENT)] + [F.lag(EVENT, j).over(in_bucket) for j in range(1, k)]
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(F.col(time), F.col(EVENT))
     packed = ev.select(
         key,
         time,
         "_bucket",
         F.row_number().over(in_bucket).alias("_seq"),
-        _nonnull(F.array(*lags)).alias(PACK),
-        F.lead(F.lit(1)).over(in_bucket).isNull().alias("_last_in_bucket"),
+        _nonnull(F.array(F.col(EVENT), *[F.lag(EVENT, j).over(in_bucket) for j in range(1, k)])).alias("_pb"),
+        _nonnull(F.array(F.col(EVENT), *[F.lead(EVENT, j).over(in_bucket) for j in range(1, k)])).alias("_pa"),
+        F.lead(F.lit(1)).over(in_bucket).isNull().alias("_last"),
+        F.lag(F.lit(1)).over(in_bucket).isNull().alias("_first"),
     )
-
     anc = (
         anchors.select(key, time)
         .where(F.col(key).isNotNull() & F.col(time).isNotNull())
@@ -90,56 +89,85 @@ def nearest_events(
         .withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
     )
 
-    # Within the anchor's own bucket: latest pack at or before the anchor in
-    # scan order. Anchors (kind 0) sort ahead of events (kind 1) at one time;
-    # events keep the sequence their packs were built in.
+    # Inside the anchor's bucket. Anchors (kind 0) sort ahead of events at
+    # an equal time in both directions, which keeps both bounds strict.
     both = anc.select(
-        key, time, "_bucket", F.lit(0).alias("_kind"), F.lit(0).alias("_seq"), F.lit(None).alias(PACK)
-    ).unionByName(packed.select(key, time, "_bucket", F.lit(1).alias("_kind"), "_seq", PACK))
-    running = (
+        key, time, "_bucket", F.lit(0).alias("_kind"), F.lit(0).alias("_seq"),
+        F.lit(None).alias("_pb"), F.lit(None).alias("_pa"),
+    ).unionByName(packed.select(key, time, "_bucket", F.lit(1).alias("_kind"), "_seq", "_pb", "_pa"))
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    up = Window.partitionBy(key, "_bucket").orderBy(F.col(time), F.col("_kind"), F.col("_seq")).rowsBetween(*frame)
+    down = (
         Window.partitionBy(key, "_bucket")
-        .orderBy(scan(F.col(time)), F.col("_kind"), F.col("_seq"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(F.col(time).desc(), F.col("_kind"), F.col("_seq").desc())
+        .rowsBetween(*frame)
     )
     local = (
-        both.withColumn("_local", F.last(PACK, ignorenulls=True).over(running))
+        both.withColumn("_lb", F.last("_pb", ignorenulls=True).over(up))
+        .withColumn("_la", F.last("_pa", ignorenulls=True).over(down))
         .where(F.col("_kind") == 0)
-        .select(key, time, "_bucket", "_local")
+        .select(key, time, "_bucket", "_lb", "_la")
     )
 
-    # Across buckets: the last k events of every earlier bucket.
-    summary = packed.where("_last_in_bucket").select(key, "_bucket", PACK)
-    per_key = Window.partitionBy(key).orderBy(scan(F.col("_bucket")))
-    carried = summary.select(
+    # Across buckets: the last k events of each earlier bucket and the first
+    # k events of each later one, carried over one row per bucket.
+    summary = packed.where(F.col("_last") | F.col("_first")).groupBy(key, "_bucket").agg(
+        F.first(F.when(F.col("_last"), F.col("_pb")), ignorenulls=True).alias("_pb"),
+        F.first(F.when(F.col("_first"), F.col("_pa")), ignorenulls=True).alias("_pa"),
+    )
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    cum = summary.select(
         key,
         "_bucket",
-        F.slice(
-            F.flatten(_nonnull(F.array(F.col(PACK), *[F.lag(PACK, j).over(per_key) for j in range(1, k)]))),
-            1,
-            k,
-        ).alias("_cum"),
+        F.slice(F.flatten(_nonnull(F.array("_pb", *[F.lag("_pb", j).over(by_bucket) for j in range(1, k)]))), 1, k).alias("_cb"),
+        F.slice(F.flatten(_nonnull(F.array("_pa", *[F.lead("_pa", j).over(by_bucket) for j in range(1, k)]))), 1, k).alias("_ca"),
     )
     marks = anc.select(key, "_bucket").distinct()
-    frame = (
-        Window.partitionBy(key)
-        .orderBy(scan(F.col("_bucket")), F.col("_kind"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = marks.select(
+        key, "_bucket", F.lit(0).alias("_kind"), F.lit(None).alias("_cb"), F.lit(None).alias("_ca")
+    ).unionByName(cum.select(key, "_bucket", F.lit(1).alias("_kind"), "_cb", "_ca"))
+    earlier = Window.partitionBy(key).orderBy(F.col("_bucket"), F.col("_kind")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.col("_bucket").desc(), F.col("_kind")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(key).orderBy(F.col("_bucket"), F.col("_kind")).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
     carry = (
-        marks.select(key, "_bucket", F.lit(0).alias("_kind"), F.lit(None).alias("_cum"))
-        .unionByName(carried.select(key, "_bucket", F.lit(1).alias("_kind"), "_cum"))
-        .withColumn("_carry", F.last("_cum", ignorenulls=True).over(frame))
+        rows.withColumn("_xb", F.last("_cb", ignorenulls=True).over(earlier))
+        .withColumn("_xa", F.last("_ca", ignorenulls=True).over(later))
+        .withColumn("_all", F.last("_cb", ignorenulls=True).over(whole))
         .where(F.col("_kind") == 0)
-        .select(key, "_bucket", "_carry")
+        .select(key, "_bucket", "_xb", "_xa", "_all")
     )
 
-    return local.join(carry, [key, "_bucket"], "left").select(
+    joined = local.join(carry, [key, "_bucket"], "left")
+    newest = [F.when(F.get(F.col("_all"), i)["t"] > F.col(time), F.get(F.col("_all"), i)) for i in range(k)]
+    return joined.select(
         key,
         time,
-        F.slice(F.flatten(_nonnull(F.array("_local", "_carry"))), 1, k).alias("nearest"),
+        F.slice(F.flatten(_nonnull(F.array("_lb", "_xb"))), 1, k).alias("before"),
+        F.slice(F.flatten(_nonnull(F.array("_la", "_xa"))), 1, k).alias("after"),
+        F.array(*newest).alias("latest"),
     )
 
 
+def nearest_events(
+    anchors: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    payload: Sequence[str],
+    k: int = 2,
+    direction: str = "before",
+    bucket: str = "day",
+) -> DataFrame:
+    """The k events nearest to each anchor, strictly before or after it, as
+    array ``nearest`` (see ``neighbours``)."""
+    if direction not in ("before", "after"):
+        raise ValueError("direction must be 'before' or 'after'")
+    out = neighbours(anchors, events, key, time, payload, k, bucket)
+    return out.select(key, time, F.col(direction).alias("nearest"))
+
+
 def latest_events(events: DataFrame, key: str, time: str, payload: Sequence[str], k: int = 2) -> DataFrame:
     """The k latest events of each key, newest first, as array ``latest``.
 
@@ -157,27 +185,7 @@ def latest_events(events: DataFrame, key: str, time: str, payload: Sequence[str]
 def latest_after(
     anchors: DataFrame, events: DataFrame, key: str, time: str, payload: Sequence[str], k: int = 2
 ) -> DataFrame:
-    """Among each key's events strictly after the anchor, the k latest.
-
-    These are the key's k latest events overall, each kept only when it
-    falls after the anchor. Returns one row per distinct non-NULL anchor with
-    array ``nearest`` of length k whose missing entries are NULL.
-    """
-    latest = latest_events(events, key, time, payload, k)
-    anc = anchors.select(key, time).where(F.col(key).isNotNull() & F.col(time).isNotNull()).distinct()
-    masked = [
-        F.when(F.get(F.col("latest"), i)["t"] > F.col(time), F.get(F.col("latest"), i)) for i in range(k)
-    ]
-    return anc.join(latest, key, "left").select(key, time, F.array(*masked).alias("nearest"))
-
-
-def spread(nearest: Column, prefix: str, fields: Sequence[tuple[str, str]], k: int = 2) -> list[Column]:
-    """Columns ``{prefix}{i}_{name}`` taken from the i-th nearest event.
-
-    ``fields`` pairs a struct field with its output name suffix.
-    """
-    cols = []
-    for i in range(k):
-        item = F.get(nearest, i)
-        cols += [item[f].alias(f"{prefix}{i + 1}_{name}") for f, name in fields]
-    return cols
+    """Among each key's events strictly after the anchor, the k latest, as
+    array ``nearest`` of length k with NULL for missing entries."""
+    out = neighbours(anchors, events, key, time, payload, k)
+    return out.select(key, time, F.col("latest").alias("nearest"))

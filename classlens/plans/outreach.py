@@ -22,7 +22,7 @@ from classlens.functions import (
     to_local_time,
 )
 from classlens.operators.aggregates import count_entities, truth
-from classlens.operators.nearest import latest_after, latest_events, nearest_events, spread
+from classlens.operators.nearest import latest_events, neighbours
 
 # Ticket attributes of a qualifying absence follow-up call (exact, case-sensitive).
 CALL_TYPE = "absenteeism_call"
@@ -43,9 +43,6 @@ FUNNEL_CALLS_TO = "2025-08-31 00:00:00"
 FUNNEL_SESSIONS_SINCE = "2025-07-01 00:00:00"
 AS_OF = dt.date(2025, 10, 20)
 
-SESSION_FIELDS = [("session_id", "session_id"), ("batch_id", "batch_id"), ("t", "start_time"), ("is_present", "is_present")]
-
-
 def qualifying_call_filter(tickets: DataFrame) -> Column:
     """Ticket rows that are closed, medium-priority Indian absence calls."""
     return (
@@ -202,17 +199,16 @@ def _anchor_events(calls: DataFrame, sessions: DataFrame) -> tuple[DataFrame, Da
 PAYLOAD = ["session_id", "batch_id", "is_present"]
 
 
-def _session_neighbours(calls: DataFrame, sessions: DataFrame, which: str) -> DataFrame:
+def _session_neighbours(calls: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions before, after and latest around each (student, call time)."""
     anchors, events = _anchor_events(calls, sessions)
-    if which == "latest":
-        return latest_after(anchors, events, "k", "t", PAYLOAD, k=2)
-    return nearest_events(anchors, events, "k", "t", PAYLOAD, k=2, direction=which)
+    return neighbours(anchors, events, "k", "t", PAYLOAD, k=2)
 
 
 def _neighbour_report(tickets: DataFrame, sessions: DataFrame, which: str, prefix: str) -> DataFrame:
     calls = absence_calls(tickets)
     anchors = calls.select("student_id", "call_closed_date").distinct()
-    near = _session_neighbours(anchors, completed_batch_sessions(sessions), which)
+    near = _session_neighbours(anchors, completed_batch_sessions(sessions)).select("k", "t", F.col(which).alias("nearest"))
     joined = anchors.join(
         near,
         (anchors["student_id"] == near["k"]) & (anchors["call_closed_date"] == near["t"]),
@@ -275,16 +271,14 @@ def attendance_flags(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     so then each second flag equals the first.
     """
     anchors = calls.groupBy("student_id", "call_closed_date").agg(F.count("*").alias("_rows"))
-    pre = _session_neighbours(anchors, sessions, "before").withColumnRenamed("nearest", "_pre")
-    post = _session_neighbours(anchors, sessions, "after").withColumnRenamed("nearest", "_post")
-    last = _session_neighbours(anchors, sessions, "latest").withColumnRenamed("nearest", "_last")
-    joined = anchors
-    for side in (pre, post, last):
-        joined = joined.join(
-            side,
-            (joined["student_id"] == side["k"]) & (joined["call_closed_date"] == side["t"]),
-            "left",
-        ).drop("k", "t")
+    near = _session_neighbours(anchors, sessions).select(
+        "k", "t", F.col("before").alias("_pre"), F.col("after").alias("_post"), F.col("latest").alias("_last")
+    )
+    joined = anchors.join(
+        near,
+        (anchors["student_id"] == near["k"]) & (anchors["call_closed_date"] == near["t"]),
+        "left",
+    ).drop("k", "t")
 
     repeated = F.col("_rows") >= 2
 
