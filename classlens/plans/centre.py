@@ -711,14 +711,12 @@ def centre_dataset(
     sharing a module, repeated scores, trainer record variants, overlapping
     leaves); nothing is deduplicated at the end. Session-level lookups are
     attached before the joins that fan rows out, so they are shuffled while
-    the table is still narrow.
+    the table is still narrow; trainer attendance is one-to-one with the
+    session and is computed in place.
     """
     held = held_sessions(batch_sessions, batches)
     bs = lessons(held, session_topics(held, lms_catalog))
 
-    ta = trainer_attendance(held).select(
-        F.col("session_id").alias("_ta_sid"), "teacher_attendance", F.col("cancelled_at").alias("_ta_cancelled_at")
-    )
     tc = trainer_cancellations(held, as_of).select(
         F.col("teacher_id").alias("_tc_tid"),
         F.col("batch_id").alias("_tc_bid"),
@@ -758,7 +756,7 @@ def centre_dataset(
     )
 
     out = (
-        bs.join(ta, bs["session_id"] == ta["_ta_sid"], "left")
+        bs.withColumn("teacher_attendance", trainer_absent(F.col("comments_category")))
         .join(tc, (F.col("teacher_id") == F.col("_tc_tid")) & (F.col("batch_id") == F.col("_tc_bid")), "left")
         .join(lm, F.col("module_id") == F.col("_lm_mid"), "left")
         .join(tr, F.col("teacher_id") == F.col("_t_tid"), "left")
@@ -822,7 +820,7 @@ def centre_dataset(
         c("trainer_total_cancellations").alias("Trainer Total Cancellations"),
         c("trainer_last2weeks_cancellations").alias("Trainer Last2weeks Cancellations"),
         c("teacher_attendance").alias("Teacher Attendance Status"),
-        c("_ta_cancelled_at").alias("Trainer Cancelled At"),
+        c("cancelled_at").alias("Trainer Cancelled At"),
         c("leave_status").alias("Teacher Leave Status"),
         c("aa_assessment_id").alias("Available Assessment Id"),
         c("aa_module_id").alias("Available Module Id"),
