@@ -10,11 +10,22 @@ from classlens.plans import sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 
+REPORTS = [n for n in sql.available() if hasattr(jobs, n)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sql.available())
+@pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(spark, name, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = getattr(jobs, name)(spark, base)
     expected = duckdb_rows(base, sql.load(name))
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, f"{name} at {scale}")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_centre_dataset_matches_sql(spark, scale):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    df = jobs.centre_dataset(spark, base).drop("last_refreshed_at_ist")
+    expected = duckdb_rows(base, sql.load("centre_dataset_without_refresh_time"))
+    assert_same_rows([tuple(r) for r in df.collect()], expected, f"centre dataset at {scale}")
