@@ -78,3 +78,52 @@ def test_keyed_table_rerun_is_idempotent(spark):
     third = upsert_latest(spark, tempfile.mkdtemp(prefix="keyed-"), own, ["batch_id"], "__hevo__ingested_at").collect()
     assert_same_rows(third, first, "idempotent")
     assert len(os.listdir(root)) == 2
+
+
+def _land_more(df, folder, start, parts, order):
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/arrival-{start + i:03d}")
+
+
+def test_latest_two_sessions_stream_resumes_after_stop(spark):
+    base = data_dir("sf0.01")
+    sessions = read_table(spark, base, "student_sessions")
+    work = tempfile.mkdtemp(prefix="stream-latest-")
+    landing = f"{work}/landing"
+    early = sessions.where(F.col("session_id") % 2 == 0)
+    late = sessions.where(F.col("session_id") % 2 == 1)
+    # Arrival order is not time order: the second delivery holds older rows too.
+    _land_more(early, landing, 0, 2, ["start_time_ist", "session_id"])
+    q = streams.start_latest_two_sessions(_stream(spark, landing, "student_sessions"), f"{work}/t", f"{work}/c")
+    q.awaitTermination()
+    _land_more(late, landing, 2, 2, [F.col("start_time_ist").desc(), "session_id"])
+    q = streams.start_latest_two_sessions(_stream(spark, landing, "student_sessions"), f"{work}/t", f"{work}/c")
+    q.awaitTermination()
+    got = streams.latest_two_wide(KeyedTable(spark, f"{work}/t").read()).collect()
+    from tests.helpers import duckdb_rows
+    from classlens.plans import sql
+
+    assert_same_rows(got, duckdb_rows(base, sql.load("stream_latest_two_sessions")), "latest two")
+
+
+def test_assessment_completions_stream_resumes_after_stop(spark):
+    base = data_dir("sf0.01")
+    attempts = read_table(spark, base, "assessment_attempts")
+    work = tempfile.mkdtemp(prefix="stream-assess-")
+    landing = f"{work}/landing"
+    _land_more(attempts, landing, 0, 2, ["timestamp", "user_id"])
+    q = streams.start_assessment_completions(_stream(spark, landing, "assessment_attempts"), f"{work}/t", f"{work}/c")
+    q.awaitTermination()
+    # Repeated attempts arrive again later; they count as attempts.
+    _land_more(attempts.limit(300), landing, 2, 1, ["timestamp", "user_id"])
+    q = streams.start_assessment_completions(_stream(spark, landing, "assessment_attempts"), f"{work}/t", f"{work}/c")
+    q.awaitTermination()
+    got = streams.assessment_counts(KeyedTable(spark, f"{work}/t").read()).collect()
+    both = attempts.unionByName(attempts.limit(300))
+    key = F.when(F.col("test_type") == "IN-CLASS", F.col("pre_defined_room_id")).otherwise(F.col("assessment_id"))
+    want = (
+        both.withColumn("k", key).where(F.col("k").isNotNull()).groupBy("k")
+        .agg(F.countDistinct("user_id"), F.count("*")).collect()
+    )
+    assert_same_rows(got, want, "assessment completions")
