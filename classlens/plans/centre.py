@@ -551,9 +551,10 @@ def unmatched_attendance_sessions(attendance: DataFrame, batch_sessions: DataFra
     )
 
 
-def worksheet_scores(scores: DataFrame) -> DataFrame:
+def worksheet_scores(scores: DataFrame, integer_division: bool = False) -> DataFrame:
     """Marked worksheets keyed by module (flag '1') or topic (flag '0'), in
-    local time, with the whole-number percentage score."""
+    local time, with the whole-number percentage score (see
+    ``percent_round`` for ``integer_division``)."""
     flag = F.col("is_module_flag")
     return scores.select(
         F.col("id").alias("score_id"),
@@ -564,7 +565,7 @@ def worksheet_scores(scores: DataFrame) -> DataFrame:
         "score",
         "total_marks",
         "worksheet_id",
-        percent_round(F.col("score"), F.col("total_marks")).alias("worksheet_score"),
+        percent_round(F.col("score"), F.col("total_marks"), integer_division).alias("worksheet_score"),
     )
 
 

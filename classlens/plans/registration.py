@@ -109,9 +109,16 @@ def unregistered_first_sessions(
     return joined.groupBy(*GROUP).agg(F.min("first_start").alias("batch_start_date"))
 
 
-def recency_band(ts: Column, as_of: dt.date | str = AS_OF) -> Column:
-    """Band label of a timestamp by whole days before as_of 00:00."""
+def recency_band(ts: Column, as_of: dt.date | str = AS_OF, whole_days: bool = False) -> Column:
+    """Band label of a timestamp by whole days before as_of 00:00.
+
+    Bounds are midnights and compared with the timestamp itself, so a start
+    later on a boundary day falls between bands; ``whole_days`` compares the
+    date of the timestamp instead.
+    """
     day0 = local_midnight(as_of)
+    if whole_days:
+        ts = F.to_date(ts).cast("timestamp_ntz")
 
     def days_ago(n: int) -> Column:
         return day0 - F.make_interval(days=F.lit(n))
@@ -125,18 +132,26 @@ def recency_band(ts: Column, as_of: dt.date | str = AS_OF) -> Column:
 
 
 def unregistered_student_bands(
-    profiles: DataFrame, enrolments: DataFrame, sessions: DataFrame, as_of: dt.date | str = AS_OF
+    profiles: DataFrame,
+    enrolments: DataFrame,
+    sessions: DataFrame,
+    as_of: dt.date | str = AS_OF,
+    whole_days: bool = False,
 ) -> DataFrame:
     """First-session groups of unregistered students with their recency band."""
     firsts = unregistered_first_sessions(profiles, enrolments, sessions)
-    return firsts.withColumn("batch_timeframe", recency_band(F.col("batch_start_date"), as_of))
+    return firsts.withColumn("batch_timeframe", recency_band(F.col("batch_start_date"), as_of, whole_days))
 
 
 def paid_unregistered_bands(
-    profiles: DataFrame, enrolments: DataFrame, sessions: DataFrame, as_of: dt.date | str = AS_OF
+    profiles: DataFrame,
+    enrolments: DataFrame,
+    sessions: DataFrame,
+    as_of: dt.date | str = AS_OF,
+    whole_days: bool = False,
 ) -> DataFrame:
     """Distinct unregistered students per recency band, sorted by band."""
-    banded = unregistered_student_bands(profiles, enrolments, sessions, as_of)
+    banded = unregistered_student_bands(profiles, enrolments, sessions, as_of, whole_days)
     return (
         banded.groupBy("batch_timeframe")
         .agg(F.countDistinct("student_id").alias("students"))

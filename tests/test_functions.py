@@ -63,6 +63,8 @@ def test_percent_round_is_exact(spark):
     )
     got = [r[0] for r in df.select(percent_round(F.col("s"), F.col("t"))).collect()]
     assert got == [15, 33, 67, None, None, None]
+    whole = [r[0] for r in df.select(percent_round(F.col("s"), F.col("t"), integer_division=True)).collect()]
+    assert whole == [0, 0, 0, None, None, None]
 
 
 def test_concat_reads_null_as_empty(spark):

@@ -91,7 +91,11 @@ def test_duplicate_call_rows_copy_the_first_flag(spark, outreach_inputs):
     assert (row.post_is_present_1, row.post_is_present_2) == (0, 0)
 
 
-def test_paid_unregistered_bands(spark):
+@pytest.mark.parametrize(
+    "whole_days, expected",
+    [(False, [1, 1, 1, 1, 2]), (True, [1, 2, 1, 1, 1])],
+)
+def test_paid_unregistered_bands(spark, whole_days, expected):
     profiles = [
         # profile_id, base_lead_id, type, name, gender, joined, login, registered, country, abs grade, grade, version
         (1, 10, "STUDENT", "a", None, None, "x", None, "IN", "5", "Grade 5", 1),
@@ -121,11 +125,7 @@ def test_paid_unregistered_bands(spark):
         spark.createDataFrame(enrol, ENROLMENTS),
         spark.createDataFrame(sessions, STUDENT_SESSIONS),
         as_of=AS_OF,
+        whole_days=whole_days,
     ).collect()
-    assert [tuple(r) for r in out] == [
-        ("a.last 3 months", 1),
-        ("b.last 6 months", 1),
-        ("c.last 1 year", 1),
-        ("d.past 1 year", 1),
-        ("e.others", 2),
-    ]
+    labels = ["a.last 3 months", "b.last 6 months", "c.last 1 year", "d.past 1 year", "e.others"]
+    assert [tuple(r) for r in out] == list(zip(labels, expected))
