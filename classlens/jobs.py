@@ -416,3 +416,19 @@ def stream_assessment_completions(spark: SparkSession, base: str) -> DataFrame:
     )
     query.awaitTermination()
     return streams.assessment_counts(KeyedTable(spark, f"{work}/table").read())
+
+
+# --- further reports -------------------------------------------------------------------
+
+def call_followup_latency(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return outreach.call_followup_latency(t.tickets, t.student_sessions)
+
+
+def session_fill(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.session_fill(_held(t), t.attendance)
+
+
+def trainer_weekly_load(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_weekly_load(_held(Tables(spark, base)))

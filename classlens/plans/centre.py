@@ -834,3 +834,50 @@ def centre_dataset(
         c("assessment_completed_topic_id").alias("completed Assessment Lesson Id"),
         refreshed.alias("last_refreshed_at_ist"),
     )
+
+
+def session_fill(held: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Per held session: students marked and present against the batch's
+    strength and capacity."""
+    counts = session_attendance_summary(attendance).select(
+        F.col("session_id").alias("_sid"), "students_marked", "students_present"
+    )
+    out = held.join(counts, held["session_id"] == counts["_sid"], "left")
+    marked = F.coalesce(F.col("students_marked"), F.lit(0)).cast("bigint")
+    present = F.coalesce(F.col("students_present"), F.lit(0)).cast("bigint")
+    return out.select(
+        "session_id",
+        "batch_id",
+        "session_status",
+        "session_start_time",
+        marked.alias("students_marked"),
+        present.alias("students_present"),
+        "batch_strength",
+        "batch_capacity",
+        F.when(F.col("batch_strength") > 0, safe_ratio(present, F.col("batch_strength"))).alias("present_share_of_strength"),
+        F.when(F.col("batch_capacity") > 0, safe_ratio(marked, F.col("batch_capacity"))).alias("marked_share_of_capacity"),
+    )
+
+
+def trainer_weekly_load(held: DataFrame) -> DataFrame:
+    """Per trainer and local week (starting Monday): held, completed and
+    missed sessions, and hours taught in completed sessions."""
+    week = F.to_date(F.date_trunc("week", F.col("session_start_time")))
+    minutes = (
+        F.unix_micros(F.col("session_end_time").cast("timestamp"))
+        - F.unix_micros(F.col("session_start_time").cast("timestamp"))
+    ) / F.lit(60_000_000.0)
+    completed = F.col("session_status") == "completed"
+    rows = held.select(
+        "teacher_id",
+        week.alias("week"),
+        completed.alias("_done"),
+        (trainer_absent(F.col("comments_category")) == "Absent").alias("_absent"),
+        F.when(completed & (minutes >= 0), minutes).alias("_minutes"),
+    )
+    return rows.groupBy("teacher_id", "week").agg(
+        F.count("*").alias("held_sessions"),
+        F.count_if("_done").alias("completed_sessions"),
+        F.count_if("_absent").alias("absent_sessions"),
+        (F.coalesce(F.sum("_minutes"), F.lit(0.0)) / F.lit(60.0)).alias("teaching_hours"),
+    )

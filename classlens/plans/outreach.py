@@ -507,3 +507,26 @@ __all__ = [
     "previous_two_sessions",
     "streak_absent_uncalled_students",
 ]
+
+
+def call_followup_latency(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For every absence call, the first completed batch session the student
+    attended strictly after it, and the hours until it started.
+
+    Calls without such a session keep NULLs. Uses the same bucketed
+    nearest-event scan as the other call reports, over attended sessions.
+    """
+    anchors = absence_calls(tickets).select("student_id", "call_closed_date").distinct()
+    attended = completed_batch_sessions(sessions).where(F.col("is_present") == 1)
+    near = _session_neighbours(anchors, attended).select("k", "t", F.get(F.col("after"), 0).alias("_n"))
+    joined = anchors.join(
+        near, (anchors["student_id"] == near["k"]) & (anchors["call_closed_date"] == near["t"]), "left"
+    )
+    hours = (F.unix_micros(F.col("_n")["t"].cast("timestamp")) - F.unix_micros(F.col("call_closed_date").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return joined.select(
+        "student_id",
+        "call_closed_date",
+        F.col("_n")["session_id"].alias("next_attended_session_id"),
+        F.col("_n")["t"].alias("next_attended_start"),
+        hours.alias("hours_to_return"),
+    )
