@@ -127,3 +127,20 @@ def test_assessment_completions_stream_resumes_after_stop(spark):
         .agg(F.countDistinct("user_id"), F.count("*")).collect()
     )
     assert_same_rows(got, want, "assessment completions")
+
+
+def test_quarantine_tables_append_rejected_rows(spark):
+    from classlens import jobs
+
+    base = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    rows = jobs.quarantine_invalid_topic_lists(spark, base, f"{work}/topics").count()
+    jobs.quarantine_invalid_topic_lists(spark, base, f"{work}/topics")
+    stored = spark.read.parquet(f"{work}/topics")
+    assert stored.count() == 2 * rows
+    assert set(stored.columns) >= {"session_id", "topics", "quarantine_reason", "quarantined_at"}
+    orphans = jobs.quarantine_orphan_sessions(spark, base, f"{work}/orphans").count()
+    assert spark.read.parquet(f"{work}/orphans").count() == orphans
+    jobs.quarantine_unmatched_attendance(spark, base, f"{work}/marks")
+    expected = jobs.unmatched_attendance_sessions(spark, base).agg(F.sum("marks")).collect()[0][0] or 0
+    assert spark.read.parquet(f"{work}/marks").count() == expected
