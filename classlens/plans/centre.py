@@ -710,14 +710,20 @@ def centre_dataset(
 
     Rows multiply by design (topics, students, assessment attempts, courses
     sharing a module, repeated scores, trainer record variants, overlapping
-    leaves); nothing is deduplicated at the end. Session-level lookups are
-    attached before the joins that fan rows out, so they are shuffled while
-    the table is still narrow; trainer attendance is one-to-one with the
-    session and is computed in place.
+    leaves); nothing is deduplicated at the end. Only narrow lesson rows pass
+    through the joins that multiply rows; the wide session-level columns,
+    such as comments of several KB, are attached by one final join on the
+    session id instead of being copied through every shuffle.
     """
     held = held_sessions(batch_sessions, batches)
     bs = lessons(held, session_topics(held, lms_catalog))
 
+    # Narrow lesson rows go through the joins that multiply rows; the wide
+    # session-level columns (comments, batch attributes and one-to-one
+    # lookups) are attached once at the end.
+    narrow = bs.select(
+        "session_id", "teacher_id", "module_id", "topic_id", "topic_status", "topic_name", "lesson_number"
+    )
     tc = trainer_cancellations(held, as_of).select(
         F.col("teacher_id").alias("_tc_tid"),
         F.col("batch_id").alias("_tc_bid"),
@@ -725,6 +731,17 @@ def centre_dataset(
         "trainer_last2weeks_cancellations",
     )
     lm = latest_module_versions(lms_catalog).select(F.col("module_id").alias("_lm_mid"), F.col("module_name").alias("_lm_name"))
+    starts = bs.select(F.col("session_id").alias("_st_sid"), "batch_actual_start_date").distinct()
+    sessions = (
+        held.drop("topics")
+        .join(starts, F.col("session_id") == F.col("_st_sid"), "left")
+        .join(tc, (F.col("teacher_id") == F.col("_tc_tid")) & (F.col("batch_id") == F.col("_tc_bid")), "left")
+        .join(lm, F.col("module_id") == F.col("_lm_mid"), "left")
+        .withColumn("teacher_attendance", trainer_absent(F.col("comments_category")))
+        .withColumnRenamed("session_id", "_s_sid")
+        .drop("teacher_id", "module_id", "_st_sid", "_tc_tid", "_tc_bid", "_lm_mid")
+    )
+
     tr = trainer_directory(profiles).withColumnRenamed("teacher_id", "_t_tid")
     leave = sessions_on_leave(held, trainer_leaves).select(F.col("session_id").alias("_l_sid"), "leave_status")
     seq = curriculum_sequence(lms_catalog).select(
@@ -757,10 +774,7 @@ def centre_dataset(
     )
 
     out = (
-        bs.withColumn("teacher_attendance", trainer_absent(F.col("comments_category")))
-        .join(tc, (F.col("teacher_id") == F.col("_tc_tid")) & (F.col("batch_id") == F.col("_tc_bid")), "left")
-        .join(lm, F.col("module_id") == F.col("_lm_mid"), "left")
-        .join(tr, F.col("teacher_id") == F.col("_t_tid"), "left")
+        narrow.join(tr, F.col("teacher_id") == F.col("_t_tid"), "left")
         .join(leave, F.col("session_id") == F.col("_l_sid"), "left")
         .join(seq, (F.col("module_id") == F.col("_q_mid")) & (F.col("topic_id") == F.col("_q_tid")), "left")
         .join(aamd, F.col("module_id") == F.col("aa_module_id"), "left")
@@ -771,6 +785,7 @@ def centre_dataset(
             "left",
         )
         .join(ws, (F.col("sa_student_id") == F.col("_ws_sid")) & (F.col("topic_id") == F.col("_ws_tid")), "left")
+        .join(sessions, F.col("session_id") == F.col("_s_sid"))
     )
     refreshed = F.lit(refreshed_at).cast("timestamp_ntz") if refreshed_at else to_local_time(F.current_timestamp())
     c = F.col
