@@ -145,8 +145,11 @@ def attendance_after_calls(
         .groupBy("Lead_Grade", "student_id")
         .agg(F.min(shift).alias("after"))
     )
+    # Every counted session starts after some call, hence after ``start``;
+    # the bound reaches the Parquet scan and skips earlier history.
     later = (
         completed_batch_sessions(sessions)
+        .where(F.col("start_time_ist") > ntz_literal(start))
         .select("lead_id", "session_id", "start_time_ist", "is_present")
         .join(first_call, F.col("lead_id") == F.col("student_id"))
         .where(F.col("start_time_ist") > F.col("after"))
