@@ -432,3 +432,11 @@ def session_fill(spark: SparkSession, base: str) -> DataFrame:
 
 def trainer_weekly_load(spark: SparkSession, base: str) -> DataFrame:
     return centre.trainer_weekly_load(_held(Tables(spark, base)))
+
+
+def trainer_overlapping_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return centre.trainer_overlapping_sessions(_held(Tables(spark, base)))
+
+
+def student_online_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return outreach.student_online_streaks(Tables(spark, base).student_sessions)

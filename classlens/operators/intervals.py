@@ -1,6 +1,6 @@
-"""Point-in-interval join per key.
+"""Interval operators per key: point-in-interval joins and overlaps.
 
-Each interval is exploded into the day buckets it spans and joined on
+For the point-in-interval join, each interval is exploded into the day buckets it spans and joined on
 ``(key, day)``, with the exact containment test as a residual. A point lies in
 exactly one day, so each (point, interval) pair is produced once, and no key
 is joined all-to-all: work grows with the days covered, not with the product
@@ -9,7 +9,9 @@ of points and intervals per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +44,66 @@ def point_in_interval(
         (F.col(point) >= F.col(start)) & (F.col(point) <= F.col(end))
     )
     return joined.drop("_day")
+
+
+def overlapping_intervals(
+    intervals: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    payload: Sequence[str],
+    bucket: str = "day",
+) -> DataFrame:
+    """Intervals that overlap another interval of the same key.
+
+    Two intervals ``[s1, e1)`` and ``[s2, e2)`` overlap when ``s1 < e2`` and
+    ``s2 < e1``. Only intervals with non-NULL key and bounds and ``start <
+    end`` take part. Each returned row is one of the given rows with a
+    ``conflict`` struct ``(start, end, *payload)`` naming one interval it
+    overlaps: among the intervals ordered before it (by start, end, then
+    payload) the one ending last, if that one reaches past its start;
+    otherwise the next interval in that order.
+
+    No pairs are formed. In start order an interval overlaps an earlier one
+    exactly when the latest end so far lies past its start, and a later one
+    exactly when the next start lies before its end. Both are found by
+    windows over ``(key, start bucket)``; the latest end and first interval of
+    every bucket are carried across buckets by a window over one row per
+    bucket, so a key holding many intervals is not sorted in one task.
+    """
+    order = [F.col(start), F.col(end), *[F.col(c) for c in payload]]
+    rows = intervals.where(
+        F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) < F.col(end))
+    ).withColumn("_b", F.date_trunc(bucket, F.col(start)))
+    by_end = F.struct(F.col(end).alias("e"), F.col(start).alias("s"), *[F.col(c) for c in payload])
+    by_start = F.struct(F.col(start).alias("s"), F.col(end).alias("e"), *[F.col(c) for c in payload])
+    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
+    scanned = rows.withColumn(
+        "_prev", F.max(by_end).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("_next", F.lead(by_start).over(in_bucket))
+
+    # Summarised from the scanned rows, which are already partitioned by
+    # (key, bucket), so the input is read and shuffled once.
+    summary = scanned.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_bb")).agg(
+        F.max(by_end).alias("_bmax"), F.min(by_start).alias("_bmin")
+    )
+    over_buckets = Window.partitionBy("_k").orderBy("_bb")
+    carried = summary.select(
+        "_k",
+        "_bb",
+        F.max("_bmax").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_cprev"),
+        F.lead("_bmin").over(over_buckets).alias("_cnext"),
+    )
+    joined = scanned.join(
+        carried, (scanned[key] == carried["_k"]) & (scanned["_b"] == carried["_bb"])
+    )
+    earlier = F.greatest(F.col("_prev"), F.col("_cprev"))
+    later = F.coalesce(F.col("_next"), F.col("_cnext"))
+    earlier_hit = F.when(earlier["e"] > F.col(start), F.struct(
+        earlier["s"].alias(start), earlier["e"].alias(end), *[earlier[c].alias(c) for c in payload]
+    ))
+    later_hit = F.when(later["s"] < F.col(end), F.struct(
+        later["s"].alias(start), later["e"].alias(end), *[later[c].alias(c) for c in payload]
+    ))
+    out = joined.withColumn("conflict", F.coalesce(earlier_hit, later_hit))
+    return out.where(F.col("conflict").isNotNull()).drop("_b", "_prev", "_next", "_k", "_bb", "_cprev", "_cnext")

@@ -896,3 +896,36 @@ def trainer_weekly_load(held: DataFrame) -> DataFrame:
         F.count_if("_absent").alias("absent_sessions"),
         (F.coalesce(F.sum("_minutes"), F.lit(0.0)) / F.lit(60.0)).alias("teaching_hours"),
     )
+
+
+def trainer_overlapping_sessions(held: DataFrame, statuses: tuple[str, ...] = ("completed",)) -> DataFrame:
+    """Sessions of one trainer whose times overlap another of the trainer's
+    sessions, a sign of double booking.
+
+    Looks at held sessions with the given statuses (completed by default)
+    and a start before their end; repeated session rows count once. Each
+    listed session names one session it collides with: the earlier-starting
+    one that ends last, or else the next one to start.
+    """
+    from classlens.operators.intervals import overlapping_intervals
+
+    rows = (
+        held.where(F.col("session_status").isin(*statuses) & F.col("teacher_id").isNotNull())
+        .select("teacher_id", "session_id", "batch_id", "session_start_time", "session_end_time")
+        .distinct()
+    )
+    hits = overlapping_intervals(
+        rows, "teacher_id", "session_start_time", "session_end_time", ["session_id", "batch_id"]
+    )
+    c = F.col("conflict")
+    return hits.select(
+        "teacher_id",
+        "session_id",
+        "batch_id",
+        "session_start_time",
+        "session_end_time",
+        c["session_id"].alias("conflict_session_id"),
+        c["batch_id"].alias("conflict_batch_id"),
+        c["session_start_time"].alias("conflict_start_time"),
+        c["session_end_time"].alias("conflict_end_time"),
+    )

@@ -499,6 +499,7 @@ __all__ = [
     "attendance_flags",
     "call_attendance_flags",
     "call_duplicate_variants",
+    "call_followup_latency",
     "call_durations",
     "call_impact_by_grade",
     "call_impact_funnel",
@@ -509,6 +510,7 @@ __all__ = [
     "next_two_sessions",
     "previous_two_sessions",
     "streak_absent_uncalled_students",
+    "student_online_streaks",
 ]
 
 
@@ -533,3 +535,47 @@ def call_followup_latency(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("_n")["t"].alias("next_attended_start"),
         hours.alias("hours_to_return"),
     )
+
+
+def student_online_streaks(sessions: DataFrame) -> DataFrame:
+    """Per online student: completed batch sessions, sessions attended, and
+    the longest run of consecutive attended sessions with its first and last
+    start times (the earliest such run when several tie).
+
+    Rows and their order are those of ``absence_streak_runs``; a missed or
+    unmarked session ends a run. Students who attended none have a longest
+    run of 0 and NULL run bounds.
+    """
+    from classlens.operators.runs import runs_of
+
+    rows = (
+        completed_batch_sessions(sessions)
+        .where(F.col("lead_id").isNotNull())
+        .select("lead_id", "start_time_ist", "session_id", "is_present", "batch_id", "teacher_id",
+                "session_type", "session_status")
+        .distinct()
+        .select(F.col("lead_id").alias("student_id"), "start_time_ist", "session_id", "is_present")
+    )
+    totals = rows.groupBy("student_id").agg(
+        F.count("*").alias("completed_sessions"),
+        F.count_if(F.col("is_present") == 1).alias("attended_sessions"),
+    )
+    runs = runs_of(
+        rows,
+        key="student_id",
+        order=["start_time_ist", "session_id", "is_present"],
+        time="start_time_ist",
+        member=F.coalesce(F.col("is_present") == 1, F.lit(False)),
+    )
+    best = runs.groupBy(F.col("student_id").alias("_s")).agg(
+        F.min(F.struct((-F.col("run_length")).alias("n"), "run_start", "run_end")).alias("_best")
+    )
+    out = totals.join(best, totals["student_id"] == best["_s"], "left")
+    return out.select(
+        "student_id",
+        "completed_sessions",
+        "attended_sessions",
+        F.coalesce(-F.col("_best")["n"], F.lit(0)).cast("bigint").alias("longest_attended_run"),
+        F.col("_best")["run_start"].alias("run_start"),
+        F.col("_best")["run_end"].alias("run_end"),
+    )

@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from classlens.operators.intervals import point_in_interval
+from classlens.operators.intervals import overlapping_intervals, point_in_interval
 from classlens.operators.nearest import latest_after, nearest_events
 from classlens.operators.runs import runs_of
 from classlens.operators.sequence import sequence_number
@@ -147,3 +147,47 @@ def test_runs_of_matches_brute_force(spark):
         if run:
             want.append((key, run[0][1], run[-1][1], len(run)))
     assert got == sorted(want)
+
+
+def _overlap_brute(rows):
+    """Same report by comparing every pair of intervals of a key."""
+    valid = sorted({r for r in rows if r[0] is not None and r[1] is not None and r[2] is not None and r[1] < r[2]},
+                   key=lambda r: (r[0], r[1], r[2], r[3]))
+    out = []
+    for i, a in enumerate(valid):
+        same = [b for b in valid if b[0] == a[0]]
+        pos = same.index(a)
+        earlier = max(same[:pos], key=lambda b: (b[2], b[1], b[3]), default=None)
+        later = same[pos + 1] if pos + 1 < len(same) else None
+        if earlier is not None and earlier[2] > a[1]:
+            out.append(a + (earlier[3],))
+        elif later is not None and later[1] < a[2]:
+            out.append(a + (later[3],))
+    return sorted(out)
+
+
+def test_overlapping_intervals_matches_brute_force(spark):
+    rnd = random.Random(21)
+    rows = set()
+    for i in range(300):
+        start = T0 + dt.timedelta(minutes=rnd.randrange(0, 6 * 24 * 60, 15))
+        # Lengths up to a day and a half, so some intervals cross midnight and
+        # reach sessions two buckets later; length 0 and negative ones are odd rows.
+        length = dt.timedelta(minutes=rnd.choice([-30, 0, 45, 60, 90, 600, 2160]))
+        rows.add((rnd.choice([1, 2, 3]), start, start + length, i))
+    rows |= {(None, T0, T0 + dt.timedelta(hours=1), 900), (1, None, T0, 901), (1, T0, None, 902)}
+    rows = list(rows)
+    df = spark.createDataFrame(rows, "k bigint, s timestamp_ntz, e timestamp_ntz, id bigint")
+    got = overlapping_intervals(df, "k", "s", "e", ["id"]).select("k", "s", "e", "id", F.col("conflict")["id"])
+    assert sorted(tuple(r) for r in got.collect()) == _overlap_brute(rows)
+
+
+def test_overlapping_intervals_hot_key_across_days(spark):
+    # One key holds every interval: back-to-back hours never overlap, and a
+    # single long interval reaching over three days overlaps each of them.
+    rows = [(7, T0 + dt.timedelta(hours=h), T0 + dt.timedelta(hours=h + 1), h) for h in range(96)]
+    rows.append((7, T0 + dt.timedelta(hours=10, minutes=30), T0 + dt.timedelta(hours=80), 1000))
+    df = spark.createDataFrame(rows, "k bigint, s timestamp_ntz, e timestamp_ntz, id bigint")
+    got = overlapping_intervals(df, "k", "s", "e", ["id"]).select("k", "s", "e", "id", F.col("conflict")["id"])
+    assert sorted(tuple(r) for r in got.collect()) == _overlap_brute(rows)
+    assert got.count() == 71
