@@ -12,6 +12,7 @@ from classlens.functions.text import (
 from classlens.functions.time import (
     LOCAL_ZONE,
     instant_prefilter,
+    local_bound,
     local_midnight,
     local_text_to_local_time,
     ntz_literal,
@@ -26,6 +27,7 @@ __all__ = [
     "contains_ci",
     "duration_seconds",
     "instant_prefilter",
+    "local_bound",
     "local_midnight",
     "local_text_to_local_time",
     "ntz_literal",

@@ -440,3 +440,8 @@ def trainer_overlapping_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def student_online_streaks(spark: SparkSession, base: str) -> DataFrame:
     return outreach.student_online_streaks(Tables(spark, base).student_sessions)
+
+
+def attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return outreach.attendance_drop_students(t.tickets, t.student_sessions)

@@ -17,6 +17,7 @@ from classlens.functions import (
     call_duration_text,
     duration_seconds,
     instant_prefilter,
+    local_bound,
     local_midnight,
     ntz_literal,
     to_local_time,
@@ -510,6 +511,7 @@ __all__ = [
     "next_two_sessions",
     "previous_two_sessions",
     "streak_absent_uncalled_students",
+    "attendance_drop_students",
     "student_online_streaks",
 ]
 
@@ -579,3 +581,67 @@ def student_online_streaks(sessions: DataFrame) -> DataFrame:
         F.col("_best")["run_start"].alias("run_start"),
         F.col("_best")["run_end"].alias("run_end"),
     )
+
+
+def attendance_drop_students(
+    tickets: DataFrame,
+    sessions: DataFrame,
+    as_of: dt.date | str = AS_OF,
+    recent_days: int = 14,
+    earlier_days: int = 28,
+    min_sessions: int = 2,
+    min_drop: float = 0.25,
+) -> DataFrame:
+    """Students whose attendance fell, as candidates for an absence call.
+
+    Compares each student's completed batch sessions in the ``recent_days``
+    before local midnight of ``as_of`` with the ``earlier_days`` before that
+    (both half-open, repeated session rows counted once). Students with at
+    least ``min_sessions`` sessions in both windows whose attendance rate fell
+    by ``min_drop`` or more are listed, with whether an absence call was
+    closed during the recent window.
+    """
+    end = local_bound(as_of)
+    split = end - dt.timedelta(days=recent_days)
+    begin = split - dt.timedelta(days=earlier_days)
+    start = F.col("start_time_ist")
+    rows = (
+        completed_batch_sessions(sessions)
+        .where(F.col("lead_id").isNotNull() & (start >= ntz_literal(begin)) & (start < ntz_literal(end)))
+        .select("lead_id", "start_time_ist", "session_id", "is_present", "batch_id", "teacher_id",
+                "session_type", "session_status")
+        .distinct()
+    )
+    recent = start >= ntz_literal(split)
+    present = F.col("is_present") == 1
+    per_student = rows.groupBy(F.col("lead_id").alias("student_id")).agg(
+        F.count_if(~recent).alias("earlier_sessions"),
+        F.count_if(~recent & present).alias("earlier_attended"),
+        F.count_if(recent).alias("recent_sessions"),
+        F.count_if(recent & present).alias("recent_attended"),
+    )
+    rated = per_student.where(
+        (F.col("earlier_sessions") >= min_sessions) & (F.col("recent_sessions") >= min_sessions)
+    ).select(
+        "*",
+        (F.col("earlier_attended") / F.col("earlier_sessions")).alias("earlier_rate"),
+        (F.col("recent_attended") / F.col("recent_sessions")).alias("recent_rate"),
+    )
+    dropped = rated.where(F.col("earlier_rate") - F.col("recent_rate") >= F.lit(min_drop))
+    called = (
+        absence_calls(tickets, closed_from=split, closed_to=end)
+        .where(F.col("student_id").isNotNull() & (F.col("call_closed_date") < ntz_literal(end)))
+        .select(F.col("student_id").alias("_c"))
+        .distinct()
+    )
+    out = dropped.join(called, dropped["student_id"] == called["_c"], "left")
+    return out.select(
+        "student_id",
+        "earlier_sessions",
+        "earlier_attended",
+        "recent_sessions",
+        "recent_attended",
+        "earlier_rate",
+        "recent_rate",
+        F.col("_c").isNotNull().alias("called_in_recent_window"),
+    )

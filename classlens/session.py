@@ -43,13 +43,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "class
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset,
-    as in local runs and tests, a fresh local folder is created and set.
+    On a cluster this must be set to shared storage; a cluster session
+    without it is refused, since state in one machine's folder would be lost
+    with that machine. Only a local-mode session without it, as in
+    development and tests, gets a fresh local folder.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that keep state")
         root = tempfile.mkdtemp(prefix="classlens-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

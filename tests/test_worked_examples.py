@@ -129,3 +129,43 @@ def test_paid_unregistered_bands(spark, whole_days, expected):
     ).collect()
     labels = ["a.last 3 months", "b.last 6 months", "c.last 1 year", "d.past 1 year", "e.others"]
     assert [tuple(r) for r in out] == list(zip(labels, expected))
+
+
+def _session(student, sid, start, present):
+    return (student, 1, sid, 9, "Batch Session", "completed", start, present)
+
+
+def test_attendance_drop_students(spark):
+    # Windows for 2025-09-15: earlier [08-04, 09-01), recent [09-01, 09-15).
+    d = dt.datetime
+    rows = [
+        _session(1, 1, d(2025, 8, 4), 1), _session(1, 2, d(2025, 8, 10, 16), 1), _session(1, 3, d(2025, 8, 20, 16), 1),
+        _session(1, 4, d(2025, 9, 1), 0), _session(1, 5, d(2025, 9, 5, 16), 0), _session(1, 5, d(2025, 9, 5, 16), 0),
+        _session(1, 6, d(2025, 9, 15), 1),
+        _session(2, 7, d(2025, 8, 3, 23, 59), 0), _session(2, 8, d(2025, 8, 10, 16), 1), _session(2, 9, d(2025, 8, 11, 16), 1),
+        _session(2, 10, d(2025, 9, 2, 16), 1), _session(2, 11, d(2025, 9, 3, 16), 0),
+        _session(3, 12, d(2025, 8, 10, 16), 1), _session(3, 13, d(2025, 8, 11, 16), 0), _session(3, 14, d(2025, 9, 2, 16), None),
+        *[_session(4, 20 + i, d(2025, 8, 5 + i, 16), 1) for i in range(4)],
+        *[_session(4, 30 + i, d(2025, 9, 5 + i, 16), 1 if i < 3 else 0) for i in range(4)],
+    ]
+    tickets = [_call(1, 1, "G1", d(2025, 9, 3, 12)), _call(2, 2, "G1", d(2025, 8, 31, 12))]
+    out = outreach.attendance_drop_students(
+        spark.createDataFrame(tickets, TICKETS), spark.createDataFrame(rows, STUDENT_SESSIONS), as_of=AS_OF
+    )
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, 3, 3, 2, 0, 1.0, 0.0, True),
+        (2, 2, 2, 2, 1, 1.0, 0.5, False),
+        (4, 4, 4, 4, 3, 1.0, 0.75, False),
+    ]
+
+
+def test_student_online_streaks(spark):
+    marks = [1, 1, 0, 1, 1, 1, None, 1, 1, 1]
+    rows = [_session(5, 100 + day, dt.datetime(2025, 8, day, 16), m) for day, m in enumerate(marks, start=1)]
+    rows.append(rows[4])
+    rows += [_session(6, 200 + day, dt.datetime(2025, 8, day, 16), 0) for day in (1, 2)]
+    out = outreach.student_online_streaks(spark.createDataFrame(rows, STUDENT_SESSIONS))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (5, 10, 8, 3, dt.datetime(2025, 8, 4, 16), dt.datetime(2025, 8, 6, 16)),
+        (6, 2, 0, 0, None, None),
+    ]
