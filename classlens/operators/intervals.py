@@ -78,14 +78,19 @@ def overlapping_intervals(
     by_end = F.struct(F.col(end).alias("e"), F.col(start).alias("s"), *[F.col(c) for c in payload])
     by_start = F.struct(F.col(start).alias("s"), F.col(end).alias("e"), *[F.col(c) for c in payload])
     in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
-    scanned = rows.withColumn(
-        "_prev", F.max(by_end).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_next", F.lead(by_start).over(in_bucket))
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = (
+        rows.withColumn("_prev", F.max(by_end).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_next", F.lead(by_start).over(in_bucket))
+        .withColumn("_bmax", F.max(by_end).over(whole_bucket))
+        .withColumn("_rn", F.row_number().over(in_bucket))
+    )
 
-    # Summarised from the scanned rows, which are already partitioned by
-    # (key, bucket), so the input is read and shuffled once.
-    summary = scanned.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_bb")).agg(
-        F.max(by_end).alias("_bmax"), F.min(by_start).alias("_bmin")
+    # One row per bucket: its first interval in order and its latest end,
+    # taken from the same sorted window pass, so the input is read and
+    # shuffled once and no aggregation over structs is needed.
+    summary = scanned.where(F.col("_rn") == 1).select(
+        F.col(key).alias("_k"), F.col("_b").alias("_bb"), "_bmax", by_start.alias("_bmin")
     )
     over_buckets = Window.partitionBy("_k").orderBy("_bb")
     carried = summary.select(
@@ -106,4 +111,6 @@ def overlapping_intervals(
         later["s"].alias(start), later["e"].alias(end), *[later[c].alias(c) for c in payload]
     ))
     out = joined.withColumn("conflict", F.coalesce(earlier_hit, later_hit))
-    return out.where(F.col("conflict").isNotNull()).drop("_b", "_prev", "_next", "_k", "_bb", "_cprev", "_cnext")
+    return out.where(F.col("conflict").isNotNull()).drop(
+        "_b", "_prev", "_next", "_bmax", "_rn", "_k", "_bb", "_cprev", "_cnext"
+    )

@@ -44,10 +44,12 @@ def runs_of(
         .withColumn("_n", F.count("*").over(whole_bucket))
         .where("_member")
     )
-    first = F.struct(*[F.col(c) for c in order])
+    # ``time`` leads the order and fixes the bucket, so the first and last
+    # rows of an island carry its least and greatest time; plain min/max keep
+    # the aggregation hash-based.
     islands = labelled.groupBy(key, "_b", "_island").agg(
-        F.min(first)[time].alias("run_start"),
-        F.max(first)[time].alias("run_end"),
+        F.min(time).alias("run_start"),
+        F.max(time).alias("run_end"),
         F.count("*").alias("run_length"),
         (F.min("_rn") == 1).alias("_left"),
         (F.max("_rn") == F.max("_n")).alias("_right"),
