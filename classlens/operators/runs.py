@@ -4,12 +4,14 @@ Numbering every row of a key in one window would put a key that holds a
 large share of all rows into a single task. Instead:
 
 1. Inside each ``(key, day)`` bucket, the difference of two row numbers
-   labels the islands of member rows; islands that touch neither edge of
-   their bucket are complete runs.
-2. Islands touching a bucket edge become pieces. A piece continues the
-   previous piece of its key when both meet at the boundary of adjacent
-   buckets. Pieces are stitched by a running sum over at most two rows per
-   bucket, so the per-key window is bounded by the number of days.
+   labels the islands of member and of non-member rows; member islands that
+   touch neither edge of their bucket are complete runs.
+2. Every bucket has a first and a last island (the same one when the bucket
+   holds one island). Lined up per key in bucket order, these edge islands
+   chain: a member island at the start of a bucket continues the member
+   island that ended the bucket before it. A non-member island at an edge
+   breaks the chain, so buckets need no separate numbering. The per-key
+   window sees at most two rows per bucket, bounded by the number of days.
 """
 
 from __future__ import annotations
@@ -42,42 +44,36 @@ def runs_of(
         marked.withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_island", F.col("_rn") - F.row_number().over(same_kind))
         .withColumn("_n", F.count("*").over(whole_bucket))
-        .where("_member")
     )
     # ``time`` leads the order and fixes the bucket, so the first and last
     # rows of an island carry its least and greatest time; plain min/max keep
-    # the aggregation hash-based.
-    islands = labelled.groupBy(key, "_b", "_island").agg(
+    # the aggregation hash-based. The grouping refines the window's
+    # partitioning, so it needs no shuffle of its own.
+    islands = labelled.groupBy(key, "_b", "_member", "_island").agg(
         F.min(time).alias("run_start"),
         F.max(time).alias("run_end"),
         F.count("*").alias("run_length"),
         (F.min("_rn") == 1).alias("_left"),
         (F.max("_rn") == F.max("_n")).alias("_right"),
     )
-    inner = islands.where(~F.col("_left") & ~F.col("_right")).select(key, *RUN_COLUMNS)
+    inner = islands.where(F.col("_member") & ~F.col("_left") & ~F.col("_right")).select(key, *RUN_COLUMNS)
 
-    # Position of every bucket among the buckets of its key.
-    buckets = marked.select(key, "_b").distinct()
-    buckets = buckets.withColumn(
-        "_idx", F.row_number().over(Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_first()))
+    edges = islands.where(F.col("_left") | F.col("_right")).withColumn(
+        "_pos", F.when(F.col("_left"), 0).otherwise(1)
+    )
+    chain = Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_first(), "_pos")
+    continues = (
+        F.col("_member") & F.col("_left")
+        & F.coalesce(F.lag("_member").over(chain) & F.lag("_right").over(chain), F.lit(False))
     )
-    edges = islands.where(F.col("_left") | F.col("_right"))
-    buckets = buckets.withColumnRenamed(key, "_bk").withColumnRenamed("_b", "_bb")
-    pieces = edges.join(
-        buckets, edges[key].eqNullSafe(buckets["_bk"]) & edges["_b"].eqNullSafe(buckets["_bb"])
-    ).select(key, "_b", "_idx", "run_start", "run_end", "run_length", "_left", "_right")
-    pieces = pieces.withColumn("_pos", F.when(F.col("_left"), 0).otherwise(1))
-    chain = Window.partitionBy(key).orderBy("_idx", "_pos")
-    prev_right = F.lag("_right").over(chain)
-    prev_idx = F.lag("_idx").over(chain)
-    continues = F.col("_left") & F.coalesce(prev_right, F.lit(False)) & (prev_idx == F.col("_idx") - 1)
     stitched = (
-        pieces.withColumn("_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+        edges.withColumn("_new", F.when(continues, 0).otherwise(1))
         .withColumn("_chain", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("_member"))
         .groupBy(key, "_chain")
         .agg(
-            F.min(F.struct("_idx", "_pos", "run_start"))["run_start"].alias("run_start"),
-            F.max(F.struct("_idx", "_pos", "run_end"))["run_end"].alias("run_end"),
+            F.min(F.struct("_b", "_pos", "run_start"))["run_start"].alias("run_start"),
+            F.max(F.struct("_b", "_pos", "run_end"))["run_end"].alias("run_end"),
             F.sum("run_length").cast("bigint").alias("run_length"),
         )
         .select(key, *RUN_COLUMNS)

@@ -191,3 +191,36 @@ def test_overlapping_intervals_hot_key_across_days(spark):
     got = overlapping_intervals(df, "k", "s", "e", ["id"]).select("k", "s", "e", "id", F.col("conflict")["id"])
     assert sorted(tuple(r) for r in got.collect()) == _overlap_brute(rows)
     assert got.count() == 71
+
+
+def _runs_brute(rows):
+    out = []
+    for key in sorted({r[0] for r in rows}):
+        run = []
+        ordered = sorted([r for r in rows if r[0] == key],
+                         key=lambda r: (r[1] is not None, r[1] or T0, r[2]))
+        for r in ordered:
+            if r[3] == 0:
+                run.append(r)
+            else:
+                if run:
+                    out.append((key, run[0][1], run[-1][1], len(run)))
+                run = []
+        if run:
+            out.append((key, run[0][1], run[-1][1], len(run)))
+    return sorted(out, key=repr)
+
+
+def test_runs_of_sparse_days_and_null_times_match_brute_force(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(400):
+        # Up to four rows a day over two months with empty days between, so
+        # some days hold only non-member rows and runs cross several days.
+        day = rnd.choice(range(0, 60, rnd.choice([1, 2, 3])))
+        t = T0 + dt.timedelta(days=day, hours=rnd.choice([8, 12, 16, 20]))
+        rows.append((rnd.choice([1, 2, 3]), t, i, rnd.choice([0, 0, 0, 1, None])))
+    rows += [(1, None, 1000, 0), (1, None, 1001, 0), (2, None, 1002, 1)]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz, id bigint, p int")
+    got = runs_of(df, "k", ["t", "id", "p"], "t", F.coalesce(F.col("p") == 0, F.lit(False)))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == _runs_brute(rows)
