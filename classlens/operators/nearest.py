@@ -72,6 +72,7 @@ def neighbours(
         _event_struct(time, payload).alias(EVENT),
     )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(F.col(time), F.col(EVENT))
+    bucket_frame = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     packed = ev.select(
         key,
         time,
@@ -80,7 +81,8 @@ def neighbours(
         _nonnull(F.array(F.col(EVENT), *[F.lag(EVENT, j).over(in_bucket) for j in range(1, k)])).alias("_pb"),
         _nonnull(F.array(F.col(EVENT), *[F.lead(EVENT, j).over(in_bucket) for j in range(1, k)])).alias("_pa"),
         F.lead(F.lit(1)).over(in_bucket).isNull().alias("_last"),
-        F.lag(F.lit(1)).over(in_bucket).isNull().alias("_first"),
+        # The bucket's first k events, for carrying into earlier buckets.
+        _nonnull(F.array(*[F.nth_value(EVENT, j).over(bucket_frame) for j in range(1, k + 1)])).alias("_fa"),
     )
     anc = (
         anchors.select(key, time)
@@ -111,10 +113,9 @@ def neighbours(
 
     # Across buckets: the last k events of each earlier bucket and the first
     # k events of each later one, carried over one row per bucket.
-    summary = packed.where(F.col("_last") | F.col("_first")).groupBy(key, "_bucket").agg(
-        F.first(F.when(F.col("_last"), F.col("_pb")), ignorenulls=True).alias("_pb"),
-        F.first(F.when(F.col("_first"), F.col("_pa")), ignorenulls=True).alias("_pa"),
-    )
+    # One row per bucket, its last row, taken from the sorted window pass
+    # without an aggregation.
+    summary = packed.where(F.col("_last")).select(key, "_bucket", "_pb", F.col("_fa").alias("_pa"))
     by_bucket = Window.partitionBy(key).orderBy("_bucket")
     cum = summary.select(
         key,
