@@ -56,17 +56,17 @@ def _brute(anchors, events, direction, k=2):
     return out
 
 
-def _run(spark, seed, direction):
+def _run(spark, seed, direction, k=2):
     ev_rows, an_rows = _events(seed), _anchors(seed)
     ev = spark.createDataFrame(ev_rows, "k bigint, t timestamp_ntz, v int, p int")
     an = spark.createDataFrame(an_rows, "k bigint, t timestamp_ntz")
     if direction == "latest":
-        df = latest_after(an, ev, "k", "t", ["v", "p"], k=2)
+        df = latest_after(an, ev, "k", "t", ["v", "p"], k=k)
         got = {(r.k, r.t): tuple(None if e is None else (e.t, e.v, e.p) for e in r.nearest) for r in df.collect()}
     else:
-        df = nearest_events(an, ev, "k", "t", ["v", "p"], k=2, direction=direction)
+        df = nearest_events(an, ev, "k", "t", ["v", "p"], k=k, direction=direction)
         got = {(r.k, r.t): tuple((e.t, e.v, e.p) for e in r.nearest) for r in df.collect()}
-    return got, _brute(an_rows, ev_rows, direction)
+    return got, _brute(an_rows, ev_rows, direction, k)
 
 
 def test_nearest_before_matches_brute_force(spark):
@@ -224,3 +224,9 @@ def test_runs_of_sparse_days_and_null_times_match_brute_force(spark):
     df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz, id bigint, p int")
     got = runs_of(df, "k", ["t", "id", "p"], "t", F.coalesce(F.col("p") == 0, F.lit(False)))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _runs_brute(rows)
+
+
+def test_nearest_three_events_each_way_match_brute_force(spark):
+    for direction in ("before", "after", "latest"):
+        got, want = _run(spark, 31, direction, k=3)
+        assert got == want, direction
