@@ -445,3 +445,8 @@ def student_online_streaks(spark: SparkSession, base: str) -> DataFrame:
 def attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return outreach.attendance_drop_students(t.tickets, t.student_sessions)
+
+
+def batch_weekly_attendance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.batch_weekly_attendance(_held(t), t.attendance)

@@ -929,3 +929,23 @@ def trainer_overlapping_sessions(held: DataFrame, statuses: tuple[str, ...] = ("
         c["session_start_time"].alias("conflict_start_time"),
         c["session_end_time"].alias("conflict_end_time"),
     )
+
+
+def batch_weekly_attendance(held: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Per batch and local week (starting Monday): completed sessions, student
+    marks and presences over them, and the share of marks that were present.
+
+    Repeated session rows count once.
+    """
+    fill = (
+        session_fill(held, attendance)
+        .where(F.col("session_status") == "completed")
+        .select("batch_id", "session_id", "session_start_time", "students_marked", "students_present")
+        .distinct()
+    )
+    week = F.to_date(F.date_trunc("week", F.col("session_start_time")))
+    return fill.groupBy("batch_id", week.alias("week")).agg(
+        F.count("*").alias("completed_sessions"),
+        F.sum("students_marked").alias("student_marks"),
+        F.sum("students_present").alias("student_presences"),
+    ).withColumn("present_rate", safe_ratio(F.col("student_presences"), F.col("student_marks")))
