@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from classlens.plans import outreach, registration
+from classlens.plans import centre, outreach, registration
 from classlens.sources.schemas import ENROLMENTS, PROFILES, STUDENT_SESSIONS, TICKETS
 
 UTC = dt.timezone.utc
@@ -169,3 +169,27 @@ def test_student_online_streaks(spark):
         (5, 10, 8, 3, dt.datetime(2025, 8, 4, 16), dt.datetime(2025, 8, 6, 16)),
         (6, 2, 0, 0, None, None),
     ]
+
+
+def test_trainer_overlapping_sessions(spark):
+    d = dt.datetime
+    held = spark.createDataFrame(
+        [
+            # Trainer 1: sessions 1 and 2 overlap by 30 minutes; 3 touches 2's end only.
+            (1, 1, 10, "completed", d(2025, 5, 1, 9), d(2025, 5, 1, 10)),
+            (1, 2, 11, "completed", d(2025, 5, 1, 9, 30), d(2025, 5, 1, 11)),
+            (1, 2, 11, "completed", d(2025, 5, 1, 9, 30), d(2025, 5, 1, 11)),
+            (1, 3, 10, "completed", d(2025, 5, 1, 11), d(2025, 5, 1, 12)),
+            # A cancelled session and a zero-length one overlap nothing.
+            (1, 4, 12, "cancelled", d(2025, 5, 1, 11, 30), d(2025, 5, 1, 12, 30)),
+            (1, 5, 12, "completed", d(2025, 5, 1, 11, 30), d(2025, 5, 1, 11, 30)),
+            # Trainer 2: an evening session running past midnight overlaps the next morning's.
+            (2, 6, 20, "completed", d(2025, 5, 1, 22), d(2025, 5, 2, 8)),
+            (2, 7, 21, "completed", d(2025, 5, 2, 7), d(2025, 5, 2, 9)),
+            (None, 8, 22, "completed", d(2025, 5, 1, 9), d(2025, 5, 1, 10)),
+        ],
+        "teacher_id bigint, session_id bigint, batch_id bigint, session_status string, "
+        "session_start_time timestamp_ntz, session_end_time timestamp_ntz",
+    )
+    rows = sorted(tuple(r)[:2] + (r.conflict_session_id,) for r in centre.trainer_overlapping_sessions(held).collect())
+    assert rows == [(1, 1, 2), (1, 2, 1), (2, 6, 7), (2, 7, 6)]
