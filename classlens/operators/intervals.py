@@ -1,10 +1,12 @@
 """Interval operators per key: point-in-interval joins and overlaps.
 
-For the point-in-interval join, each interval is exploded into the day buckets it spans and joined on
-``(key, day)``, with the exact containment test as a residual. A point lies in
-exactly one day, so each (point, interval) pair is produced once, and no key
-is joined all-to-all: work grows with the days covered, not with the product
-of points and intervals per key.
+For the point-in-interval join, each interval is exploded into the day
+buckets it spans and joined on ``(key, day)``, with the exact containment test
+as a residual. A point lies in exactly one day, so each (point, interval) pair
+is produced once, and no key is joined all-to-all: work grows with the days
+covered, not with the product of points and intervals per key.
+
+Overlaps are found without pairing intervals at all (``overlapping_intervals``).
 """
 
 from __future__ import annotations
