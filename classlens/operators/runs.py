@@ -24,18 +24,37 @@ from pyspark.sql import functions as F
 RUN_COLUMNS = ["run_start", "run_end", "run_length"]
 
 
+def day_bucket(time: str, bucket: str = "day") -> Column:
+    """The bucket ``runs_of`` cuts rows into: ``time`` truncated to ``bucket``."""
+    return F.date_trunc(bucket, F.col(time))
+
+
 def runs_of(
-    rows: DataFrame, key: str, order: Sequence[str], time: str, member: Column, bucket: str = "day"
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    time: str,
+    member: Column,
+    bucket: str = "day",
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Maximal stretches of consecutive rows per key for which ``member`` holds.
 
     Rows are ordered by ``order`` (ascending, NULL first), whose first column
     must be ``time``. Returns ``key``, ``run_start`` and ``run_end`` (``time``
     of the run's first and last rows) and ``run_length``.
+
+    ``bucket_col`` names a column of ``rows`` already holding
+    ``day_bucket(time, bucket)``. Callers that deduplicate rows first can then
+    hash-partition by ``(key, bucket_col)`` once, and the deduplication and
+    the windows here share that shuffle.
     """
     ordering = [F.col(c).asc_nulls_first() for c in order]
-    marked = rows.withColumn("_member", F.coalesce(member, F.lit(False))).withColumn(
-        "_b", F.date_trunc(bucket, F.col(time))
+    marked = rows.withColumn("_member", F.coalesce(member, F.lit(False)))
+    marked = (
+        marked.withColumnRenamed(bucket_col, "_b")
+        if bucket_col is not None
+        else marked.withColumn("_b", day_bucket(time, bucket))
     )
     in_bucket = Window.partitionBy(key, "_b").orderBy(*ordering)
     same_kind = Window.partitionBy(key, "_b", "_member").orderBy(*ordering)

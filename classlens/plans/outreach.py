@@ -421,6 +421,26 @@ def approx_called_students_by_grade(tickets: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
+def _distinct_student_days(sessions: DataFrame) -> DataFrame:
+    """Distinct completed batch session rows of known students, with their
+    local day in ``_day``, hash-partitioned by (student, day).
+
+    The deduplication and the run windows that follow group by supersets of
+    (student, day), so both run on this one shuffle.
+    """
+    from classlens.operators.runs import day_bucket
+
+    return (
+        completed_batch_sessions(sessions)
+        .where(F.col("lead_id").isNotNull())
+        .select("lead_id", "start_time_ist", "session_id", "is_present", "batch_id", "teacher_id",
+                "session_type", "session_status", day_bucket("start_time_ist").alias("_day"))
+        .repartition("lead_id", "_day")
+        .distinct()
+        .select(F.col("lead_id").alias("student_id"), "start_time_ist", "session_id", "is_present", "_day")
+    )
+
+
 def absence_streak_runs(sessions: DataFrame) -> DataFrame:
     """Every run of two or more consecutive missed completed batch sessions.
 
@@ -430,25 +450,14 @@ def absence_streak_runs(sessions: DataFrame) -> DataFrame:
     """
     from classlens.operators.runs import runs_of
 
-    rows = (
-        completed_batch_sessions(sessions)
-        .where(F.col("lead_id").isNotNull())
-        .select("lead_id", "start_time_ist", "session_id", "is_present", "batch_id", "teacher_id",
-                "session_type", "session_status")
-        .distinct()
-        .select(
-            F.col("lead_id").alias("student_id"),
-            "start_time_ist",
-            "session_id",
-            "is_present",
-        )
-    )
+    rows = _distinct_student_days(sessions)
     runs = runs_of(
         rows,
         key="student_id",
         order=["start_time_ist", "session_id", "is_present"],
         time="start_time_ist",
         member=F.coalesce(F.col("is_present") == 0, F.lit(False)),
+        bucket_col="_day",
     )
     return runs.where(F.col("run_length") >= 2).select(
         "student_id",
@@ -550,14 +559,7 @@ def student_online_streaks(sessions: DataFrame) -> DataFrame:
     """
     from classlens.operators.runs import runs_of
 
-    rows = (
-        completed_batch_sessions(sessions)
-        .where(F.col("lead_id").isNotNull())
-        .select("lead_id", "start_time_ist", "session_id", "is_present", "batch_id", "teacher_id",
-                "session_type", "session_status")
-        .distinct()
-        .select(F.col("lead_id").alias("student_id"), "start_time_ist", "session_id", "is_present")
-    )
+    rows = _distinct_student_days(sessions)
     totals = rows.groupBy("student_id").agg(
         F.count("*").alias("completed_sessions"),
         F.count_if(F.col("is_present") == 1).alias("attended_sessions"),
@@ -568,6 +570,7 @@ def student_online_streaks(sessions: DataFrame) -> DataFrame:
         order=["start_time_ist", "session_id", "is_present"],
         time="start_time_ist",
         member=F.coalesce(F.col("is_present") == 1, F.lit(False)),
+        bucket_col="_day",
     )
     best = runs.groupBy(F.col("student_id").alias("_s")).agg(
         F.min(F.struct((-F.col("run_length")).alias("n"), "run_start", "run_end")).alias("_best")
