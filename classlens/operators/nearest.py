@@ -84,11 +84,14 @@ def neighbours(
         # The bucket's first k events, for carrying into earlier buckets.
         _nonnull(F.array(*[F.nth_value(EVENT, j).over(bucket_frame) for j in range(1, k + 1)])).alias("_fa"),
     )
+    # Anchors are deduplicated on the events' (key, bucket) partitioning, so
+    # their union with the packed events below needs no second shuffle.
     anc = (
         anchors.select(key, time)
         .where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .distinct()
         .withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
+        .repartition(key, "_bucket")
+        .distinct()
     )
 
     # Inside the anchor's bucket. Anchors (kind 0) sort ahead of events at
@@ -123,7 +126,7 @@ def neighbours(
         F.slice(F.flatten(_nonnull(F.array("_pb", *[F.lag("_pb", j).over(by_bucket) for j in range(1, k)]))), 1, k).alias("_cb"),
         F.slice(F.flatten(_nonnull(F.array("_pa", *[F.lead("_pa", j).over(by_bucket) for j in range(1, k)]))), 1, k).alias("_ca"),
     )
-    marks = anc.select(key, "_bucket").distinct()
+    marks = anc.select(key, "_bucket").distinct().repartition(key)
     rows = marks.select(
         key, "_bucket", F.lit(0).alias("_kind"), F.lit(None).alias("_cb"), F.lit(None).alias("_ca")
     ).unionByName(cum.select(key, "_bucket", F.lit(1).alias("_kind"), "_cb", "_ca"))
