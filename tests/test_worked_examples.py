@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from classlens.plans import centre, outreach, registration
-from classlens.sources.schemas import ENROLMENTS, PROFILES, STUDENT_SESSIONS, TICKETS
+from classlens.sources.schemas import ATTENDANCE, ENROLMENTS, PROFILES, STUDENT_SESSIONS, TICKETS
 
 UTC = dt.timezone.utc
 AS_OF = dt.date(2025, 9, 15)
@@ -193,3 +193,28 @@ def test_trainer_overlapping_sessions(spark):
     )
     rows = sorted(tuple(r)[:2] + (r.conflict_session_id,) for r in centre.trainer_overlapping_sessions(held).collect())
     assert rows == [(1, 1, 2), (1, 2, 1), (2, 6, 7), (2, 7, 6)]
+
+
+def test_batch_weekly_attendance(spark):
+    d = dt.datetime
+    held = spark.createDataFrame(
+        [
+            # Week of 2025-05-05: two completed sessions (one repeated) and a cancelled one.
+            (1, 7, "completed", d(2025, 5, 5, 16), 4, 5),
+            (1, 7, "completed", d(2025, 5, 5, 16), 4, 5),
+            (2, 7, "completed", d(2025, 5, 11, 16), 4, 5),
+            (3, 7, "cancelled", d(2025, 5, 8, 16), 4, 5),
+            # Next week: one completed session nobody was marked for.
+            (4, 7, "completed", d(2025, 5, 12, 16), 4, 5),
+        ],
+        "session_id bigint, batch_id bigint, session_status string, session_start_time timestamp_ntz, "
+        "batch_strength int, batch_capacity int",
+    )
+    at = d(2025, 5, 5, 18, tzinfo=UTC)
+    attendance = spark.createDataFrame(
+        [(1, 100, 7, True, at), (1, 101, 7, False, at), (1, 101, 7, False, at), (2, 100, 7, True, at),
+         (2, 101, 7, True, at), (2, 102, 7, None, at), (3, 100, 7, True, at)],
+        ATTENDANCE,
+    )
+    rows = sorted(tuple(r) for r in centre.batch_weekly_attendance(held, attendance).collect())
+    assert rows == [(7, dt.date(2025, 5, 5), 2, 5, 3, 0.6), (7, dt.date(2025, 5, 12), 1, 0, 0, None)]
