@@ -450,3 +450,8 @@ def attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
 def batch_weekly_attendance(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return centre.batch_weekly_attendance(_held(t), t.attendance)
+
+
+def centre_attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.centre_attendance_drop_students(_held(t), t.attendance)

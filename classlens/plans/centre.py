@@ -949,3 +949,58 @@ def batch_weekly_attendance(held: DataFrame, attendance: DataFrame) -> DataFrame
         F.sum("students_marked").alias("student_marks"),
         F.sum("students_present").alias("student_presences"),
     ).withColumn("present_rate", safe_ratio(F.col("student_presences"), F.col("student_marks")))
+
+
+def centre_attendance_drop_students(
+    held: DataFrame,
+    attendance: DataFrame,
+    as_of: dt.date | str = AS_OF,
+    recent_days: int = 14,
+    earlier_days: int = 28,
+    min_sessions: int = 2,
+    min_drop: float = 0.25,
+) -> DataFrame:
+    """Centre students whose attendance fell, as a follow-up list.
+
+    Compares each student's marked completed sessions starting in the
+    ``recent_days`` before local midnight of ``as_of`` with the
+    ``earlier_days`` before that (both half-open). A session counts once per
+    student and as attended when any of its marks is present. Students with
+    at least ``min_sessions`` marked sessions in both windows whose rate fell
+    by ``min_drop`` or more are listed.
+    """
+    end = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    end = dt.datetime(end.year, end.month, end.day)
+    split = end - dt.timedelta(days=recent_days)
+    begin = split - dt.timedelta(days=earlier_days)
+    start = F.col("session_start_time")
+    sessions = (
+        held.where(
+            (F.col("session_status") == "completed")
+            & (start >= F.lit(begin).cast("timestamp_ntz"))
+            & (start < F.lit(end).cast("timestamp_ntz"))
+        )
+        .select(F.col("session_id").alias("_sid"), (start >= F.lit(split).cast("timestamp_ntz")).alias("_recent"))
+        .distinct()
+    )
+    marks = attendance.where(F.col("student_id").isNotNull()).select("student_id", "session_id", "is_present")
+    per_session = (
+        marks.join(sessions, marks["session_id"] == sessions["_sid"])
+        .groupBy("student_id", "session_id", "_recent")
+        .agg(truth(F.col("is_present") == F.lit(True)).alias("_p"))
+    )
+    recent = F.col("_recent")
+    per_student = per_session.groupBy("student_id").agg(
+        F.count_if(~recent).alias("earlier_sessions"),
+        F.count_if(~recent & F.col("_p")).alias("earlier_attended"),
+        F.count_if(recent).alias("recent_sessions"),
+        F.count_if(recent & F.col("_p")).alias("recent_attended"),
+    )
+    rated = per_student.where(
+        (F.col("earlier_sessions") >= min_sessions) & (F.col("recent_sessions") >= min_sessions)
+    ).select(
+        "*",
+        (F.col("earlier_attended") / F.col("earlier_sessions")).alias("earlier_rate"),
+        (F.col("recent_attended") / F.col("recent_sessions")).alias("recent_rate"),
+    )
+    return rated.where(F.col("earlier_rate") - F.col("recent_rate") >= F.lit(min_drop))
