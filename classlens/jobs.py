@@ -455,3 +455,8 @@ def batch_weekly_attendance(spark: SparkSession, base: str) -> DataFrame:
 def centre_attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return centre.centre_attendance_drop_students(_held(t), t.attendance)
+
+
+def trainer_leave_coverage(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return centre.trainer_leave_coverage(_held(t), t.trainer_leaves)

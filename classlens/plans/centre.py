@@ -1004,3 +1004,57 @@ def centre_attendance_drop_students(
         (F.col("recent_attended") / F.col("recent_sessions")).alias("recent_rate"),
     )
     return rated.where(F.col("earlier_rate") - F.col("recent_rate") >= F.lit(min_drop))
+
+
+def trainer_leave_coverage(held: DataFrame, trainer_leaves: DataFrame) -> DataFrame:
+    """Per approved leave of a trainer: sessions of the trainer's batches that
+    start inside it, and how many of them another trainer taught, were
+    cancelled, or the trainer taught anyway.
+
+    A trainer's batches are those with any held session of the trainer.
+    Leaves need parseable bounds with the start not after the end;
+    repeated leaves count once. Sessions match by start time, both leave
+    bounds included. A completed session with no trainer counts in the total
+    only. Leaves with no such session get zeros.
+    """
+    leaves = (
+        leave_local_bounds(trainer_leaves)
+        .where(F.col("usable") & (F.col("status") == "approved") & F.col("teacher_id").isNotNull())
+        .select(F.col("teacher_id").alias("leave_teacher_id"), "leave_start_date", "leave_end_date")
+        .distinct()
+    )
+    own = (
+        held.where(F.col("teacher_id").isNotNull() & F.col("batch_id").isNotNull())
+        .select(F.col("teacher_id").alias("_own_tid"), "batch_id")
+        .distinct()
+    )
+    leave_batches = leaves.join(own, leaves["leave_teacher_id"] == own["_own_tid"]).drop("_own_tid")
+    points = held.select(
+        "batch_id", "session_id", F.col("teacher_id").alias("session_teacher_id"), "session_status",
+        "session_start_time",
+    )
+    hits = point_in_interval(
+        points, leave_batches, "batch_id", "session_start_time", "leave_start_date", "leave_end_date"
+    )
+    completed = F.col("session_status") == "completed"
+    same = F.col("session_teacher_id") == F.col("leave_teacher_id")
+    keys = ["leave_teacher_id", "leave_start_date", "leave_end_date"]
+    counts = conditional_distinct(
+        hits,
+        keys,
+        "session_id",
+        {
+            "batch_sessions": F.lit(True),
+            "covered_by_other": completed & ~same,
+            "cancelled": F.col("session_status") == "cancelled",
+            "taught_on_leave": completed & same,
+        },
+    )
+    names = ["batch_sessions", "covered_by_other", "cancelled", "taught_on_leave"]
+    out = leaves.join(counts, keys, "left")
+    return out.select(
+        F.col("leave_teacher_id").alias("teacher_id"),
+        "leave_start_date",
+        "leave_end_date",
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names],
+    )

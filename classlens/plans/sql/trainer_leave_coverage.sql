@@ -1,0 +1,49 @@
+-- Per approved leave with usable bounds: sessions of the trainer's batches (any
+-- batch with a held session of the trainer) starting inside the leave, bounds
+-- included, and how many another trainer taught, were cancelled, or the
+-- trainer taught anyway.
+WITH h AS (SELECT bs.session_id, bs.batch_id, bs.teacher_id, bs.session_type, bs.session_status,
+           make_timestamp(epoch_us(bs.start_time) + 19800000000) AS session_start_time, make_timestamp(epoch_us(bs.end_time) + 19800000000) AS session_end_time,
+           bs.teacher_join_duration, bs.topics, bs.module_id, bs.module_status, bs.comments_category, bs.comments,
+           bs.teacher_utilization, bs.cancelled_at,
+           b.name AS batch_name, b.schedule_start_date AS batch_schedule_start_date,
+           b.schedule_end_date AS batch_schedule_end_date, b.batch_status, b.center_name AS batch_center_name,
+           b.schedule_session_times, b.schedule_session_days, b.num_sessions, b.strength AS batch_strength,
+           b.capacity AS batch_capacity, b.grade AS batch_grade_level
+    FROM batch_sessions bs JOIN (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY __hevo__ingested_at DESC NULLS FIRST,
+            name NULLS FIRST, schedule_start_date NULLS FIRST, schedule_end_date NULLS FIRST, batch_status NULLS FIRST,
+            center_name NULLS FIRST, schedule_session_times NULLS FIRST, schedule_session_days NULLS FIRST,
+            num_sessions NULLS FIRST, strength NULLS FIRST, capacity NULLS FIRST, grade NULLS FIRST) AS rn
+        FROM batches) WHERE rn = 1) b ON bs.batch_id = b.batch_id
+    WHERE bs.session_status IN ('completed', 'cancelled') AND b.name <> 'LC-MW-TX-C001-B1111(TEST)'), lb AS (
+SELECT *, coalesce(leave_start_date <= leave_end_date, false) AS usable FROM (SELECT teacher_id, status, leave_start, leave_end,
+        CASE WHEN regexp_full_match(leave_start, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?')
+             THEN make_timestamp(epoch_us(try_cast(CASE WHEN regexp_matches(leave_start, '(Z|[+-]\d{2}(:?\d{2})?)$') THEN leave_start ELSE leave_start || 'Z' END AS TIMESTAMPTZ)) + 19800000000) END AS leave_start_date,
+        CASE WHEN regexp_full_match(leave_end, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?')
+             THEN make_timestamp(epoch_us(try_cast(CASE WHEN regexp_matches(leave_end, '(Z|[+-]\d{2}(:?\d{2})?)$') THEN leave_end ELSE leave_end || 'Z' END AS TIMESTAMPTZ)) + 19800000000) END AS leave_end_date
+    FROM trainer_leaves)
+), l AS (
+    SELECT DISTINCT teacher_id, leave_start_date, leave_end_date
+    FROM lb WHERE usable AND status = 'approved' AND teacher_id IS NOT NULL
+), own AS (
+    SELECT DISTINCT teacher_id, batch_id FROM h WHERE teacher_id IS NOT NULL AND batch_id IS NOT NULL
+), hits AS (
+    SELECT l.teacher_id, l.leave_start_date, l.leave_end_date, h.session_id, h.session_status,
+           h.teacher_id AS session_teacher_id
+    FROM l JOIN own ON own.teacher_id = l.teacher_id
+    JOIN h ON h.batch_id = own.batch_id
+     AND h.session_start_time >= l.leave_start_date AND h.session_start_time <= l.leave_end_date
+), c AS (
+    SELECT teacher_id, leave_start_date, leave_end_date,
+           count(DISTINCT session_id) AS batch_sessions,
+           count(DISTINCT CASE WHEN session_status = 'completed' AND session_teacher_id <> teacher_id THEN session_id END) AS covered_by_other,
+           count(DISTINCT CASE WHEN session_status = 'cancelled' THEN session_id END) AS cancelled,
+           count(DISTINCT CASE WHEN session_status = 'completed' AND session_teacher_id = teacher_id THEN session_id END) AS taught_on_leave
+    FROM hits GROUP BY teacher_id, leave_start_date, leave_end_date
+)
+SELECT l.teacher_id, l.leave_start_date, l.leave_end_date,
+       coalesce(c.batch_sessions, 0) AS batch_sessions, coalesce(c.covered_by_other, 0) AS covered_by_other,
+       coalesce(c.cancelled, 0) AS cancelled, coalesce(c.taught_on_leave, 0) AS taught_on_leave
+FROM l LEFT JOIN c ON c.teacher_id = l.teacher_id AND c.leave_start_date = l.leave_start_date
+                  AND c.leave_end_date = l.leave_end_date
