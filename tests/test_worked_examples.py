@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from classlens.plans import centre, outreach, registration
-from classlens.sources.schemas import ATTENDANCE, ENROLMENTS, PROFILES, STUDENT_SESSIONS, TICKETS
+from classlens.sources.schemas import ATTENDANCE, ENROLMENTS, PROFILES, STUDENT_SESSIONS, TICKETS, TRAINER_LEAVES
 
 UTC = dt.timezone.utc
 AS_OF = dt.date(2025, 9, 15)
@@ -218,3 +218,37 @@ def test_batch_weekly_attendance(spark):
     )
     rows = sorted(tuple(r) for r in centre.batch_weekly_attendance(held, attendance).collect())
     assert rows == [(7, dt.date(2025, 5, 5), 2, 5, 3, 0.6), (7, dt.date(2025, 5, 12), 1, 0, 0, None)]
+
+
+def test_trainer_leave_coverage(spark):
+    d = dt.datetime
+    held = spark.createDataFrame(
+        [
+            # Trainer 1 taught batch 10 before the leave, so its sessions during the leave count.
+            (1, 10, 1, "completed", d(2025, 4, 20, 16)),
+            (2, 10, 2, "completed", d(2025, 5, 1, 16)),
+            (3, 10, 1, "cancelled", d(2025, 5, 2, 16)),
+            (4, 10, 1, "completed", d(2025, 5, 2, 18)),
+            (5, 10, 2, "completed", d(2025, 5, 3, 16)),
+            # Batch 11 never had trainer 1.
+            (6, 11, 2, "completed", d(2025, 5, 2, 16)),
+        ],
+        "session_id bigint, batch_id bigint, teacher_id bigint, session_status string, "
+        "session_start_time timestamp_ntz",
+    )
+    # Bounds without an offset are UTC, so the leave covers 05-01 05:30 to 05-03 05:30 local.
+    leaves = spark.createDataFrame(
+        [
+            (1, "approved", "2025-05-01 00:00:00", "2025-05-03 00:00:00"),
+            (1, "approved", "2025-05-01 00:00:00", "2025-05-03 00:00:00"),
+            (1, "pending", "2025-04-19 00:00:00", "2025-04-21 00:00:00"),
+            (1, "approved", "2025-06-03 00:00:00", "2025-06-01 00:00:00"),
+            (3, "approved", "2025-05-01 00:00:00", "2025-05-01 23:59:59"),
+        ],
+        TRAINER_LEAVES,
+    )
+    rows = sorted(tuple(r) for r in centre.trainer_leave_coverage(held, leaves).collect())
+    assert rows == [
+        (1, d(2025, 5, 1, 5, 30), d(2025, 5, 3, 5, 30), 3, 1, 1, 1),
+        (3, d(2025, 5, 1, 5, 30), d(2025, 5, 2, 5, 29, 59), 0, 0, 0, 0),
+    ]
