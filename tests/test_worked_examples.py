@@ -252,3 +252,33 @@ def test_trainer_leave_coverage(spark):
         (1, d(2025, 5, 1, 5, 30), d(2025, 5, 3, 5, 30), 3, 1, 1, 1),
         (3, d(2025, 5, 1, 5, 30), d(2025, 5, 2, 5, 29, 59), 0, 0, 0, 0),
     ]
+
+
+def test_centre_attendance_drop_students(spark):
+    # Windows for 2025-09-15: earlier [08-04, 09-01), recent [09-01, 09-15).
+    d = dt.datetime
+    held = spark.createDataFrame(
+        [
+            (1, "completed", d(2025, 8, 4)), (2, "completed", d(2025, 8, 20, 16)),
+            (3, "completed", d(2025, 9, 1)), (4, "completed", d(2025, 9, 5, 16)),
+            (5, "completed", d(2025, 9, 15)), (6, "cancelled", d(2025, 9, 6, 16)),
+            (7, "completed", d(2025, 8, 3, 23, 59)),
+        ],
+        "session_id bigint, session_status string, session_start_time timestamp_ntz",
+    )
+    at = d(2025, 9, 1, tzinfo=UTC)
+    marks = [
+        # Student 100: present twice before, absent twice after (one mark repeated).
+        (1, 100, 7, True, at), (2, 100, 7, True, at), (3, 100, 7, False, at), (4, 100, 7, False, at),
+        (4, 100, 7, False, at), (5, 100, 7, True, at), (6, 100, 7, True, at), (7, 100, 7, False, at),
+        # Student 200: a present and an absent mark on one session count as attended.
+        (1, 200, 7, True, at), (2, 200, 7, True, at), (3, 200, 7, True, at), (3, 200, 7, False, at),
+        (4, 200, 7, None, at),
+        # Student 300: one recent session only.
+        (1, 300, 7, True, at), (2, 300, 7, True, at), (3, 300, 7, False, at),
+    ]
+    out = centre.centre_attendance_drop_students(held, spark.createDataFrame(marks, ATTENDANCE), as_of=AS_OF)
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (100, 2, 2, 2, 0, 1.0, 0.0),
+        (200, 2, 2, 2, 1, 1.0, 0.5),
+    ]
