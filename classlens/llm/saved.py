@@ -16,5 +16,5 @@ from classlens.session import checkpoint_root
 def saved(rows: DataFrame) -> DataFrame:
     """``rows`` written once to a new folder and read back."""
     path = f"{checkpoint_root(rows.sparkSession)}/corpus-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
