@@ -4,10 +4,9 @@ Counts are discounted by Good-Turing estimates, and the mass that this frees
 in each context goes to the words never seen there, in proportion to their
 own probability, so that every context sums to one exactly.
 
-Documents are packed into blocks of word codes. A block sends each distinct
-word, pair and context once to the table partition that its key belongs to;
-the partition adds up what all blocks sent and answers each of them. Tables
-grow with the corpus, and no block or partition needs more than its share.
+Documents are packed into blocks of word codes. Words, pairs and contexts are
+counted in tables partitioned by key, to which each block sends its distinct
+keys once and from which it gets their sums back (see ``keyed_sums``).
 """
 
 from __future__ import annotations
@@ -20,17 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlens.llm.near_duplicates import sorted_runs
+from classlens.llm.keyed_sums import MESSAGE, TALLIED, answer, joined, messages, partition_bits, tallies_of, with_replies
 from classlens.llm.saved import saved
 from classlens.llm.words import hashed_words, mix
 
 BLOCK_TOKENS = 1_000_000
-DISCOUNTED = 5  # counts up to this one are discounted
+DISCOUNTED = TALLIED - 1  # counts up to this one are discounted
 END = np.uint64(0x454E44)  # closes every text and stands before its first word
 
-MESSAGE = "part int, block long, keys binary, data binary"
-REPLY = "part int, block long, reply binary, tallies array<long>"
-
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens, sizes, ids, learn = [], [], [], []
@@ -72,9 +68,9 @@ class Block:
         self.words = np.frombuffer(row["words"], np.uint64)
         self.codes = np.frombuffer(row["codes"], np.uint32).astype(np.int64)
         self.learned = np.repeat(self.learn, self.sizes)
-        self.word_counts = _joined(row.get("word_replies"), np.uint64)
-        self.pair_counts = _joined(row.get("pair_replies"), np.uint64)
-        self.masses = _joined(row.get("mass_replies"), np.float32).reshape(-1, 2)
+        self.word_counts = joined(row.get("word_replies"), np.uint64)
+        self.pair_counts = joined(row.get("pair_replies"), np.uint64)
+        self.masses = joined(row.get("mass_replies"), np.float32).reshape(-1, 2)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs by key: keys, both words' codes, and each token's pair."""
@@ -88,85 +84,16 @@ class Block:
         return keys[order], left[order], right[order], place[pair]
 
 
-def _joined(replies: list[dict] | None, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(r["reply"] for r in replies or []), kind)
-
-
-def _messages(block: int, keys: np.ndarray, data: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Ordered keys and their data, a row for each table partition."""
-    cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-    cuts = [0, *cuts.tolist(), len(keys)]
-    spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([p for p, _, _ in spans], pa.int32()),
-            pa.array([block] * len(spans), pa.int64()),
-            pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()),
-            pa.array([data[a:b].tobytes() for _, a, b in spans], pa.binary()),
-        ],
-        names=["part", "block", "keys", "data"],
-    )
-
-
 def _ask(blocks: DataFrame, ask: Callable[[Block], tuple[np.ndarray, np.ndarray]], bits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = Block(batch.slice(i, 1).to_pylist()[0])
-                yield _messages(block.id, *ask(block), bits)
+                yield messages(block.id, *ask(block), bits)
 
     return blocks.mapInArrow(run, MESSAGE)
 
 
-def _answer(messages: DataFrame, counts: bool) -> DataFrame:
-    """Add up each key over all blocks and answer every message, key by key.
-
-    Counts are answered as twice the sum, plus one for the first message that
-    holds the key: of all blocks, that one speaks for the key later. Each
-    partition also tallies keys by count, their number and the sum.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sorted_runs(batches, ["part"]):
-            lists = [np.frombuffer(k.as_py(), np.uint64) for k in part["keys"]]
-            ends = np.cumsum([0] + [len(k) for k in lists])
-            distinct, first, key = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
-            data = b"".join(d.as_py() for d in part["data"])
-            tallies = None
-            if counts:
-                sums = np.bincount(key, np.frombuffer(data, np.uint32), len(distinct)).astype(np.uint64)
-                answers = sums[key] * np.uint64(2)
-                answers[first] += np.uint64(1)
-                by_count = np.bincount(np.minimum(sums, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
-                tallies = [*by_count[1 : DISCOUNTED + 2].tolist(), int((sums > 0).sum()), int(sums.sum())]
-            else:
-                values = np.frombuffer(data, np.float32).reshape(-1, 2)
-                answers = np.column_stack([np.bincount(key, v, len(distinct)) for v in values.T]).astype(np.float32)[key]
-            replies = [answers[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["part"].combine_chunks(),
-                    part["block"].combine_chunks(),
-                    pa.array(replies, pa.binary()),
-                    pa.array([tallies] + [None] * (len(replies) - 1), pa.list_(pa.int64())),
-                ],
-                names=["part", "block", "reply", "tallies"],
-            )
-
-    return saved(messages.repartition("part").sortWithinPartitions("part", "block").mapInArrow(run, REPLY))
-
-
-def _with(blocks: DataFrame, replies: DataFrame, name: str) -> DataFrame:
-    """Give each block its replies in key order; a block's replies are no larger than its texts."""
-    own = replies.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "reply"))).alias(name))
-    return blocks.join(own, "block")
-
-
-def _tallies(replies: DataFrame) -> list[int]:
-    rows = replies.select(F.posexplode("tallies")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos").collect()
-    return [r["n"] for r in rows] or [0] * (DISCOUNTED + 3)
-
-
 def discounts(by_count: list[int]) -> np.ndarray:
     """What remains of each count: entry r of ``DISCOUNTED + 2``, the last for all larger ones.
 
@@ -236,8 +163,7 @@ def katz_scores(docs: DataFrame, learn: Column) -> DataFrame:
     null text is empty: it has its end only. With nothing to learn from,
     every token is unknown. One row per row of ``docs``.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(6, (2 * partitions - 1).bit_length())
+    bits = partition_bits(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = saved(
@@ -255,12 +181,12 @@ def katz_scores(docs: DataFrame, learn: Column) -> DataFrame:
         return keys, np.bincount(pair[block.learned], minlength=len(keys)).astype(np.uint32)
 
     texts = blocks.drop("doc_ids")
-    words = _answer(_ask(texts, own_words, bits), counts=True)
-    pairs = _answer(_ask(texts, own_pairs, bits), counts=True)
-    model = Katz(_tallies(words), _tallies(pairs))
-    informed = _with(_with(texts, words, "word_replies"), pairs, "pair_replies")
-    masses = _answer(_ask(informed, model.freed_masses, bits), counts=False)
-    informed = _with(_with(_with(blocks, words, "word_replies"), pairs, "pair_replies"), masses, "mass_replies")
+    words = answer(_ask(texts, own_words, bits), counts=True)
+    pairs = answer(_ask(texts, own_pairs, bits), counts=True)
+    model = Katz(tallies_of(words), tallies_of(pairs))
+    informed = with_replies(with_replies(texts, words, "word_replies"), pairs, "pair_replies")
+    masses = answer(_ask(informed, model.freed_masses, bits), counts=False)
+    informed = with_replies(with_replies(with_replies(blocks, words, "word_replies"), pairs, "pair_replies"), masses, "mass_replies")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
