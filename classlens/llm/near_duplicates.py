@@ -220,6 +220,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     )
 
 
+def one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> DataFrame:
+    """``docs`` with one document of every near-duplicate class, the one with the least ``doc_id``.
+
+    Of rows with one ``doc_id`` one stays; rows without ``doc_id`` all stay.
+    """
+    firsts = near_duplicates(docs, threshold, recall).where("doc_id = class_id").select("doc_id")
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+
+
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates(spark.read.parquet(f"{base}/documents.parquet"))

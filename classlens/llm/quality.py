@@ -56,28 +56,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = {c: np.zeros(batch.num_rows, np.int64) for c in COUNTS}
-        for first, words, offsets in hashed_words(batch["text"]):
-            rows = slice(first, first + len(offsets) - 1)
-            columns["n_words"][rows] = np.diff(offsets)
-            columns["n_repeat_words"][rows], columns["n_distinct_words"][rows] = _repeats(words, offsets)
-        data, offsets = text_buffer(batch["text"])
-        raw = data.tobytes()
-        for i, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-            text = raw[start:stop]
-            solid = text.translate(None, WHITESPACE)
-            letters = solid.translate(None, _CONTINUATION)
-            columns["word_chars"][i] = len(letters)
-            columns["n_symbols"][i] = len(solid) - len(solid.translate(None, SYMBOLS))
-            columns["n_upper"][i] = len(letters) - len(letters.translate(None, _UPPER))
-            columns["n_digits"][i] = len(letters) - len(letters.translate(None, b"0123456789"))
-            columns["n_marks"][i] = len(letters) - len(letters.translate(None, b"!?.,;:\"'"))
-            lines = [line for line in text.split(b"\n") if line.strip(WHITESPACE)]
-            columns["n_lines"][i] = len(lines)
-            columns["n_dup_lines"][i] = len(lines) - len(set(lines))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array(columns[c]) for c in COUNTS)], names=["doc_id", *COUNTS]
-        )
+        counts = _count(batch["text"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *counts.flatten()], names=["doc_id", *COUNTS])
+
+
+def _count(texts: pa.Array) -> pa.Array:
+    columns = {c: np.zeros(len(texts), np.int64) for c in COUNTS}
+    for first, words, offsets in hashed_words(texts):
+        rows = slice(first, first + len(offsets) - 1)
+        columns["n_words"][rows] = np.diff(offsets)
+        columns["n_repeat_words"][rows], columns["n_distinct_words"][rows] = _repeats(words, offsets)
+    data, offsets = text_buffer(texts)
+    raw = data.tobytes()
+    for i, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        text = raw[start:stop]
+        solid = text.translate(None, WHITESPACE)
+        letters = solid.translate(None, _CONTINUATION)
+        columns["word_chars"][i] = len(letters)
+        columns["n_symbols"][i] = len(solid) - len(solid.translate(None, SYMBOLS))
+        columns["n_upper"][i] = len(letters) - len(letters.translate(None, _UPPER))
+        columns["n_digits"][i] = len(letters) - len(letters.translate(None, b"0123456789"))
+        columns["n_marks"][i] = len(letters) - len(letters.translate(None, b"!?.,;:\"'"))
+        lines = [line for line in text.split(b"\n") if line.strip(WHITESPACE)]
+        columns["n_lines"][i] = len(lines)
+        columns["n_dup_lines"][i] = len(lines) - len(set(lines))
+    return pa.StructArray.from_arrays([pa.array(columns[c]) for c in COUNTS], names=COUNTS)
 
 
 _CONTINUATION = bytes(range(0x80, 0xC0))  # all but the first byte of a code point
@@ -252,6 +255,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, rows["good"].to_numpy() == 0)
 
 
+def _judged(stats: DataFrame, rules: list[Rule]) -> DataFrame:
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return (
+        features(stats)
+        .withColumn("base_failed", failed)
+        .withColumn("rejected_by", verdict(rules))
+        .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+        .drop(*FEATURES)
+    )
+
+
 def judge(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Statistics of every document with ``base_failed``, ``rejected_by`` and ``kept``.
 
@@ -259,14 +273,14 @@ def judge(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     repeated windows, fails outright (so do null and empty texts); the learned
     rules judge the others. One row per row of ``docs``.
     """
-    stats = features(text_statistics(docs))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (
-        stats.withColumn("base_failed", failed)
-        .withColumn("rejected_by", verdict(fit(docs, labels, max_labelled)))
-        .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
-        .drop(*FEATURES)
-    )
+    return _judged(text_statistics(docs), fit(docs, labels, max_labelled))
+
+
+def accepted(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    counts = F.arrow_udf(_count, "struct<" + ",".join(f"{c}:long" for c in COUNTS) + ">")
+    measured = docs.select(F.struct("*").alias("row"), counts("text").alias("counts")).select("row", "counts.*")
+    return _judged(measured, fit(docs, labels, max_labelled)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
