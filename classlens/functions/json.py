@@ -14,14 +14,25 @@ PAIR_ARRAY = "array<array<string>>"
 ID_ARRAY = "array<string>"
 
 
+def _json_array(item: str) -> str:
+    """Pattern of a JSON array of ``item``; possessive, so it never backtracks."""
+    return rf"\[\s*+(?:{item}\s*+(?:,\s*+{item}\s*+)*+)?+\]"
+
+
+# The JSON reader also takes numbers, objects and trailing text for strings.
+TEXT_OR_NULL = r'(?:null|"[^"\\]*+(?:\\.[^"\\]*+)*+")'
+IDS = rf"\A\s*+{_json_array(TEXT_OR_NULL)}\s*+\z"
+PAIRS = rf"\A\s*+{_json_array(_json_array(TEXT_OR_NULL))}\s*+\z"
+
+
 def parse_pairs(text: Column) -> Column:
-    """Parse a JSON array of string arrays; malformed text gives NULL."""
-    return F.from_json(text, PAIR_ARRAY)
+    """Parse a JSON array of arrays of strings or nulls; other text gives NULL."""
+    return F.when(text.rlike(PAIRS), F.from_json(text, PAIR_ARRAY))
 
 
 def parse_ids(text: Column) -> Column:
-    """Parse a JSON array of strings; malformed text gives NULL."""
-    return F.from_json(text, ID_ARRAY)
+    """Parse a JSON array of strings or nulls; other text gives NULL."""
+    return F.when(text.rlike(IDS), F.from_json(text, ID_ARRAY))
 
 
 def pair_first(pair: Column) -> Column:

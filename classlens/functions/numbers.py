@@ -23,6 +23,12 @@ def percent_round(score: Column, total: Column, integer_division: bool = False)
     return F.round(ratio * F.lit(100), 0).cast("bigint")
 
 
+def attendance_fell_by(share: float) -> Column:
+    """Whether the attended share fell by ``share`` or more, compared in whole numbers."""
+    before, after = F.col("earlier_sessions"), F.col("recent_sessions")
+    return F.col("earlier_attended") * after - F.col("recent_attended") * before >= F.lit(share) * before * after
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double; NULL when den is NULL or zero."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -24,7 +24,7 @@ def call_duration_text(description: Column, trim: bool = True) -> Column:
 
 def duration_seconds(duration_text: Column) -> Column:
     """Whole seconds when the text is one to nine ASCII digits, else NULL."""
-    return F.when(duration_text.rlike(r"^[0-9]{1,9}$"), duration_text.cast("bigint"))
+    return F.when(duration_text.rlike(r"\A[0-9]{1,9}\z"), duration_text.cast("bigint"))
 
 
 def concat_skip_nulls(*parts: Column) -> Column:

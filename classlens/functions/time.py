@@ -19,8 +19,9 @@ LOCAL_ZONE = "Asia/Kolkata"
 
 # ISO-8601 date-time text: date, 'T' or space, hh:mm[:ss[.fraction]] and an
 # optional 'Z' or numeric offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATETIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+NO_SECONDS = r"\A(.{10}[T ]\d{2}:\d{2})(?=\z|Z|[+-])"
+ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def to_local_time(instant: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -39,7 +40,8 @@ def parse_instant_text(text: Column) -> Column:
     A trailing 'Z' or numeric offset fixes the instant; text without one is
     read as UTC.
     """
-    zoned = F.when(text.rlike(ISO_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    full = F.regexp_replace(text, NO_SECONDS, "$1:00")
+    zoned = F.when(full.rlike(ISO_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
@@ -48,6 +50,13 @@ def local_text_to_local_time(text: Column, zone: str = LOCAL_ZONE) -> Column:
     return to_local_time(parse_instant_text(text), zone)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one local wall-clock time to another, whatever the session zone."""
+    gap = end - start
+    part = lambda name: F.extract(F.lit(name), gap).cast("double")
+    return part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60 + part("SECOND")
+
+
 def local_bound(value: str | dt.datetime | dt.date) -> dt.datetime:
     """A local wall-clock bound given as text, date or naive datetime."""
     if isinstance(value, dt.datetime):

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
 import hashlib
 
 from classlens.operators.current_state import KeyedTable, upsert_latest
 from classlens.operators.quarantine import write_quarantine
 from classlens.plans import centre, online, outreach, registration
+from classlens.plans.outreach import AS_OF
 from classlens.session import checkpoint_root
 from classlens.sources import Tables, read_stream
 from classlens.streaming import jobs as streams
@@ -36,29 +38,30 @@ def call_durations(spark: SparkSession, base: str) -> DataFrame:
     return outreach.call_durations(Tables(spark, base).tickets)
 
 
-def attendance_after_calls(spark: SparkSession, base: str) -> DataFrame:
+def attendance_after_calls(spark: SparkSession, base: str, **period: str | dt.datetime) -> DataFrame:
+    """``start`` and ``end`` set the local period of the calls."""
     t = Tables(spark, base)
-    return outreach.attendance_after_calls(t.tickets, t.student_sessions)
+    return outreach.attendance_after_calls(t.tickets, t.student_sessions, **period)
 
 
-def call_attendance_flags(spark: SparkSession, base: str) -> DataFrame:
+def call_attendance_flags(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return outreach.call_attendance_flags(t.tickets, t.student_sessions)
+    return outreach.call_attendance_flags(t.tickets, t.student_sessions, as_of=as_of)
 
 
-def call_impact_funnel(spark: SparkSession, base: str) -> DataFrame:
+def call_impact_funnel(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return outreach.call_impact_funnel(t.tickets, t.student_sessions)
+    return outreach.call_impact_funnel(t.tickets, t.student_sessions, as_of=as_of)
 
 
-def call_impact_funnel_strict(spark: SparkSession, base: str) -> DataFrame:
+def call_impact_funnel_strict(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return outreach.call_impact_funnel(t.tickets, t.student_sessions, strict=True)
+    return outreach.call_impact_funnel(t.tickets, t.student_sessions, strict=True, as_of=as_of)
 
 
-def call_impact_by_grade(spark: SparkSession, base: str) -> DataFrame:
+def call_impact_by_grade(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return outreach.call_impact_by_grade(t.tickets, t.student_sessions)
+    return outreach.call_impact_by_grade(t.tickets, t.student_sessions, as_of=as_of)
 
 
 def call_duplicate_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -84,9 +87,9 @@ def absence_streak_runs(spark: SparkSession, base: str) -> DataFrame:
     return outreach.absence_streak_runs(Tables(spark, base).student_sessions)
 
 
-def streak_absent_uncalled_students(spark: SparkSession, base: str) -> DataFrame:
+def streak_absent_uncalled_students(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return outreach.streak_absent_uncalled_students(t.tickets, t.student_sessions)
+    return outreach.streak_absent_uncalled_students(t.tickets, t.student_sessions, as_of=as_of)
 
 
 def late_ticket_arrivals(spark: SparkSession, base: str) -> DataFrame:
@@ -117,19 +120,19 @@ def unregistered_first_sessions(spark: SparkSession, base: str) -> DataFrame:
     return registration.unregistered_first_sessions(t.profiles, t.enrolments, t.student_sessions)
 
 
-def unregistered_student_bands(spark: SparkSession, base: str) -> DataFrame:
+def unregistered_student_bands(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return registration.unregistered_student_bands(t.profiles, t.enrolments, t.student_sessions)
+    return registration.unregistered_student_bands(t.profiles, t.enrolments, t.student_sessions, as_of=as_of)
 
 
-def paid_unregistered_bands(spark: SparkSession, base: str) -> DataFrame:
+def paid_unregistered_bands(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return registration.paid_unregistered_bands(t.profiles, t.enrolments, t.student_sessions)
+    return registration.paid_unregistered_bands(t.profiles, t.enrolments, t.student_sessions, as_of=as_of)
 
 
-def approx_unregistered_by_band(spark: SparkSession, base: str) -> DataFrame:
+def approx_unregistered_by_band(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return registration.approx_unregistered_by_band(t.profiles, t.enrolments, t.student_sessions)
+    return registration.approx_unregistered_by_band(t.profiles, t.enrolments, t.student_sessions, as_of=as_of)
 
 
 def unregistered_by_country_grade(spark: SparkSession, base: str) -> DataFrame:
@@ -176,8 +179,8 @@ def held_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_sessions(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return centre.orphan_sessions(t.batch_sessions, t.batches)
+    """The sessions, which are also written to the job's quarantine table."""
+    return quarantine_orphan_sessions(spark, base, f"{_work_dir(spark, 'orphan_sessions', base)}/quarantine")
 
 
 def batch_actual_starts(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +197,8 @@ def topic_status_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_topic_lists(spark: SparkSession, base: str) -> DataFrame:
-    return centre.invalid_topic_lists(Tables(spark, base).batch_sessions)
+    """The lists, which are also written to the job's quarantine table."""
+    return quarantine_invalid_topic_lists(spark, base, f"{_work_dir(spark, 'invalid_topic_lists', base)}/quarantine")
 
 
 def latest_active_topics(spark: SparkSession, base: str) -> DataFrame:
@@ -286,8 +290,9 @@ def student_attendance_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unmatched_attendance_sessions(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return centre.unmatched_attendance_sessions(t.attendance, t.batch_sessions)
+    """The sessions, whose marks are also written to the job's quarantine table."""
+    path = f"{_work_dir(spark, 'unmatched_attendance_sessions', base)}/quarantine"
+    return quarantine_unmatched_attendance(spark, base, path)
 
 
 def worksheet_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -353,14 +358,15 @@ def current_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_invalid_topic_lists(spark: SparkSession, base: str, path: str) -> DataFrame:
     """Write unreadable topic lists to the quarantine table at ``path``."""
-    rows = invalid_topic_lists(spark, base)
+    rows = centre.invalid_topic_lists(Tables(spark, base).batch_sessions)
     write_quarantine(rows, path, "unreadable topic list")
     return rows
 
 
 def quarantine_orphan_sessions(spark: SparkSession, base: str, path: str) -> DataFrame:
     """Write sessions dropped from the centre dataset to ``path``."""
-    rows = orphan_sessions(spark, base)
+    t = Tables(spark, base)
+    rows = centre.orphan_sessions(t.batch_sessions, t.batches)
     write_quarantine(rows, path, "session without a usable batch")
     return rows
 
@@ -370,7 +376,7 @@ def quarantine_unmatched_attendance(spark: SparkSession, base: str, path: str) -
     t = Tables(spark, base)
     marks = t.attendance.join(t.batch_sessions.select("session_id"), "session_id", "left_anti")
     write_quarantine(marks, path, "attendance for an unknown session")
-    return unmatched_attendance_sessions(spark, base)
+    return centre.unmatched_attendance_sessions(t.attendance, t.batch_sessions)
 
 
 # --- streaming ------------------------------------------------------------------------
@@ -381,7 +387,7 @@ def stream_absence_calls(spark: SparkSession, base: str) -> DataFrame:
     work = _work_dir(spark, "stream_absence_calls", base)
     query = streams.start_absence_calls(read_stream(spark, base, "tickets"), f"{work}/output", f"{work}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/output")
+    return KeyedTable(spark, f"{work}/output").read_all()
 
 
 def stream_current_batches(spark: SparkSession, base: str) -> DataFrame:
@@ -442,9 +448,9 @@ def student_online_streaks(spark: SparkSession, base: str) -> DataFrame:
     return outreach.student_online_streaks(Tables(spark, base).student_sessions)
 
 
-def attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
+def attendance_drop_students(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return outreach.attendance_drop_students(t.tickets, t.student_sessions)
+    return outreach.attendance_drop_students(t.tickets, t.student_sessions, as_of=as_of)
 
 
 def batch_weekly_attendance(spark: SparkSession, base: str) -> DataFrame:
@@ -452,11 +458,16 @@ def batch_weekly_attendance(spark: SparkSession, base: str) -> DataFrame:
     return centre.batch_weekly_attendance(_held(t), t.attendance)
 
 
-def centre_attendance_drop_students(spark: SparkSession, base: str) -> DataFrame:
+def centre_attendance_drop_students(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return centre.centre_attendance_drop_students(_held(t), t.attendance)
+    return centre.centre_attendance_drop_students(_held(t), t.attendance, as_of=as_of)
 
 
 def trainer_leave_coverage(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return centre.trainer_leave_coverage(_held(t), t.trainer_leaves)
+
+
+def call_return_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return outreach.call_return_by_batch(t.tickets, t.student_sessions)

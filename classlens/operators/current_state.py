@@ -59,6 +59,11 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(self.committed()[version])
 
+    def read_all(self, before: int | None = None) -> DataFrame | None:
+        """All committed versions together, for tables whose versions each add rows."""
+        paths = [path for version, path in self.committed().items() if before is None or version < before]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version`` in a fresh attempt folder."""
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex}")

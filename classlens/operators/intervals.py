@@ -33,11 +33,19 @@ def point_in_interval(
     ``key``.
     """
     step = F.make_interval(days=F.lit(1))
-    spans = intervals.where(
-        F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
-    ).withColumn(
-        "_day",
-        F.explode(F.sequence(F.date_trunc("day", F.col(start)), F.date_trunc("day", F.col(end)), step)),
+    # An interval is expanded only over the days between its key's first and
+    # last point, however far its own bounds reach.
+    reach = points.groupBy(key).agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    spans = (
+        intervals.where(
+            F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
+        )
+        .join(reach, key)
+        .withColumn("_from", F.date_trunc("day", F.greatest(start, "_first")))
+        .withColumn("_to", F.date_trunc("day", F.least(end, "_last")))
+        .where("_from <= _to")
+        .withColumn("_day", F.explode(F.sequence("_from", "_to", step)))
+        .drop("_first", "_last", "_from", "_to")
     )
     pts = points.where(F.col(key).isNotNull() & F.col(point).isNotNull()).withColumn(
         "_day", F.date_trunc("day", F.col(point))

@@ -57,7 +57,8 @@ def runs_of(
         else marked.withColumn("_b", day_bucket(time, bucket))
     )
     in_bucket = Window.partitionBy(key, "_b").orderBy(*ordering)
-    same_kind = Window.partitionBy(key, "_b", "_member").orderBy(*ordering)
+    # Numbered by the first window, so ties keep one order in both.
+    same_kind = Window.partitionBy(key, "_b", "_member").orderBy("_rn")
     whole_bucket = Window.partitionBy(key, "_b")
     labelled = (
         marked.withColumn("_rn", F.row_number().over(in_bucket))

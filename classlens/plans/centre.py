@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classlens.functions import (
+    attendance_fell_by,
+    seconds_between,
     concat_skip_nulls,
     contains_ci,
     local_text_to_local_time,
@@ -216,6 +218,11 @@ def session_topics(held: DataFrame, lms_catalog: DataFrame) -> DataFrame:
     return pairs.join(names, pairs["topic_id"] == names["_tid"], "left").drop("_tid")
 
 
+def first_held_start() -> Column:
+    """When the row's batch held its first session, cancelled ones included."""
+    return F.min("session_start_time").over(Window.partitionBy("batch_id"))
+
+
 def lessons(held: DataFrame, topics: DataFrame) -> DataFrame:
     """Held sessions by topic with the batch's actual start and lesson number.
 
@@ -225,11 +232,8 @@ def lessons(held: DataFrame, topics: DataFrame) -> DataFrame:
     by start time (NULL last) and counts session-by-topic rows.
     """
     t = topics.select(F.col("session_id").alias("_sid"), "topic_id", "topic_name", "topic_grade", "topic_status")
-    rows = held.join(t, F.col("session_id") == F.col("_sid"), "left").drop("_sid")
-    starts = held.groupBy(F.col("batch_id").alias("_bid")).agg(
-        F.min("session_start_time").alias("batch_actual_start_date")
-    )
-    rows = rows.join(starts, rows["batch_id"].eqNullSafe(starts["_bid"])).drop("_bid")
+    dated = held.withColumn("batch_actual_start_date", first_held_start())
+    rows = dated.join(t, F.col("session_id") == F.col("_sid"), "left").drop("_sid")
     return sequence_number(
         rows,
         "batch_id",
@@ -731,15 +735,14 @@ def centre_dataset(
         "trainer_last2weeks_cancellations",
     )
     lm = latest_module_versions(lms_catalog).select(F.col("module_id").alias("_lm_mid"), F.col("module_name").alias("_lm_name"))
-    starts = bs.select(F.col("session_id").alias("_st_sid"), "batch_actual_start_date").distinct()
     sessions = (
         held.drop("topics")
-        .join(starts, F.col("session_id") == F.col("_st_sid"), "left")
+        .withColumn("batch_actual_start_date", first_held_start())
         .join(tc, (F.col("teacher_id") == F.col("_tc_tid")) & (F.col("batch_id") == F.col("_tc_bid")), "left")
         .join(lm, F.col("module_id") == F.col("_lm_mid"), "left")
         .withColumn("teacher_attendance", trainer_absent(F.col("comments_category")))
         .withColumnRenamed("session_id", "_s_sid")
-        .drop("teacher_id", "module_id", "_st_sid", "_tc_tid", "_tc_bid", "_lm_mid")
+        .drop("teacher_id", "module_id", "_tc_tid", "_tc_bid", "_lm_mid")
     )
 
     tr = trainer_directory(profiles).withColumnRenamed("teacher_id", "_t_tid")
@@ -878,10 +881,7 @@ def trainer_weekly_load(held: DataFrame) -> DataFrame:
     """Per trainer and local week (starting Monday): held, completed and
     missed sessions, and hours taught in completed sessions."""
     week = F.to_date(F.date_trunc("week", F.col("session_start_time")))
-    minutes = (
-        F.unix_micros(F.col("session_end_time").cast("timestamp"))
-        - F.unix_micros(F.col("session_start_time").cast("timestamp"))
-    ) / F.lit(60_000_000.0)
+    minutes = seconds_between(F.col("session_start_time"), F.col("session_end_time")) / F.lit(60.0)
     completed = F.col("session_status") == "completed"
     rows = held.select(
         "teacher_id",
@@ -1003,15 +1003,17 @@ def centre_attendance_drop_students(
         (F.col("earlier_attended") / F.col("earlier_sessions")).alias("earlier_rate"),
         (F.col("recent_attended") / F.col("recent_sessions")).alias("recent_rate"),
     )
-    return rated.where(F.col("earlier_rate") - F.col("recent_rate") >= F.lit(min_drop))
+    return rated.where(attendance_fell_by(min_drop))
 
 
-def trainer_leave_coverage(held: DataFrame, trainer_leaves: DataFrame) -> DataFrame:
+def trainer_leave_coverage(held: DataFrame, trainer_leaves: DataFrame, weeks_before: int = 8) -> DataFrame:
     """Per approved leave of a trainer: sessions of the trainer's batches that
     start inside it, and how many of them another trainer taught, were
     cancelled, or the trainer taught anyway.
 
-    A trainer's batches are those with any held session of the trainer.
+    A trainer's batches are those where the trainer taught most of the
+    completed sessions in the ``weeks_before`` the leave, so a batch the
+    trainer stood in for once does not count.
     Leaves need parseable bounds with the start not after the end;
     repeated leaves count once. Sessions match by start time, both leave
     bounds included. A completed session with no trainer counts in the total
@@ -1029,6 +1031,15 @@ def trainer_leave_coverage(held: DataFrame, trainer_leaves: DataFrame) -> DataFr
         .distinct()
     )
     leave_batches = leaves.join(own, leaves["leave_teacher_id"] == own["_own_tid"]).drop("_own_tid")
+    lead_up = leave_batches.withColumn("_since", F.col("leave_start_date") - F.make_dt_interval(days=F.lit(7 * weeks_before)))
+    taught = held.where(F.col("session_status") == "completed").select("batch_id", "teacher_id", "session_start_time")
+    before = point_in_interval(taught, lead_up, "batch_id", "session_start_time", "_since", "leave_start_date")
+    regular = (
+        before.groupBy("batch_id", "leave_teacher_id", "leave_start_date", "leave_end_date")
+        .agg(F.count("*").alias("_all"), F.count_if(F.col("teacher_id") == F.col("leave_teacher_id")).alias("_own"))
+        .where("2 * _own > _all")
+    )
+    leave_batches = regular.drop("_all", "_own")
     points = held.select(
         "batch_id", "session_id", F.col("teacher_id").alias("session_teacher_id"), "session_status",
         "session_start_time",

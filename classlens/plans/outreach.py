@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classlens.functions import (
+    attendance_fell_by,
+    seconds_between,
     LOCAL_ZONE,
     call_duration_text,
     duration_seconds,
@@ -513,6 +515,7 @@ __all__ = [
     "call_durations",
     "call_impact_by_grade",
     "call_impact_funnel",
+    "call_return_by_batch",
     "completed_batch_sessions",
     "funnel_counts",
     "late_ticket_arrivals",
@@ -538,7 +541,7 @@ def call_followup_latency(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
     joined = anchors.join(
         near, (anchors["student_id"] == near["k"]) & (anchors["call_closed_date"] == near["t"]), "left"
     )
-    hours = (F.unix_micros(F.col("_n")["t"].cast("timestamp")) - F.unix_micros(F.col("call_closed_date").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = seconds_between(F.col("call_closed_date"), F.col("_n")["t"]) / F.lit(3_600.0)
     return joined.select(
         "student_id",
         "call_closed_date",
@@ -548,6 +551,43 @@ def call_followup_latency(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def call_return_by_batch(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per online batch: students called about absences, those with a later
+    completed session of the batch, and those who attended the next one.
+
+    A call belongs to the batch of the student's latest completed session
+    before it (to each batch, where several sessions share that start). Its
+    next session is the student's earliest one of that batch after the call,
+    attended when any of the student's marks there is present.
+    """
+    calls = absence_calls(tickets).select("student_id", "call_closed_date").distinct()
+    calls = calls.where(F.col("student_id").isNotNull() & F.col("call_closed_date").isNotNull())
+    starts = (
+        completed_batch_sessions(sessions)
+        .where(F.col("lead_id").isNotNull() & F.col("start_time_ist").isNotNull() & F.col("batch_id").isNotNull())
+        .groupBy("lead_id", "batch_id", F.col("start_time_ist").alias("t"))
+        .agg(truth(F.col("is_present") == 1).alias("attended"))
+    )
+    by_student = starts.select(F.col("lead_id").alias("k"), "t").distinct()
+    anchors = calls.select(F.col("student_id").alias("k"), F.col("call_closed_date").alias("t"))
+    last = neighbours(anchors, by_student, "k", "t", [], k=1).select(
+        "k", F.col("t").alias("call"), F.get("before", 0)["t"].alias("_last")
+    )
+    own = last.join(starts, (last["k"] == starts["lead_id"]) & (last["_last"] == starts["t"])).select(
+        F.struct("lead_id", "batch_id").alias("k"), F.col("call").alias("t")
+    )
+    by_batch = starts.select(F.struct("lead_id", "batch_id").alias("k"), "t", "attended")
+    following = neighbours(own, by_batch, "k", "t", ["attended"], k=1).select("k.*", F.get("after", 0).alias("_next"))
+    per_student = following.groupBy("batch_id", "lead_id").agg(
+        truth(F.col("_next").isNotNull()).alias("_has"), truth(F.col("_next")["attended"]).alias("_came")
+    )
+    return per_student.groupBy("batch_id").agg(
+        F.count("*").alias("students_called"),
+        F.count_if("_has").alias("students_with_next"),
+        F.count_if("_came").alias("students_returned"),
+    )
+
+
 def student_online_streaks(sessions: DataFrame) -> DataFrame:
     """Per online student: completed batch sessions, sessions attended, and
     the longest run of consecutive attended sessions with its first and last
@@ -630,7 +670,7 @@ def attendance_drop_students(
         (F.col("earlier_attended") / F.col("earlier_sessions")).alias("earlier_rate"),
         (F.col("recent_attended") / F.col("recent_sessions")).alias("recent_rate"),
     )
-    dropped = rated.where(F.col("earlier_rate") - F.col("recent_rate") >= F.lit(min_drop))
+    dropped = rated.where(attendance_fell_by(min_drop))
     called = (
         absence_calls(tickets, closed_from=split, closed_to=end)
         .where(F.col("student_id").isNotNull() & (F.col("call_closed_date") < ntz_literal(end)))

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from classlens.functions import call_duration_text, to_local_time
 from classlens.operators.current_state import KeyedTable, keep_latest, replace_by_key
 from classlens.operators.versions import top_k_per_key
 from classlens.plans.centre import attempt_key
-from classlens.plans.outreach import completed_batch_sessions, qualifying_call_filter
-
-# Tickets reach the warehouse at most 40 days after closing; the watermark
-# leaves a margin beyond that before deduplication state is dropped.
-CALL_LATENESS = "45 days"
+from classlens.plans.outreach import absence_calls, completed_batch_sessions
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -25,27 +20,25 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # --- absence calls ---------------------------------------------------------------------
 
-def absence_call_rows(tickets: DataFrame) -> DataFrame:
-    """Qualifying calls of a ticket stream, deduplicated with a watermark."""
-    calls = tickets.where(qualifying_call_filter(tickets)).select(
-        F.col("Student_Lead_Id").alias("student_id"),
-        to_local_time(F.col("ClosedDate")).alias("call_closed_date"),
-        call_duration_text(F.col("Description")).alias("call_duration_seconds"),
-        F.col("Lead_Grade").alias("student_grade"),
-        "ClosedDate",
-    )
-    keys = ["student_id", "call_closed_date", "call_duration_seconds", "student_grade", "ClosedDate"]
-    return calls.withWatermark("ClosedDate", CALL_LATENESS).dropDuplicates(keys)
+CALL = ["student_id", "call_closed_date", "call_duration_seconds", "student_grade"]
 
 
 def start_absence_calls(
     tickets: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each new distinct call once to the Parquet table ``output``."""
-    writer = absence_call_rows(tickets).drop("ClosedDate").writeStream.format("parquet").option(
-        "path", output
-    ).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    """Add each new distinct call once to the table ``output`` (see ``KeyedTable.read_all``).
+
+    A micro-batch adds the calls that no earlier one has added, as a version
+    of its own, so calls may arrive however late and a replay changes nothing.
+    """
+
+    def add(rows: DataFrame, batch: int) -> None:
+        table = KeyedTable(rows.sparkSession, output)
+        calls = absence_calls(rows).select(*CALL)
+        known = table.read_all(before=batch + 1)
+        table.write(calls.distinct() if known is None else calls.distinct().exceptAll(known), batch + 1)
+
+    return _start(tickets.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 # --- current batches -------------------------------------------------------------------

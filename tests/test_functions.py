@@ -111,3 +111,39 @@ def test_score_quantiles_are_values_near_the_rank(spark, sf001):
             slack = max(1, int(0.01 * len(values)))
             window = values[max(0, target - 1 - slack): target + slack]
             assert got in window
+
+
+def test_only_arrays_of_strings_or_nulls_are_read(spark):
+    from classlens.functions import parse_ids, parse_pairs
+
+    pairs = {
+        '[["a","done"]]': [["a", "done"]],
+        ' [ ["a", null] , [] ] ': [["a", None], []],
+        r'[["a \"b\", c","]"]]': [['a "b", c', "]"]],
+        "[]": [],
+        '[["a",5]]': None,
+        '[["a",{"k":1}]]': None,
+        '[["a","done"]] junk': None,
+        '[["a","done"]': None,
+    }
+    ids = {'["a", "b"]': ["a", "b"], '["a"] junk': None, "[1,2]": None, "[null]": [None]}
+    for parse, cases in ((parse_pairs, pairs), (parse_ids, ids)):
+        rows = spark.createDataFrame([(text,) for text in cases], "t string")
+        assert {r[0]: r[1] for r in rows.select("t", parse(F.col("t"))).collect()} == cases
+
+
+def test_times_without_seconds_and_trailing_newlines(spark):
+    import datetime as dt
+
+    from classlens.functions import duration_seconds, local_text_to_local_time
+
+    cases = {
+        "2025-08-07 00:00": dt.datetime(2025, 8, 7, 5, 30),
+        "2025-08-07T00:00Z": dt.datetime(2025, 8, 7, 5, 30),
+        "2025-08-07T00:00+05:30": dt.datetime(2025, 8, 7, 0, 0),
+        "2025-08-07 00:00:00\n": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "t string")
+    assert {r[0]: r[1] for r in rows.select("t", local_text_to_local_time(F.col("t"))).collect()} == cases
+    rows = spark.createDataFrame([("95",), ("95\n",)], "t string")
+    assert [r[0] for r in rows.select(duration_seconds(F.col("t"))).collect()] == [95, None]

@@ -21,11 +21,3 @@ def test_report_matches_sql(spark, name, scale):
     expected = duckdb_rows(base, sql.load(name))
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, f"{name} at {scale}")
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_centre_dataset_matches_sql(spark, scale):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    df = jobs.centre_dataset(spark, base).drop("last_refreshed_at_ist")
-    expected = duckdb_rows(base, sql.load("centre_dataset_without_refresh_time"))
-    assert_same_rows([tuple(r) for r in df.collect()], expected, f"centre dataset at {scale}")

@@ -38,7 +38,26 @@ def test_absence_calls_stream_with_late_arrivals_and_restart(spark):
     q = streams.start_absence_calls(_stream(spark, landing, "tickets"), out, ckpt)
     q.awaitTermination()
     expected = outreach.absence_calls(tickets).collect()
-    assert_same_rows(spark.read.parquet(out).collect(), expected, "stream calls")
+    assert_same_rows(KeyedTable(spark, out).read_all().collect(), expected, "stream calls")
+
+
+def test_absence_calls_stream_keeps_calls_behind_a_future_dated_one(spark):
+    import datetime as dt
+
+    from classlens.sources.schemas import TICKETS
+
+    # Made-up calls: the first delivery holds one that is dated far ahead.
+    def call(i, day):
+        return (f"T{i}", i, "absenteeism_call", "closed", "medium", dt.datetime(*day, tzinfo=dt.timezone.utc),
+                "Call duration: 60 seconds", "G1", "IND", i)
+
+    rows = spark.createDataFrame([call(1, (2026, 12, 1)), call(2, (2025, 8, 1)), call(3, (2025, 5, 1)), call(4, (2025, 8, 2))], TICKETS)
+    work = tempfile.mkdtemp(prefix="stream-calls-")
+    _land(rows, f"{work}/landing", 4, ["Id"])
+    streams.start_absence_calls(_stream(spark, f"{work}/landing", "tickets"), f"{work}/out", f"{work}/c").awaitTermination()
+    got = KeyedTable(spark, f"{work}/out").read_all()
+    assert_same_rows(got.collect(), outreach.absence_calls(rows).collect(), "future-dated call first")
+    assert got.count() == 4
 
 
 def test_current_batches_stream_keeps_newest_version(spark):
@@ -129,7 +148,7 @@ def test_assessment_completions_stream_resumes_after_stop(spark):
     assert_same_rows(got, want, "assessment completions")
 
 
-def test_quarantine_tables_append_rejected_rows(spark):
+def test_quarantine_tables_hold_each_rejected_row_once(spark):
     from classlens import jobs
 
     base = data_dir("odd")
@@ -137,7 +156,7 @@ def test_quarantine_tables_append_rejected_rows(spark):
     rows = jobs.quarantine_invalid_topic_lists(spark, base, f"{work}/topics").count()
     jobs.quarantine_invalid_topic_lists(spark, base, f"{work}/topics")
     stored = spark.read.parquet(f"{work}/topics")
-    assert stored.count() == 2 * rows
+    assert stored.count() == rows
     assert set(stored.columns) >= {"session_id", "topics", "quarantine_reason", "quarantined_at"}
     orphans = jobs.quarantine_orphan_sessions(spark, base, f"{work}/orphans").count()
     assert spark.read.parquet(f"{work}/orphans").count() == orphans

@@ -282,3 +282,60 @@ def test_centre_attendance_drop_students(spark):
         (100, 2, 2, 2, 0, 1.0, 0.0),
         (200, 2, 2, 2, 1, 1.0, 0.5),
     ]
+
+
+def test_a_substitute_has_no_leave_coverage(spark):
+    d = dt.datetime
+    held = spark.createDataFrame(
+        [
+            (1, 10, 1, "completed", d(2025, 4, 10, 16)),
+            (2, 10, 1, "completed", d(2025, 4, 15, 16)),
+            # Trainer 2 stood in once.
+            (3, 10, 2, "completed", d(2025, 4, 20, 16)),
+            (4, 10, 1, "completed", d(2025, 5, 2, 16)),
+        ],
+        "session_id bigint, batch_id bigint, teacher_id bigint, session_status string, session_start_time timestamp_ntz",
+    )
+    leaves = spark.createDataFrame([(2, "approved", "2025-05-01 00:00:00", "9999-12-01 00:00:00")], TRAINER_LEAVES)
+    rows = centre.trainer_leave_coverage(held, leaves).collect()
+    assert [tuple(r)[3:] for r in rows] == [(0, 0, 0, 0)]
+
+
+def test_a_fall_of_exactly_a_quarter_is_listed(spark):
+    from classlens.functions import attendance_fell_by
+
+    rows = spark.createDataFrame(
+        [(3, 2, 12, 5), (3, 2, 12, 6)],
+        "earlier_sessions bigint, earlier_attended bigint, recent_sessions bigint, recent_attended bigint",
+    )
+    assert [r[0] for r in rows.select(attendance_fell_by(0.25)).collect()] == [True, False]
+
+
+def test_call_return_by_batch(spark):
+    d = dt.datetime
+    tickets = spark.createDataFrame([_call(i, s, "G1", d(2025, 8, 10, 12)) for i, s in enumerate([1, 2, 3, 4], start=1)], TICKETS)
+
+    def session(student, batch, day, present):
+        return (student, batch, batch * 100 + day, 9, "Batch Session", "completed", d(2025, 8, day, 16), present)
+
+    sessions = [
+        session(1, 1, 5, 0), session(1, 1, 12, 1),
+        # The next session of student 2 is in another batch first; batch 1's own next one was missed.
+        session(2, 1, 5, 0), session(2, 2, 11, 1), session(2, 1, 12, 0),
+        # Student 3 has no later session, student 4 no earlier one.
+        session(3, 1, 5, 0), session(4, 1, 12, 1),
+    ]
+    rows = outreach.call_return_by_batch(tickets, spark.createDataFrame(sessions, STUDENT_SESSIONS)).collect()
+    assert [tuple(r) for r in rows] == [(1, 3, 2, 1)]
+
+
+def test_jobs_take_their_report_date(spark):
+    import os
+
+    from classlens import jobs
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert tuple(jobs.attendance_after_calls(spark, base, start="2020-01-01", end="2020-02-01").collect()) == ()
+    early = jobs.call_impact_funnel(spark, base, as_of="2025-07-02").collect()[0]
+    usual = jobs.call_impact_funnel(spark, base).collect()[0]
+    assert early[0] == usual[0] and early[1] == 0 < usual[1]
