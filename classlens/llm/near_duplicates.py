@@ -189,6 +189,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     texts = texts.agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_copies"), F.first("bands").alias("bands"))
     met = texts.select("text_key", F.explode("bands").alias("band"))
     hubs = met.groupBy("band").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("last")).where("hub <> last")
+    hubs = saved(hubs.drop("last"))  # read anew, so that a band shared by very many texts can be split over tasks
     groups = saved(components(met.join(hubs, "band").select("text_key", "hub")))
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))

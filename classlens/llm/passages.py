@@ -72,8 +72,9 @@ def matches(found: DataFrame) -> DataFrame:
     """Each later occurrence of a seed with the seed's first: ``doc_id``, ``at``, ``other_id``, ``other_at``."""
     place = F.struct("doc_id", "at")
     first = found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    first = saved(first.drop("last"))  # read anew, so that a seed in very many places can be split over tasks
     return (
-        found.join(first.drop("last"), "seed")
+        found.join(first, "seed")
         .where(place != F.col("first"))
         .select("doc_id", "at", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
     )
