@@ -735,14 +735,17 @@ def centre_dataset(
         "trainer_last2weeks_cancellations",
     )
     lm = latest_module_versions(lms_catalog).select(F.col("module_id").alias("_lm_mid"), F.col("module_name").alias("_lm_name"))
+    starts = held.groupBy(F.col("batch_id").alias("_st_bid")).agg(
+        F.min("session_start_time").alias("batch_actual_start_date")
+    )
     sessions = (
         held.drop("topics")
-        .withColumn("batch_actual_start_date", first_held_start())
+        .join(starts, F.col("batch_id").eqNullSafe(F.col("_st_bid")), "left")
         .join(tc, (F.col("teacher_id") == F.col("_tc_tid")) & (F.col("batch_id") == F.col("_tc_bid")), "left")
         .join(lm, F.col("module_id") == F.col("_lm_mid"), "left")
         .withColumn("teacher_attendance", trainer_absent(F.col("comments_category")))
         .withColumnRenamed("session_id", "_s_sid")
-        .drop("teacher_id", "module_id", "_tc_tid", "_tc_bid", "_lm_mid")
+        .drop("teacher_id", "module_id", "_st_bid", "_tc_tid", "_tc_bid", "_lm_mid")
     )
 
     tr = trainer_directory(profiles).withColumnRenamed("teacher_id", "_t_tid")
