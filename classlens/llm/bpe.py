@@ -59,7 +59,7 @@ class WordBpe:
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         names = {i: s for s, i in (vocabulary | self.special).items()}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
-        self.words = Recent(self.merge, 100_000)
+        self.words = Recent(self.merge, 50_000)
         self.known = Recent(self._encode_chunk)
 
     def merge(self, word: bytes) -> list[int]:

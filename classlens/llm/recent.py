@@ -12,7 +12,7 @@ class Recent(dict):
     steady use stay while memory stays bounded.
     """
 
-    def __init__(self, compute: Callable, size: int = 300_000):
+    def __init__(self, compute: Callable, size: int = 120_000):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
 
