@@ -59,8 +59,8 @@ class WordBpe:
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         names = {i: s for s, i in (vocabulary | self.special).items()}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
-        self.words = Recent(self.merge, 50_000)
-        self.known = Recent(self._encode_chunk)
+        self.words = Recent(self.merge, 80_000)
+        self.known = Recent(self._encode_chunk, 160_000)
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
@@ -82,6 +82,10 @@ class WordBpe:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         """Ids of text without ASCII white space, as little-endian 32-bit integers."""
+        if chunk.isalpha():  # plain words, alone or before a full stop or comma, need no splitting
+            return array("I", self.words[chunk.lower()]).tobytes()
+        if chunk[:-1].isalpha() and chunk[-1:] in (b".", b","):
+            return array("I", self.words[chunk[:-1].lower()] + self.words[chunk[-1:]]).tobytes()
         ids: list[int] = []
         for i, part in enumerate(self.find_special(chunk.decode())):
             if i % 2:
