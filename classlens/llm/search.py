@@ -157,33 +157,33 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFr
     shards, asked = _blocks(docs, SHARD_WORDS, False), _blocks(queries, QUERY_BLOCK, True)
     counts = answer(_document_counts(shards, True, bits).union(_document_counts(asked, False, bits)), counts=True)
     n_docs, words, n_shards = shards.agg(F.sum(F.size("doc_ids")), F.sum("words"), F.count(F.lit(1))).first()
-    slots = max(int(n_shards), 1)
-    informed = with_replies(asked, counts, "replies").select(
-        F.col("terms").alias("q_terms"), F.col("rows").alias("q_rows"), F.col("doc_ids").alias("q_ids"), "replies",
-        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
-    )
-    placed = shards.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int"))
+    slots = F.explode(F.sequence(F.lit(0), F.lit(max(int(n_shards), 1) - 1)))
+    informed = with_replies(asked, counts, "replies").select("terms", "rows", "doc_ids", "replies", F.lit(1).alias("asks"), slots.alias("slot"))
+    numbers = shards.select("block", (F.row_number().over(Window.orderBy("block")) - 1).alias("slot"))
+    placed = shards.join(numbers, "block").select("terms", "rows", "counts", "sizes", "doc_ids", F.lit(0).alias("asks"), "slot")
+    # A shard is sent once and the queries follow it; joined, it would be copied for each block of them.
+    visits = placed.unionByName(informed, allowMissingColumns=True).repartition("slot").sortWithinPartitions("slot", "asks")
     mean_size, total = (words or 0) / max(n_docs or 0, 1) or 1.0, n_docs or 0
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[int | None, Shard | None, np.ndarray | None] = (None, None, None)
+        slot = None
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                if held[0] != row["block"][0].as_py():
-                    ids = row["doc_ids"].flatten()
+                if not row["asks"][0].as_py():
+                    slot, ids = row["slot"][0].as_py(), row["doc_ids"].flatten()
                     ranks = np.empty(len(ids), np.int64)
                     ranks[pc.array_sort_indices(ids).to_numpy()] = np.arange(len(ids))
                     shard = Shard({c: row[c][0].as_py() for c in ("terms", "rows", "counts", "sizes")}, mean_size)
-                    held = row["block"][0].as_py(), shard, ranks
-                _, shard, ranks = held
-                terms, rows = np.frombuffer(row["q_terms"][0].as_py(), np.uint64), np.frombuffer(row["q_rows"][0].as_py(), np.uint32)
+                if not row["asks"][0].as_py() or row["slot"][0].as_py() != slot:  # without documents there is no shard
+                    continue
+                terms, rows = np.frombuffer(row["terms"][0].as_py(), np.uint64), np.frombuffer(row["rows"][0].as_py(), np.uint32)
                 distinct, term = np.unique(terms, return_inverse=True)
                 n = (joined(row["replies"][0].as_py(), np.uint64) >> np.uint64(1)).astype(float)
                 idf = np.log(1 + (total - n + 0.5) / (n + 0.5))
                 order = np.argsort(rows, kind="stable")
-                ends = np.searchsorted(rows[order], np.arange(len(row["q_ids"].flatten()) + 1))
+                ends = np.searchsorted(rows[order], np.arange(len(row["doc_ids"].flatten()) + 1))
                 found, scores, query = [], [], []
                 for q, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
                     own = term[order[a:b]]
@@ -193,14 +193,14 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFr
                     query.append(np.full(len(docs_found), q))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        row["q_ids"].flatten().take(pa.array(np.concatenate(query))),
-                        row["doc_ids"].flatten().take(pa.array(np.concatenate(found))),
+                        row["doc_ids"].flatten().take(pa.array(np.concatenate(query))),
+                        ids.take(pa.array(np.concatenate(found))),
                         pa.array(np.concatenate(scores)),
                     ],
                     names=["query_id", "doc_id", "score"],
                 )
 
-    best = placed.join(informed, "slot").mapInArrow(search, f"query_id {kind}, doc_id {kind}, score double")
+    best = visits.mapInArrow(search, f"query_id {kind}, doc_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
