@@ -217,7 +217,7 @@ def session_topics(spark: SparkSession, base: str) -> DataFrame:
 def lesson_timeline(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     held = _held(t)
-    return centre.lesson_timeline(held, centre.session_topics(held, t.lms_catalog))
+    return centre.lesson_timeline(held, t.lms_catalog)
 
 
 def module_topic_positions(spark: SparkSession, base: str) -> DataFrame:

@@ -30,7 +30,6 @@ from classlens.functions import (
 )
 from classlens.operators.aggregates import conditional_distinct, truth
 from classlens.operators.intervals import point_in_interval
-from classlens.operators.sequence import sequence_number
 from classlens.operators.versions import latest_per_key
 
 # Session statuses of sessions that took place or were called off.
@@ -198,54 +197,52 @@ def latest_module_versions(lms_catalog: DataFrame) -> DataFrame:
     )
 
 
+def taught_topics(topics: Column) -> Column:
+    """A session's distinct topics with their status, from its topic list."""
+    topic = lambda pair: F.struct(pair_first(pair).alias("topic_id"), pair_second(pair).alias("topic_status"))
+    return F.array_distinct(F.transform(parse_pairs(topics), topic))
+
+
+def _named(topics: DataFrame, lms_catalog: DataFrame) -> DataFrame:
+    """Add name and grade of the latest active version of each row's topic."""
+    names = latest_active_topics(lms_catalog).select(F.col("topic_id").alias("_tid"), "topic_name", "topic_grade")
+    return topics.join(names, F.col("topic_id") == F.col("_tid"), "left").drop("_tid")
+
+
 def session_topics(held: DataFrame, lms_catalog: DataFrame) -> DataFrame:
     """Distinct (session, module, topic, status) of held sessions, named from
     the latest active topic version."""
-    pairs = (
-        held.where(F.col("topics").isNotNull())
-        .select("session_id", "module_id", F.explode(parse_pairs(F.col("topics"))).alias("_pair"))
-        .select(
-            "session_id",
-            "module_id",
-            pair_first(F.col("_pair")).alias("topic_id"),
-            pair_second(F.col("_pair")).alias("topic_status"),
-        )
-        .distinct()
-    )
-    names = latest_active_topics(lms_catalog).select(
-        F.col("topic_id").alias("_tid"), "topic_name", "topic_grade"
-    )
-    return pairs.join(names, pairs["topic_id"] == names["_tid"], "left").drop("_tid")
+    topics = held.select("session_id", "module_id", F.inline(taught_topics(F.col("topics"))))
+    return _named(topics, lms_catalog)
 
 
-def first_held_start() -> Column:
-    """When the row's batch held its first session, cancelled ones included."""
-    return F.min("session_start_time").over(Window.partitionBy("batch_id"))
-
-
-def lessons(held: DataFrame, topics: DataFrame) -> DataFrame:
+def lessons(held: DataFrame, lms_catalog: DataFrame) -> DataFrame:
     """Held sessions by topic with the batch's actual start and lesson number.
 
     A session with k topic rows gives k rows, one without topics gives one.
     ``batch_actual_start_date`` is the earliest held session of the batch,
     cancelled ones included; ``lesson_number`` numbers the rows of each batch
-    by start time (NULL last) and counts session-by-topic rows.
+    by start time (NULL last) and counts session-by-topic rows. A batch is one
+    class with some dozens of sessions, so its rows are ordered in one task.
     """
-    t = topics.select(F.col("session_id").alias("_sid"), "topic_id", "topic_name", "topic_grade", "topic_status")
-    dated = held.withColumn("batch_actual_start_date", first_held_start())
-    rows = dated.join(t, F.col("session_id") == F.col("_sid"), "left").drop("_sid")
-    return sequence_number(
-        rows,
-        "batch_id",
-        "session_start_time",
-        tiebreak=[F.col("session_id"), F.col("topic_id").asc_nulls_first(), F.col("topic_status").asc_nulls_first()],
-        out="lesson_number",
+    rows = _named(held.select("*", F.inline_outer(taught_topics(F.col("topics")))), lms_catalog)
+    in_order = Window.partitionBy("batch_id").orderBy(
+        F.col("session_start_time").asc_nulls_last(),
+        "session_id",
+        F.col("topic_id").asc_nulls_first(),
+        F.col("topic_status").asc_nulls_first(),
+    )
+    return rows.withColumns(
+        {
+            "batch_actual_start_date": F.first("session_start_time").over(in_order),
+            "lesson_number": F.row_number().over(in_order).cast("bigint"),
+        }
     )
 
 
-def lesson_timeline(held: DataFrame, topics: DataFrame) -> DataFrame:
+def lesson_timeline(held: DataFrame, lms_catalog: DataFrame) -> DataFrame:
     """Lesson rows of held sessions (see ``lessons``), key columns only."""
-    return lessons(held, topics).select(
+    return lessons(held, lms_catalog).select(
         "session_id",
         "batch_id",
         "teacher_id",
@@ -720,13 +717,14 @@ def centre_dataset(
     session id instead of being copied through every shuffle.
     """
     held = held_sessions(batch_sessions, batches)
-    bs = lessons(held, session_topics(held, lms_catalog))
+    bs = lessons(held, lms_catalog)
 
     # Narrow lesson rows go through the joins that multiply rows; the wide
     # session-level columns (comments, batch attributes and one-to-one
     # lookups) are attached once at the end.
     narrow = bs.select(
-        "session_id", "teacher_id", "module_id", "topic_id", "topic_status", "topic_name", "lesson_number"
+        "session_id", "teacher_id", "module_id", "topic_id", "topic_status", "topic_name", "lesson_number",
+        "batch_actual_start_date",
     )
     tc = trainer_cancellations(held, as_of).select(
         F.col("teacher_id").alias("_tc_tid"),
@@ -735,17 +733,13 @@ def centre_dataset(
         "trainer_last2weeks_cancellations",
     )
     lm = latest_module_versions(lms_catalog).select(F.col("module_id").alias("_lm_mid"), F.col("module_name").alias("_lm_name"))
-    starts = held.groupBy(F.col("batch_id").alias("_st_bid")).agg(
-        F.min("session_start_time").alias("batch_actual_start_date")
-    )
     sessions = (
         held.drop("topics")
-        .join(starts, F.col("batch_id").eqNullSafe(F.col("_st_bid")), "left")
         .join(tc, (F.col("teacher_id") == F.col("_tc_tid")) & (F.col("batch_id") == F.col("_tc_bid")), "left")
         .join(lm, F.col("module_id") == F.col("_lm_mid"), "left")
         .withColumn("teacher_attendance", trainer_absent(F.col("comments_category")))
         .withColumnRenamed("session_id", "_s_sid")
-        .drop("teacher_id", "module_id", "_st_bid", "_tc_tid", "_tc_bid", "_lm_mid")
+        .drop("teacher_id", "module_id", "_tc_tid", "_tc_bid", "_lm_mid")
     )
 
     tr = trainer_directory(profiles).withColumnRenamed("teacher_id", "_t_tid")

@@ -87,14 +87,13 @@ def absence_calls(
 
 def call_durations(tickets: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every ticket once, with local close time and parsed call duration."""
-    text = call_duration_text(F.col("Description"))
-    return tickets.dropDuplicates(["Id"]).select(
+    calls = tickets.select(
         "Id",
         F.col("Student_Lead_Id").alias("student_id"),
         to_local_time(F.col("ClosedDate"), zone).alias("closed_local"),
-        text.alias("duration_text"),
-        duration_seconds(text).alias("duration_seconds"),
+        call_duration_text(F.col("Description")).alias("duration_text"),
     )
+    return calls.dropDuplicates(["Id"]).withColumn("duration_seconds", duration_seconds(F.col("duration_text")))
 
 
 def completed_batch_sessions(
@@ -401,8 +400,7 @@ def late_ticket_arrivals(tickets: DataFrame, lag_days: float = 2) -> DataFrame:
     arrived = F.timestamp_millis(F.col("__hevo__ingested_at"))
     lag_hours = (F.unix_micros(arrived) - F.unix_micros(F.col("ClosedDate"))) / F.lit(3_600_000_000.0)
     return (
-        tickets.where(F.col("ClosedDate").isNotNull())
-        .dropDuplicates(["Id"])
+        tickets.where(lag_hours > F.lit(lag_days * 24.0))
         .select(
             "Id",
             F.col("Student_Lead_Id").alias("student_id"),
@@ -410,7 +408,7 @@ def late_ticket_arrivals(tickets: DataFrame, lag_days: float = 2) -> DataFrame:
             arrived.alias("arrived_at"),
             lag_hours.alias("lag_hours"),
         )
-        .where(F.col("lag_hours") > F.lit(lag_days * 24.0))
+        .dropDuplicates(["Id"])
     )
 
 
