@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from classlens.llm.saved import saved
+
 WEIGHTS = (3, 1, 2)  # of the sources in order, repeating
 MIX_SHARE = 1.5  # size of the mix, as a share of all sources
 MAX_REPEAT = 2  # a source may be taken this many times at most
@@ -103,7 +105,7 @@ def mix_documents(docs: DataFrame, seed: int = 0, **mix: object) -> DataFrame:
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))  # texts are read once
     return copies(sized).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
