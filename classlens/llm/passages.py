@@ -8,6 +8,10 @@
    up, gaps between them cost, and a Fenwick tree finds the best predecessor.
 4. Chains are aligned word by word, which finds the exact ends of the passage
    and accepts small edits inside it.
+5. The first place of a seed may hold only part of a passage that later
+   documents repeat whole. Where all seeds of ``MIN_WORDS`` words occur earlier
+   and no passage was found, the fingerprint of the whole window is matched
+   with its own first place, so no exact repeat is missed.
 
 The first occurrence of a passage is never reported, so removing what is
 reported leaves one copy of everything.
@@ -25,59 +29,69 @@ from pyspark.sql import functions as F
 
 from classlens.llm.near_duplicates import sorted_runs
 from classlens.llm.saved import saved
-from classlens.llm.words import hashed_words, windows
+from classlens.llm.words import hashed_words, mix, windows
 
 SEED_WORDS = 8
 SEED_WINDOW = 24  # of this many seeds in a row, the least is kept
 MIN_WORDS = 50
 GAP_COST = 0.05  # for each word between two matches, in either document
+WINDOWS_INSIDE = MIN_WORDS - SEED_WORDS - SEED_WINDOW + 2  # seed windows within ``MIN_WORDS`` words
 MAX_EDIT = 3  # words changed, added or dropped at one place
 RESUME_WORDS = 4  # equal words that must follow an edit
 
+LATER = "doc_id <> other_id or at <> other_at"  # not the first place itself
+
 WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 
 
-def _seed_places(keys: np.ndarray) -> np.ndarray:
-    """Places of the seeds to keep: the least of every window."""
+def _seed_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the seeds to keep, the least of every window, and the first window of each."""
     if len(keys) <= SEED_WINDOW:
-        return np.array([keys.argmin()]) if len(keys) else np.empty(0, np.int64)
+        place = np.array([keys.argmin()]) if len(keys) else np.empty(0, np.int64)
+        return place, np.zeros(len(place), np.int64)
     least = np.lib.stride_tricks.sliding_window_view(keys, SEED_WINDOW).argmin(axis=1)
-    return np.unique(least + np.arange(len(least)))
+    return np.unique(least + np.arange(len(least)), return_index=True)
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``seed`` and ``at`` (its first word's number) of the kept seeds."""
+    """The kept seeds: ``doc_id``, ``seed``, ``at`` (its first word's number), and the windows that keep it.
+
+    These are ``windows`` windows in a row, the first of them ``ahead`` words before ``at``.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, offsets in hashed_words(batch["text"]):
                 grams, ends = windows(words, offsets, SEED_WORDS)
-                places = [_seed_places(grams[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                places, ahead, kept_by = [], [], []
+                for a, b in zip(ends[:-1], ends[1:], strict=True):
+                    at, window = _seed_places(grams[a:b])
+                    places.append(at)
+                    ahead.append(at - window)
+                    kept_by.append(np.diff(window, append=max(b - a - SEED_WINDOW + 1, 1)) if len(at) else at)
                 rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
-                at = np.concatenate([*places, np.empty(0, np.int64)])
+                at, ahead, kept_by = (np.concatenate([*x, np.empty(0, np.int64)]) for x in (places, ahead, kept_by))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].take(pa.array(rows + first)),
                         pa.array(grams[ends[rows] + at].view(np.int64)),
                         pa.array(at.astype(np.int32)),
+                        pa.array(ahead.astype(np.int8)),
+                        pa.array(kept_by.astype(np.int8)),
                     ],
-                    names=["doc_id", "seed", "at"],
+                    names=["doc_id", "seed", "at", "ahead", "windows"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, seed long, at int")
+    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, seed long, at int, ahead byte, windows byte")
 
 
-def matches(found: DataFrame) -> DataFrame:
-    """Each later occurrence of a seed with the seed's first: ``doc_id``, ``at``, ``other_id``, ``other_at``."""
+def with_first(found: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` occurs at several places, with the first: ``other_id`` and ``other_at``."""
     place = F.struct("doc_id", "at")
-    first = found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    first = saved(first.drop("last"))  # read anew, so that a seed in very many places can be split over tasks
-    return (
-        found.join(first, "seed")
-        .where(place != F.col("first"))
-        .select("doc_id", "at", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
-    )
+    first = found.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    first = saved(first.drop("last"))  # read anew, so that a key in very many places can be split over tasks
+    return found.join(first, key).select(*found.columns, F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
 
 
 def chains(at: np.ndarray, other_at: np.ndarray) -> list[list[int]]:
@@ -219,6 +233,78 @@ def _align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _lists(column: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """The fields of each row's list of structs."""
+    fields = [f.to_numpy(zero_copy_only=False) for f in column.flatten().flatten()]
+    ends = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    for a, b in zip(ends[:-1], ends[1:], strict=True):
+        yield [f[a:b] for f in fields]
+
+
+def _marked(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, np.minimum(starts, size), 1)
+    np.add.at(edges, np.minimum(stops, size), -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
+def _full(marked: np.ndarray, size: int) -> np.ndarray:
+    """For each run of ``size`` places whether all are marked."""
+    sums = np.concatenate([[0], np.cumsum(marked)])
+    return sums[size:] - sums[:-size] == size
+
+
+def _unexplained_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds of the ``MIN_WORDS``-word windows whose seeds all occur earlier and that no passage covers."""
+    for batch in batches:
+        found = [np.empty(0, np.int64)]
+        for (seed, start, stop), (begin, end) in zip(_lists(batch["seeds"]), _lists(batch["passages"]), strict=True):
+            size = int(stop.max())
+            if size < WINDOWS_INSIDE:
+                continue
+            open_at = _full(_marked(start, stop, size), WINDOWS_INSIDE)
+            open_at &= ~_full(_marked(begin, end, len(open_at) + MIN_WORDS - 1), MIN_WORDS)
+            at = np.flatnonzero(open_at)
+            if len(at):
+                sums = np.concatenate([[0], np.cumsum(_marked(at, at + WINDOWS_INSIDE, size))])
+                found.append(seed[sums[stop] > sums[start]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], names=["seed"])
+
+
+def _whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of the ``MIN_WORDS``-word windows that hold no other seeds than the given ones."""
+    for batch in batches:
+        for row, (start, stop) in enumerate(_lists(batch["seeds"])):
+            words = np.frombuffer(batch["words"][row].as_py(), np.uint16).astype(np.uint64)
+            size = len(words) - MIN_WORDS + WINDOWS_INSIDE
+            if size < WINDOWS_INSIDE:
+                continue
+            at = np.flatnonzero(_full(_marked(start, stop, size), WINDOWS_INSIDE))
+            if len(at):
+                keys, _ = windows(mix(words + np.uint64(1)), np.array([0, len(words)]), MIN_WORDS)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(np.full(len(at), row))), pa.array(at.astype(np.int32)), pa.array(keys[at].view(np.int64))],
+                    names=["doc_id", "at", "window"],
+                )
+
+
+def exact_repeats(repeated: DataFrame, found: DataFrame, words: DataFrame) -> DataFrame:
+    """Windows of ``MIN_WORDS`` words that occur earlier, wherever ``found`` leaves such a repeat possible."""
+    kind = found.schema["doc_id"].dataType.simpleString()
+    kept_by = [(F.col("at") - F.col("ahead")).alias("start"), (F.col("at") - F.col("ahead") + F.col("windows")).alias("stop")]
+    later = repeated.where(LATER).groupBy("doc_id").agg(F.collect_list(F.struct("seed", *kept_by)).alias("seeds"))
+    passages = found.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("passages"))
+    wanted = later.join(passages, "doc_id", "left").select("seeds", "passages").mapInArrow(_unexplained_seeds, "seed long")
+    wanted = saved(wanted.distinct())
+    places = repeated.join(wanted, "seed", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct(*kept_by)).alias("seeds"))
+    whole = words.join(places, "doc_id").mapInArrow(_whole_windows, f"doc_id {kind}, at int, window long")
+    return with_first(saved(whole), "window").where(LATER).select(
+        "doc_id", F.col("at").alias("start_word"), (F.col("at") + MIN_WORDS).alias("end_word"),
+        F.col("other_id").alias("first_doc_id"), F.col("other_at").alias("first_start_word"),
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``MIN_WORDS`` words or more that occur earlier, in another document or the same.
 
@@ -231,7 +317,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    pairs = matches(saved(seeds(docs))).repartition("doc_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at")
+    repeated = saved(with_first(saved(seeds(docs)), "seed"))
+    pairs = repeated.where(LATER).select("doc_id", "at", "other_id", "other_at").repartition("doc_id")
+    pairs = pairs.sortWithinPartitions("doc_id", "other_id", "at", "other_at")
     linked = pairs.mapInArrow(
         _chain_documents,
         f"doc_id {kind}, other_id {kind}, start int, size int, other_start int, other_size int, anchors binary",
@@ -244,10 +332,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "other_id", "start", "other_start", "anchors",
         (F.col("doc_id") == F.col("other_id")).alias("same"),
         F.col("own_words"), cut("other_start", "other_size").alias("other_words"),
-    ).withColumnRenamed("own_words", "words")
+    ).withColumnRenamed("own_words", "words")
     found = both.mapInArrow(
         _align_chains, f"doc_id {kind}, start_word int, end_word int, first_doc_id {kind}, first_start_word int"
     )
+    found = saved(found)
+    found = found.unionByName(exact_repeats(repeated, found, words))
     by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word", "first_doc_id")
     reached = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("apart", F.coalesce((F.col("start_word") > reached).cast("int"), F.lit(1)))

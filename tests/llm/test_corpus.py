@@ -96,7 +96,7 @@ def test_mixed_rows_keep_their_columns(docs):
 def test_url_rules_and_reputation(spark):
     outcomes = [("http://bad.example.org/x", 0)] * 60 + [("http://good.example.org/x", 1)] * 60 + [("http://one.test/", 0)]
     urls = ["https://WWW.Example.com/en/1?q", "http://a.example.com/en/1", "http://example.com", "http://xexample.com/en/",
-            "http://x.net/es/1#t", "http://bad.example.org/a", "http://good.example.org/", "http://one.test/", None, "no url"]
+            "http://x.net/es/1#t", "http://bad.example.org/a", "http://good.example.org/", "http://one.test/", None, "no url"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     known = spark.createDataFrame(outcomes, "url string, good int")
     rows = {r["page_id"]: r for r in host_reputation.filter_urls(pages, known).collect()}
@@ -113,7 +113,7 @@ def test_repeated_passages(spark):
     passage, edited, short = fresh(60), fresh(90), fresh(40)
     changed = edited[:30] + ["x"] + edited[32:60] + ["y", "z"] + edited[60:]
     texts = {1: fresh(100) + passage + fresh(100), 2: passage + fresh(30), 3: fresh(10) + edited, 4: fresh(40) + changed,
-             5: short + fresh(50), 6: fresh(5) + short, 7: fresh(70) + passage + fresh(40) + passage, 8: [], 9: passage}
+             5: short + fresh(50), 6: fresh(5) + short, 7: fresh(70) + passage + fresh(40) + passage, 8: [], 9: passage}
     rows = [(i, " ".join(t), "s") for i, t in texts.items()] + [(10, None, "s"), (None, " ".join(passage), "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start_word string")
     found = passages.repeated_passages(docs)
@@ -124,6 +124,23 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_exact_repeats_of_an_altered_first_copy(spark):
+    """Later copies agree with each other, whatever their seeds' first places hold."""
+    words = iter(f"w{i}" for i in range(10**6))
+    fresh = lambda n: [next(words) for _ in range(n)]
+    texts, expected = {}, {}
+    for i in range(0, 150, 3):
+        passage = fresh(50 + i % 40)
+        middle = len(passage) // 2
+        texts[i] = fresh(30) + passage[: middle - 2] + fresh(1000) + passage[middle + 3 :] + fresh(30)
+        texts[i + 1] = fresh(20) + passage + fresh(25)
+        texts[i + 2] = fresh(35) + passage + fresh(15)
+        expected[i + 2] = (35, 35 + len(passage))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: (r["start_word"], r["end_word"]) for r in passages.repeated_passages(docs).collect()}
+    assert found == expected
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Made-up texts: toxic ones hold some of a few invented insults."""
     pick = np.random.default_rng(4)
