@@ -7,7 +7,9 @@
 3. The matches of a document with one other are chained: ordered matches add
    up, gaps between them cost, and a Fenwick tree finds the best predecessor.
 4. Chains are aligned word by word, which finds the exact ends of the passage
-   and accepts small edits inside it.
+   and accepts small edits inside it. A larger edit parts the passage into
+   pieces; the words of all pieces count towards ``MIN_WORDS``, and only the
+   pieces are reported.
 5. The first place of a seed may hold only part of a passage that later
    documents repeat whole. Where all seeds of ``MIN_WORDS`` words occur earlier
    and no passage was found, the fingerprint of the whole window is matched
@@ -19,6 +21,7 @@ reported leaves one copy of everything.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -138,8 +141,11 @@ def chains(at: np.ndarray, other_at: np.ndarray) -> list[list[int]]:
     return result
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """Words of ``a`` and ``b`` from their start that align, small edits included."""
+def _extend(a: np.ndarray, b: np.ndarray, apart: float) -> tuple[int, int]:
+    """Words of ``a`` and ``b`` from their start that align, small edits included.
+
+    Edits shift the two by less than ``apart`` words, so that a text is never aligned with itself.
+    """
     i = j = 0
     while True:
         n = min(len(a) - i, len(b) - j)
@@ -150,7 +156,7 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
             return i, j
         for x, y in _EDITS:
             left, right = a[i + x : i + x + RESUME_WORDS], b[j + y : j + y + RESUME_WORDS]
-            if len(left) == len(right) == RESUME_WORDS and (left == right).all():
+            if abs(i + x - j - y) < apart and len(left) == len(right) == RESUME_WORDS and (left == right).all():
                 i, j = i + x, j + y
                 break
         else:
@@ -160,18 +166,41 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
 _EDITS = sorted(((x, y) for x in range(MAX_EDIT + 1) for y in range(MAX_EDIT + 1) if x + y), key=lambda e: (max(e), sum(e)))
 
 
-def align(a: np.ndarray, b: np.ndarray, anchors: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Passages that ``a`` and ``b`` share along a chain: start and end in ``a``, then in ``b``."""
+def align(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, ahead: float = math.inf) -> list[tuple[int, int, int, int]]:
+    """Pieces that ``a`` and ``b`` share along a chain: start and end in ``a``, then in ``b``.
+
+    Where both are parts of one text, ``a`` starts ``ahead`` words after ``b``.
+    """
     found: list[tuple[int, int, int, int]] = []
     for i, j in anchors.tolist():
         if found and i < found[-1][1]:
             continue
-        back_a, back_b = _extend(a[:i][::-1], b[:j][::-1])
-        on_a, on_b = _extend(a[i:], b[j:])
+        back_a, back_b = _extend(a[:i][::-1], b[:j][::-1], ahead + i - j)
+        on_a, on_b = _extend(a[i:], b[j:], ahead + i - j)
         found.append((i - back_a, i + on_a, j - back_b, j + on_b))
     return found
 
 
+def long_enough(pieces: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The pieces of passages that have ``MIN_WORDS`` words or more in all.
+
+    A passage goes on after a gap that costs less than the words on either side of it are worth.
+    """
+    passages: list[tuple[list, int, float]] = []  # pieces, words and words less the cost of gaps
+    for piece in pieces:
+        start, end, other_start, _ = piece
+        passages.append(([piece], end - start, end - start))
+        while len(passages) > 1:
+            (before, words, worth), (after, more, gain) = passages[-2:]
+            _, last, _, other_last = before[-1]
+            start, _, other_start, _ = after[0]
+            cost = GAP_COST * (max(start - last, 0) + max(other_start - other_last, 0))
+            if cost >= min(worth, gain):
+                break
+            passages[-2:] = [(before + after, words + more - max(last - start, 0), worth + gain - cost)]
+    return [piece for found, words, _ in passages if words >= MIN_WORDS for piece in found]
+
+
 def _short_words(docs: DataFrame) -> DataFrame:
     """``doc_id`` and two bytes of each word's fingerprint: enough to compare words side by side."""
 
@@ -219,12 +248,10 @@ def _align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         columns = [batch[c].to_pylist() for c in ("words", "other_words", "anchors", "start", "other_start", "same")]
         for row, (a, b, anchors, start, other_start, same) in enumerate(zip(*columns, strict=True)):
             a, b = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
-            for i, end, j, _ in align(a, b, np.frombuffer(anchors, np.int32).reshape(-1, 2)):
-                if same:  # inside one document the passage must not overlap its first occurrence
-                    i = max(i, j + other_start - start + 1) if i + start <= j + other_start else i
-                if end - i >= MIN_WORDS:
-                    rows.append(row)
-                    spans.append((i + start, end + start, j + other_start))
+            pieces = align(a, b, np.frombuffer(anchors, np.int32).reshape(-1, 2), start - other_start if same else math.inf)
+            for i, end, j, _ in long_enough(pieces):
+                rows.append(row)
+                spans.append((i + start, end + start, j + other_start))
         spans_array = np.array(spans, np.int32).reshape(-1, 3)
         taken = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
@@ -308,6 +335,7 @@ def exact_repeats(repeated: DataFrame, found: DataFrame, words: DataFrame) -> Da
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``MIN_WORDS`` words or more that occur earlier, in another document or the same.
 
+    A passage with a larger edit inside comes as several pieces, which may be shorter.
     Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive, counted
     from 0), and where the passage occurs first: ``first_doc_id`` and
     ``first_start_word``. Passages of one document that overlap are returned

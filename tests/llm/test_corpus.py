@@ -141,6 +141,21 @@ def test_exact_repeats_of_an_altered_first_copy(spark):
     assert found == expected
 
 
+def test_passages_with_larger_edits(spark):
+    """All pieces of a passage count, and a text that repeats one word is not taken for its own copy."""
+    words = iter(f"w{i}" for i in range(10**6))
+    fresh = lambda n: [next(words) for _ in range(n)]
+    one, many, apart = fresh(90), fresh(225), fresh(80)
+    texts = {1: fresh(20) + one, 2: fresh(10) + one[:42] + fresh(5) + one[47:] + fresh(20), 3: many,
+             4: fresh(5) + [w for k in range(0, 225, 45) for w in many[k : k + 40] + fresh(5)],
+             5: apart, 6: apart[:40] + fresh(400) + apart[40:],
+             7: fresh(60) + ["same"] * 60 + fresh(60), 8: fresh(7) + ["same"] * 60}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    spans = sorted((r["doc_id"], r["start_word"], r["end_word"]) for r in passages.repeated_passages(docs).collect())
+    pieces = [(4, 5 + k, 45 + k) for k in range(0, 225, 45)]
+    assert spans == [(2, 10, 52), (2, 57, 100), *pieces, (7, 61, 120), (8, 7, 67)]
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Made-up texts: toxic ones hold some of a few invented insults."""
     pick = np.random.default_rng(4)
