@@ -27,6 +27,29 @@ RULES: list[Rule] = [
 MIN_GOOD_RATE = 0.5
 BOUND_WIDTH = 1.645  # standard deviations: a one-sided 95 % bound
 LEVELS = ["suffix", "domain", "host"]
+SECOND_LEVELS = {  # under these countries sites are registered below a second label
+    "ar": "com edu gob gov net org",
+    "au": "asn com edu gov id net org",
+    "br": "art blog com edu gov net org",
+    "cn": "ac com edu gov net org",
+    "hk": "com edu gov idv net org",
+    "id": "ac co go net or sch web",
+    "il": "ac co gov k12 muni net org",
+    "in": "ac co edu firm gen gov ind net org res",
+    "jp": "ac ad co ed go gr lg ne or",
+    "kr": "ac co go ne or pe re",
+    "mx": "com edu gob net org",
+    "my": "com edu gov net org",
+    "nz": "ac co geek gen govt iwi maori net org school",
+    "sg": "com edu gov net org",
+    "th": "ac co go in mi net or",
+    "tr": "com edu gen gov k12 net org web",
+    "tw": "com edu gov idv net org",
+    "ua": "com edu gov in net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch",
+    "za": "ac co gov law net org school web",
+}
+LONG_SUFFIXES = [f"{label}.{country}" for country, labels in SECOND_LEVELS.items() for label in labels.split()]
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -51,9 +74,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) ->
 
 
 def with_levels(rows: DataFrame) -> DataFrame:
-    """Add the ``domain`` (last two labels) and ``suffix`` (last label) of ``host``."""
+    """Add the ``suffix`` of ``host`` (its last label, or two as in ``co.uk``) and the ``domain`` registered under it."""
+    last_two = F.substring_index("host", ".", -2)
+    long = last_two.isin(LONG_SUFFIXES)
     return rows.withColumns(
-        {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
+        {
+            "domain": F.when(long, F.substring_index("host", ".", -3)).otherwise(last_two),
+            "suffix": F.when(long, last_two).otherwise(F.substring_index("host", ".", -1)),
+        }
     )
 
 

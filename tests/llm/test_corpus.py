@@ -107,6 +107,17 @@ def test_url_rules_and_reputation(spark):
     assert host_reputation.filter_urls(pages, known.limit(0)).count() == 10
 
 
+def test_sites_under_two_label_suffixes_are_judged_apart(spark):
+    outcomes = [("http://www.bad.co.uk/", 0)] * 60 + [(f"http://www.good{i % 3}.co.uk/", 1) for i in range(180)]
+    urls = ["http://new.bad.co.uk/", "http://new.good1.co.uk/", "http://co.uk/", "http://a.b.example.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    known = spark.createDataFrame(outcomes, "url string, good int")
+    verdicts = {r["page_id"]: r["verdict"] for r in host_reputation.filter_urls(pages, known).collect()}
+    assert verdicts == {0: "block", 1: "allow", 2: "allow", 3: "allow"}
+    levels = host_reputation.with_levels(spark.createDataFrame([("a.b.co.uk",), ("a.b.org",), ("co.uk",), ("",)], "host string"))
+    assert [tuple(r)[1:] for r in levels.collect()] == [("b.co.uk", "co.uk"), ("b.org", "org"), ("co.uk", "co.uk"), ("", "")]
+
+
 def test_repeated_passages(spark):
     words = iter(f"w{i}" for i in range(10**6))
     fresh = lambda n: [next(words) for _ in range(n)]
