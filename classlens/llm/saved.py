@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from classlens.session import checkpoint_root
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """``rows`` written once to a new folder and read back."""
+def saved(rows: DataFrame, *folders: str) -> DataFrame:
+    """``rows`` written once to a new folder and read back, in a subfolder for each value of ``folders``."""
     path = f"{checkpoint_root(rows.sparkSession)}/corpus-{uuid.uuid4().hex}"
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
