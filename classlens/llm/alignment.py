@@ -6,8 +6,8 @@ over the corpus, say how one vocabulary translates into the other.
 
 After a text is tokenised as a whole, places where both vocabularies start a
 token with a space split it into windows, mostly of one word. Equal windows
-align alike, so each distinct pair of id tuples is aligned once and then
-looked up.
+align alike, so each distinct pair of id tuples in a block of documents is
+aligned once, all of them together, and then looked up.
 
 Counts cover all documents without bringing them together: each block of
 documents sends every id pair it holds once, with its number of documents,
@@ -18,9 +18,12 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlens.llm.bpe import vocabulary_path
-from classlens.llm.recent import Recent
 from classlens.llm.saved import saved
 
 BLOCK_BYTES = 1 << 22  # of text aligned at once, or one longer text
-KEPT_BYTES = 256  # of packed ids, up to which a window's alignment is kept
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PAIR = np.int64(1) << np.int64(32)  # a pair of ids is one number: first * PAIR + second
 
@@ -90,31 +91,38 @@ class Pieces:
         return self.model.encode(text, num_threads=1)
 
 
-def align(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[str, int, np.ndarray]:
-    """Groups of two id lists for one stretch of bytes: as text, their number, and all id pairs within them."""
-    ends = np.intersect1d(a_ends, b_ends)
-    a_cuts, b_cuts = np.searchsorted(a_ends, ends, "right"), np.searchsorted(b_ends, ends, "right")
-    texts, pairs = [], []
-    for i, j, k, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts, strict=False):
-        texts.append(",".join(map(str, a[i:j].tolist())) + "|" + ",".join(map(str, b[k:m].tolist())))
-        pairs.append((a[i:j, None] * PAIR + b[k:m]).ravel())
-    return ";".join(texts), len(ends), np.concatenate(pairs)
+def _expand(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Places in a ragged array of the elements of the ``chosen`` lists, one list after the other."""
+    sizes, starts = counts[chosen], (np.cumsum(counts) - counts)[chosen]
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+class Tokens(NamedTuple):
+    """Token ids of one vocabulary, list after list, with the number in each list."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+
+    def chosen(self, lists: np.ndarray) -> Tokens:
+        return Tokens(self.ids[_expand(self.counts, lists)], self.counts[lists])
+
+
+class Windows(NamedTuple):
+    """Aligned windows: their groups as text, the number of groups, and the id pairs within groups."""
+
+    texts: list[str]
+    n_groups: np.ndarray
+    links: np.ndarray
+    n_links: np.ndarray
 
 
 class Aligner:
-    """Aligns texts window by window and remembers windows in use."""
+    """Tokenises texts with two vocabularies and aligns them window by window."""
 
     def __init__(self, first: ByteLevel, second: Pieces):
         self.first, self.second = first, second
-        self.known = Recent(self.align_window, 40_000)
-
-    def aligned(self, window: tuple[bytes, bytes]) -> tuple[str, int, np.ndarray]:
-        """The groups of a window; short ones are remembered."""
-        return self.known[window] if len(window[0]) < KEPT_BYTES else self.align_window(window)
-
-    def align_window(self, window: tuple[bytes, bytes]) -> tuple[str, int, np.ndarray]:
-        a, b = (np.frombuffer(ids, np.int64) for ids in window)
-        return align(a, b, np.cumsum(self.first.spelling.sizes[a]), np.cumsum(self.second.spelling.sizes[b]))
+        size = max(len(first.spelling.bytes), len(second.spelling.bytes))
+        self.shown = [f"{i}{mark}" for i in range(size) for mark in ",|;"]
 
     def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of both vocabularies, none if one of them does not spell the text as it is."""
@@ -124,20 +132,51 @@ class Aligner:
         same = self.first.spelling.text(a) == spaced and self.second.spelling.text(b) == spaced
         return (a, b) if same else ([], [])
 
-    def split(self, a: list[int], b: list[int]) -> Iterator[tuple[bytes, bytes]]:
-        """Windows between places where both start a token with a space."""
-        a, b = np.array(a, np.int64), np.array(b, np.int64)
+    def split(self, a: Tokens, b: Tokens) -> tuple[Tokens, Tokens, np.ndarray]:
+        """Both sides of all texts by window, and the number of windows in each text.
+
+        A window starts where both vocabularies start a token with a space.
+        """
         starts = []
-        for ids, spelling in ((a, self.first.spelling), (b, self.second.spelling)):
-            at = np.cumsum(spelling.sizes[ids]) - spelling.sizes[ids]
-            tokens = np.flatnonzero(spelling.spaced[ids] & (spelling.sizes[ids] > 0))
-            starts.append((at[tokens], tokens))
+        for side, spelling in ((a, self.first.spelling), (b, self.second.spelling)):
+            sizes = spelling.sizes[side.ids]
+            tokens = np.flatnonzero(spelling.spaced[side.ids])  # so does every text
+            starts.append(((np.cumsum(sizes) - sizes)[tokens], tokens))
         _, i, j = np.intersect1d(starts[0][0], starts[1][0], assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = starts[0][1][i] * 8, starts[1][1][j] * 8
-        a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        a_cuts, b_cuts = [*a_cuts.tolist(), len(a_bytes)], [*b_cuts.tolist(), len(b_bytes)]
-        for k in range(len(a_cuts) - 1):
-            yield a_bytes[a_cuts[k] : a_cuts[k + 1]], b_bytes[b_cuts[k] : b_cuts[k + 1]]
+        firsts = starts[0][1][i]
+        cut = lambda side, at: Tokens(side.ids, np.diff(np.append(at, len(side.ids))))
+        per_text = np.diff(np.searchsorted(firsts, np.append(0, np.cumsum(a.counts))))
+        return cut(a, firsts), cut(b, starts[1][1][j]), per_text
+
+    def align(self, a: Tokens, b: Tokens) -> Windows:
+        """Cut windows into groups where tokens of both sides end together."""
+        ends = [np.cumsum(s.sizes[t.ids]) for s, t in ((self.first.spelling, a), (self.second.spelling, b))]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        a_group, b_group = (np.searchsorted(shared, e) for e in ends)
+        a_size, b_size = (np.bincount(g, minlength=len(shared)) for g in (a_group, b_group))
+        window = np.repeat(np.arange(len(a.counts)), a.counts)  # of each first-side token
+        n_links = np.bincount(window, b_size[a_group], len(a.counts)).astype(np.int64)
+        links = np.repeat(a.ids, b_size[a_group]) * PAIR + b.ids[_expand(b_size, a_group)]
+
+        last = [np.append(g[1:] != g[:-1], True)[: len(g)] for g in (a_group, b_group)]
+        shown = np.empty(len(a.ids) + len(b.ids), np.int64)  # each group's first side, then its second
+        shown[np.arange(len(a.ids)) + (np.cumsum(b_size) - b_size)[a_group]] = a.ids * 3 + last[0]
+        shown[np.arange(len(b.ids)) + np.cumsum(a_size)[b_group]] = b.ids * 3 + 2 * last[1]
+        words = list(map(self.shown.__getitem__, shown.tolist()))
+        cuts = np.append(0, np.cumsum(a.counts + b.counts)).tolist()
+        texts = ["".join(words[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        return Windows(texts, np.bincount(window[last[0]], minlength=len(a.counts)), links, n_links)
+
+
+def _numbered(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each window, the same for equal id tuples, and where each number comes first."""
+    keys = []
+    for side in (a, b):
+        packed, cuts = side.ids.astype(np.int32).tobytes(), np.append(0, np.cumsum(side.counts) * 4).tolist()
+        keys.append(map(packed.__getitem__, map(slice, cuts, cuts[1:])))
+    numbers = defaultdict(count().__next__)
+    used = np.fromiter(map(numbers.__getitem__, zip(*keys, strict=True)), np.int64, len(a.counts))
+    return used, np.unique(used, return_index=True)[1]
 
 
 @lru_cache(maxsize=2)
@@ -146,15 +185,9 @@ def aligner(first_file: str, second_file: str) -> Aligner:
     return Aligner(ByteLevel(first_file), Pieces(second_file))
 
 
-def _ragged(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All elements in one array, and the number in each list."""
-    return np.concatenate([*lists, np.empty(0, np.int64)]), np.array([len(x) for x in lists], np.int64)
-
-
-def _expand(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Places in a ragged array of the elements of the ``chosen`` lists, one list after the other."""
-    sizes, starts = counts[chosen], (np.cumsum(counts) - counts)[chosen]
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+def _joined(lists: list[list[int]]) -> Tokens:
+    counts = np.array([len(x) for x in lists], np.int64)
+    return Tokens(np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts)
 
 
 def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[pa.Array, list[str | None]]]:
@@ -179,40 +212,34 @@ def _align_blocks(first_file: str, second_file: str, block_bytes: int):
         tools = aligner(first_file, second_file)
         for batch in batches:
             for doc_ids, texts in _blocks(batch, block_bytes):
-                numbers: dict[tuple[bytes, bytes], int] = {}
-                aligned, used, digests, measures = [], [], [], []
-                for text in texts:
-                    a, b = tools.tokens(text)
-                    own = []
-                    for window in tools.split(a, b) if a else ():
-                        if window not in numbers:
-                            numbers[window] = len(aligned)
-                            aligned.append(tools.aligned(window))
-                        own.append(numbers[window])
-                    found = [aligned[w] for w in own]
-                    measures.append((len(a), len(b), sum(w[1] for w in found), sum(len(w[2]) for w in found)))
-                    digests.append(sha256(";".join(w[0] for w in found).encode()).hexdigest() if a else "")
-                    used.append(np.array(own, np.int64))
-                used, n_used = _ragged(used)
-                links, n_links = _ragged([w[2] for w in aligned])
-                pairs, links = np.unique(links, return_inverse=True)
+                a, b = map(_joined, zip(*map(tools.tokens, texts), strict=True))
+                a_windows, b_windows, n_used = tools.split(a, b)
+                used, firsts = _numbered(a_windows, b_windows)
+                found = tools.align(a_windows.chosen(firsts), b_windows.chosen(firsts))
+                cuts = np.append(0, np.cumsum(n_used)).tolist()
+                shown = ("".join(map(found.texts.__getitem__, used[i:j].tolist()))[:-1] for i, j in zip(cuts, cuts[1:], strict=False))
+                digests = [sha256(text.encode()).hexdigest() if text else "" for text in shown]
+
                 document = np.repeat(np.arange(len(texts)), n_used)
-                held = np.unique(document * len(aligned) + used)  # each window once a document
-                at = _expand(n_links, held % max(len(aligned), 1))
-                owners = np.repeat(held // max(len(aligned), 1), n_links[held % max(len(aligned), 1)])
-                held = np.unique(owners * len(pairs) + links[at]) % max(len(pairs), 1)
+                by_text = lambda values: np.bincount(document, values[used], len(texts)).astype(np.int64)
+                measures = (a.counts, b.counts, by_text(found.n_groups), by_text(found.n_links))
+                pairs, links = np.unique(found.links, return_inverse=True)
+                held = np.unique(document * len(firsts) + used)  # each window once a document
+                owner, window = np.divmod(held, max(len(firsts), 1))
+                owner = np.repeat(owner, found.n_links[window])
+                held = np.unique(owner * len(pairs) + links[_expand(found.n_links, window)]) % max(len(pairs), 1)
                 arrays = {
                     "windows": used.astype(np.int32),
                     "n_windows": n_used.astype(np.int32),
                     "links": links.astype(np.int32),
-                    "n_links_by_window": n_links.astype(np.int32),
+                    "n_links_by_window": found.n_links.astype(np.int32),
                 }
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 columns = {
                     "block": pa.array([int.from_bytes(os.urandom(8), "little", signed=True)], pa.int64()),
                     "doc_id": whole(doc_ids),
                     "groups_sha256": whole(pa.array(digests, pa.string())),
-                    **{m: whole(pa.array([row[i] for row in measures], pa.int64())) for i, m in enumerate(MEASURES)},
+                    **{m: whole(pa.array(values)) for m, values in zip(MEASURES, measures, strict=True)},
                     "pairs": whole(pa.array(pairs, pa.int64())),
                     "documents": whole(pa.array(np.bincount(held, minlength=len(pairs)), pa.int64())),
                     **{name: pa.array([values.tobytes()], pa.binary()) for name, values in arrays.items()},
