@@ -14,7 +14,7 @@ import hashlib
 
 from classlens.operators.current_state import KeyedTable, upsert_latest
 from classlens.operators.quarantine import write_quarantine
-from classlens.plans import centre, online, outreach, registration
+from classlens.plans import centre, online, outreach, progress, registration, retention, staffing
 from classlens.plans.outreach import AS_OF
 from classlens.session import checkpoint_root
 from classlens.sources import Tables, read_stream
@@ -250,8 +250,8 @@ def trainer_attendance(spark: SparkSession, base: str) -> DataFrame:
     return centre.trainer_attendance(_held(Tables(spark, base)))
 
 
-def trainer_cancellations(spark: SparkSession, base: str) -> DataFrame:
-    return centre.trainer_cancellations(_held(Tables(spark, base)))
+def trainer_cancellations(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    return centre.trainer_cancellations(_held(Tables(spark, base)), as_of=as_of)
 
 
 def trainer_cancellation_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +330,7 @@ def assessment_completion_by_module(spark: SparkSession, base: str) -> DataFrame
     )
 
 
-def centre_dataset(spark: SparkSession, base: str) -> DataFrame:
+def centre_dataset(spark: SparkSession, base: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     t = Tables(spark, base)
     return centre.centre_dataset(
         t.batches,
@@ -342,6 +342,7 @@ def centre_dataset(spark: SparkSession, base: str) -> DataFrame:
         t.trainer_leaves,
         t.assessments,
         t.assessment_attempts,
+        as_of=as_of,
     )
 
 
@@ -471,3 +472,42 @@ def trainer_leave_coverage(spark: SparkSession, base: str) -> DataFrame:
 def call_return_by_batch(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return outreach.call_return_by_batch(t.tickets, t.student_sessions)
+
+
+def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return retention.monthly_cohort_retention(Tables(spark, base).student_sessions)
+
+
+def streak_return_by_call(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return retention.streak_return_by_call(t.tickets, t.student_sessions)
+
+
+def absence_risk(spark: SparkSession, base: str, as_of: dt.date | str = retention.RISK_AS_OF) -> DataFrame:
+    return retention.absence_risk(Tables(spark, base).student_sessions, as_of=as_of)
+
+
+def substitute_trainers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return staffing.substitute_trainers(t.batch_sessions, t.trainer_leaves)
+
+
+def topics_taught_early(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return progress.topics_taught_early(_held(t), t.lms_catalog)
+
+
+def student_module_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return progress.student_module_report(
+        _held(t),
+        t.attendance,
+        t.scores,
+        centre.available_assessments(t.assessments, t.lms_catalog),
+        centre.completed_assessments(t.assessment_attempts),
+    )
+
+
+def score_by_lesson_attendance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return progress.score_by_lesson_attendance(_held(t), t.attendance, t.scores)

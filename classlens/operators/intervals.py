@@ -124,3 +124,32 @@ def overlapping_intervals(
     return out.where(F.col("conflict").isNotNull()).drop(
         "_b", "_prev", "_next", "_bmax", "_rn", "_k", "_bb", "_cprev", "_cnext"
     )
+
+
+def clashing(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Rows that overlap a span of their key in time, once for each such span and day.
+
+    Both have ``starts`` and ``ends``. Spans with ``touching`` also clash with
+    rows that only share an end point with them. Rows and spans meet by
+    ``(key, day)``, so a row is only compared with spans of its own days;
+    spans are laid out over the days on which any row falls and no others.
+    """
+    days = lambda start, end: F.explode(
+        F.sequence(F.date_trunc("day", start), F.date_trunc("day", end), F.make_interval(days=F.lit(1)))
+    )
+    by_day = rows.where("starts <= ends").withColumn("_day", days("starts", "ends"))
+    reach = rows.agg(F.min("starts").alias("_first"), F.max("ends").alias("_last"))  # a single row
+    laid_out = (
+        spans.where(F.col(key).isNotNull() & (F.col("starts") <= F.col("ends")))
+        .join(F.broadcast(reach), (F.col("starts") <= F.col("_last")) & (F.col("ends") >= F.col("_first")))
+        .select(
+            key,
+            F.col("starts").alias("_from"),
+            F.col("ends").alias("_to"),
+            "touching",
+            days(F.greatest("starts", "_first"), F.least("ends", "_last")).alias("_day"),
+        )
+    )
+    inside = (F.col("_from") < F.col("ends")) & (F.col("_to") > F.col("starts"))
+    touches = F.col("touching") & (F.col("_from") <= F.col("ends")) & (F.col("_to") >= F.col("starts"))
+    return by_day.join(laid_out, [key, "_day"]).where(inside | touches).select(*rows.columns)
