@@ -201,6 +201,7 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
                     [doc_ids, pa.array(np.diff(ends), pa.int64()), pa.ListArray.from_arrays(pa.array(ends), flat)],
                     names=["doc_id", "n_tokens", "ids"],
                 )
+        bpe.known = {}  # Spark keeps the process for later steps, which need the memory
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids array<int>")

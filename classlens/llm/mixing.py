@@ -65,15 +65,15 @@ def copies(docs: DataFrame, seed: int = 0, **mix: object) -> DataFrame:
 
     ``copies`` is how often the mix takes the row, at most the repeat limit
     rounded up. Null sources form one source of their own; a source without
-    words has nothing to take and takes nothing. Other columns are kept.
-    Reruns agree, whatever the partitioning.
+    words has nothing to take and takes nothing. Other columns are kept, but
+    for those named like the three that are added. Reruns agree, whatever the partitioning.
     """
     size_class = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")
     stripe = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STRIPES)).cast("int")
     named = F.coalesce("source", F.lit(""))
     group = {"_named": named, "_no_name": F.col("source").isNull(), "_class": size_class, "_stripe": stripe}
     keys = list(group)
-    rows = docs.withColumns(group)
+    rows = docs.drop("source_size", "target", "copies").withColumns(group)
     groups = rows.groupBy(*keys).agg(
         F.first("source").alias("_source"), F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_size")
     )

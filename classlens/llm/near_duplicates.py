@@ -34,6 +34,7 @@ THRESHOLD = 0.8
 TARGET_RECALL = 0.999
 MAX_HASHES = 128
 BLOCK_TEXTS = 1000  # of a group that are held at once, twice
+BLOCK_SHINGLES = 1 << 20  # of those texts together, or one longer text
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -68,7 +69,7 @@ def _fingerprints(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``bands`` of each row; both are null for texts without words."""
+    """``doc_id``, ``text_key``, ``bands`` and ``n_shingles`` of each row; key and bands are null for texts without words."""
     bands, rows = choose_bands(threshold, recall)
     factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -89,12 +90,13 @@ def signatures(docs: DataFrame, threshold: float = THRESHOLD, recall: float = TA
                         batch["doc_id"].slice(first, len(ends) - 1),
                         pa.array(_fingerprints(shingles, ends), mask=empty),
                         pa.ListArray.from_arrays(starts, flat),
+                        pa.array(np.diff(ends)),
                     ],
-                    names=["doc_id", "text_key", "bands"],
+                    names=["doc_id", "text_key", "bands", "n_shingles"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, text_key long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, text_key long, bands array<long>, n_shingles long")
 
 
 def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -186,13 +188,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     """
     signed = saved(signatures(docs, threshold, recall))
     texts = signed.where("text_key is not null and doc_id is not null").groupBy("text_key")
-    texts = texts.agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_copies"), F.first("bands").alias("bands"))
+    texts = texts.agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_copies"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
     met = texts.select("text_key", F.explode("bands").alias("band"))
     hubs = met.groupBy("band").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("last")).where("hub <> last")
     hubs = saved(hubs.drop("last"))  # read anew, so that a band shared by very many texts can be split over tasks
     groups = saved(components(met.join(hubs, "band").select("text_key", "hub")))
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = groups.join(texts.select(F.col("text_key").alias("node"), "n_shingles"), "node").groupBy("root").agg(blocks.alias("blocks"))
     members = groups.join(sizes, "root").select(
         F.col("node").alias("text_key"), "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
     )
@@ -209,7 +212,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     links = compared.groupBy("text_key").agg(F.sum("links").alias("n_links"))
     classes = components(compared.select("text_key", "linked_to")).withColumnRenamed("node", "text_key")
 
-    texts = texts.drop("bands").join(links, "text_key", "left").join(classes, "text_key", "left")
+    texts = texts.drop("bands", "n_shingles").join(links, "text_key", "left").join(classes, "text_key", "left")
     texts = texts.withColumn("root", F.coalesce("root", "text_key"))
     firsts = texts.groupBy("root").agg(F.min("first_doc").alias("class_id"))
     texts = texts.join(firsts, "root").select("text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")

@@ -390,12 +390,13 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     def cut_text(texts, cuts):
         return texts.combine(cuts, lambda text, spans: _cut(text, [(s["start_word"], s["end_word"]) for s in spans]))
 
-    joined = docs.join(cuts, "doc_id", "left")
-    whole = joined.where("_cuts is null").select(*docs.columns)
-    part = joined.where("_cuts is not null").withColumn("text", cut_text("text", "_cuts"))
+    joined = docs.select("doc_id", "text", F.struct("*").alias("_row")).join(cuts, "doc_id", "left")
+    whole = joined.where("_cuts is null").select("_row.*")
+    part = joined.where("_cuts is not null").select("_row", cut_text("text", "_cuts").alias("text")).where("text <> ''")
+    row = F.col("_row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        part = part.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.unionByName(part.where("text <> ''").select(*docs.columns))
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return whole.unionByName(part.select(row.alias("_row")).select("_row.*"))
 
 
 def _cut(text: str, spans: list[tuple[int, int]]) -> str:

@@ -24,7 +24,7 @@ from classlens.llm.saved import saved
 from classlens.llm.words import hashed_words, rows_of
 
 K1, B = 1.2, 0.75
-SHARD_WORDS = 8_000_000  # words in a shard's documents
+SHARD_WORDS = 2_000_000  # words in a shard's documents
 GROUP = 16  # documents that share a bound
 QUERY_BLOCK = 256
 TOP_K = 10
