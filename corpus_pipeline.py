@@ -47,7 +47,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Apply all stages to the documents in ``base``."""
+    """Token ids of the documents in ``base``, after all stages.
+
+    Null, empty and very short texts fail the quality rules, so they never
+    reach the mix. Of rows with one ``doc_id`` one stays. An empty table gives
+    an empty result. Columns besides those of a documents table are carried
+    along up to the last stage.
+    """
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, base))
