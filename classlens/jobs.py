@@ -395,7 +395,7 @@ def stream_current_batches(spark: SparkSession, base: str) -> DataFrame:
     work = _work_dir(spark, "stream_current_batches", base)
     query = streams.start_current_batches(read_stream(spark, base, "batches"), f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    return KeyedTable(spark, f"{work}/table").read()
+    return KeyedTable(spark, f"{work}/table", streams.CURRENT_BATCHES).read()
 
 
 def stream_session_attendance_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -404,7 +404,7 @@ def stream_session_attendance_counts(spark: SparkSession, base: str) -> DataFram
         read_stream(spark, base, "attendance"), f"{work}/table", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return KeyedTable(spark, f"{work}/table").read().drop("_fresh")
+    return KeyedTable(spark, f"{work}/table", streams.SESSION_COUNTS).read().drop("_version")
 
 
 def stream_latest_two_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -413,7 +413,7 @@ def stream_latest_two_sessions(spark: SparkSession, base: str) -> DataFrame:
         read_stream(spark, base, "student_sessions"), f"{work}/table", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return streams.latest_two_wide(KeyedTable(spark, f"{work}/table").read())
+    return streams.latest_two_wide(KeyedTable(spark, f"{work}/table", streams.latest_two).read())
 
 
 def stream_assessment_completions(spark: SparkSession, base: str) -> DataFrame:
@@ -422,7 +422,7 @@ def stream_assessment_completions(spark: SparkSession, base: str) -> DataFrame:
         read_stream(spark, base, "assessment_attempts"), f"{work}/table", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return streams.assessment_counts(KeyedTable(spark, f"{work}/table").read())
+    return streams.assessment_counts(KeyedTable(spark, f"{work}/table", streams.ATTEMPT_COUNTS).read())
 
 
 # --- further reports -------------------------------------------------------------------
@@ -511,3 +511,14 @@ def student_module_report(spark: SparkSession, base: str) -> DataFrame:
 def score_by_lesson_attendance(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return progress.score_by_lesson_attendance(_held(t), t.attendance, t.scores)
+
+
+def daily_active_students(spark: SparkSession, base: str) -> DataFrame:
+    return retention.daily_active_students(Tables(spark, base).student_sessions)
+
+
+def approx_monthly_lost_students(spark: SparkSession, base: str) -> DataFrame:
+    """The estimates, from daily summaries that are also kept in the job's table."""
+    table = KeyedTable(spark, f"{_work_dir(spark, 'approx_monthly_lost_students', base)}/days")
+    table.write(retention.daily_summaries(Tables(spark, base).student_sessions), table.next_version())
+    return retention.approx_monthly_lost_students(table.read())

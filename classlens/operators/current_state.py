@@ -1,31 +1,45 @@
 """Keyed current-state tables kept as committed Parquet versions.
 
-A table lives under ``root`` as folders ``v=<version>-<attempt>``. A version
-counts once Spark's job commit has written its ``_SUCCESS`` marker, so a job
-stopped half-way leaves no visible change. Readers take the highest committed
-version. Nothing is ever deleted: a retried attempt writes a fresh folder, and
-attempts of one version hold the same rows because each is derived only from
-the previous committed version and the same input.
+A table lives under ``root``. Each version is a folder: ``d=<version>-<attempt>``
+holds only the rows of changed keys, ``v=<version>-<attempt>`` the whole state.
+Readers merge the newest whole state with the changes since then, and every
+``COMPACT_EVERY`` versions the merged state is written whole, so a small update
+writes little and reading stays bounded.
+
+A version counts once Spark's job commit has written its ``_SUCCESS`` marker,
+so a job stopped half-way leaves no visible change. Nothing is ever deleted: a
+retried attempt writes a fresh folder, and attempts of one version hold the
+same rows because each is derived only from earlier committed versions and the
+same input.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from classlens.operators.versions import latest_per_key
 
 
+COMPACT_EVERY = 16
+Combiner = Callable[[DataFrame], DataFrame]
+
+
 class KeyedTable:
-    """A current-state table under ``root`` (any Hadoop-compatible path)."""
+    """A current-state table under ``root`` (any Hadoop-compatible path).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``combine`` picks the current rows out of rows of several versions. It
+    must give the same result when applied to parts first and to their union
+    then, as keeping the newest row of each key does. Tables whose versions
+    only add rows need none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, combine: Combiner | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.combine = combine
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -33,17 +47,14 @@ class KeyedTable:
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def committed(self) -> dict[int, str]:
-        """Committed versions and one folder holding each."""
+        """Committed versions and one folder holding each, a whole state before changes."""
         jvm, fs, path = self._fs()
         if not fs.exists(path):
             return {}
         found: dict[int, str] = {}
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if not name.startswith("v="):
-                continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if name[:2] in ("v=", "d=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 version = int(name[2:].split("-")[0])
                 found[version] = max(found.get(version, ""), status.getPath().toString())
         return found
@@ -53,60 +64,58 @@ class KeyedTable:
         return max(versions) if versions else None
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before`` if given)."""
-        version = self.latest_version(before)
-        if version is None:
+        """The current state (as of the newest version older than ``before`` if given)."""
+        paths = []
+        for version, path in sorted(self.committed().items(), reverse=True):
+            if before is None or version < before:
+                paths.append(path)
+                if "/v=" in path:
+                    break
+        if not paths:
             return None
-        return self.spark.read.parquet(self.committed()[version])
+        rows = self.spark.read.parquet(*paths)
+        return rows if len(paths) == 1 else self.combine(rows)
 
     def read_all(self, before: int | None = None) -> DataFrame | None:
         """All committed versions together, for tables whose versions each add rows."""
         paths = [path for version, path in self.committed().items() if before is None or version < before]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, kind: str = "v") -> None:
         """Write ``df`` as ``version`` in a fresh attempt folder."""
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:012d}-{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{kind}={version:012d}-{uuid.uuid4().hex}")
 
-    def merge(self, updates: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Write ``combine(previous ∪ updates)`` as ``version``.
+    def merge(self, updates: DataFrame, version: int) -> None:
+        """Make ``updates`` part of the state, as ``version``.
 
-        The previous state is the newest committed version older than
-        ``version``, so re-running one version is idempotent.
+        Only they are written, except where a whole state is due. That one is
+        derived from versions older than ``version``, so running one version
+        again changes nothing.
         """
-        current = self.read(before=version)
-        rows = updates if current is None else current.unionByName(updates)
-        self.write(combine(rows), version)
+        before = self.read(before=version) if version % COMPACT_EVERY == 0 else None
+        if before is None:
+            self.write(self.combine(updates), version, "d")
+        else:
+            self.write(self.combine(before.unionByName(updates)), version)
 
     def next_version(self) -> int:
         latest = self.latest_version()
         return 1 if latest is None else latest + 1
 
 
-def keep_latest(keys: Sequence[str], version_col: str) -> Callable[[DataFrame], DataFrame]:
+def keep_latest(keys: Sequence[str], version_col: str) -> Combiner:
     """Combiner keeping the newest version per key (NULL version newest)."""
     return lambda rows: latest_per_key(rows, keys, version_col)
 
 
-def replace_by_key(updates_marker: str, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Combiner where rows flagged by ``updates_marker`` replace older rows
-    of the same key (NULL keys compare equal)."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        fresh = rows.where(F.col(updates_marker))
-        old = rows.where(~F.col(updates_marker))
-        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(fresh[k]) for k in keys])
-        kept = old.join(fresh.select(*keys), cond, "left_anti")
-        return kept.unionByName(fresh).withColumn(updates_marker, F.lit(False))
-
-    return combine
-
-
 def upsert_latest(
     spark: SparkSession, root: str, rows: DataFrame, keys: Sequence[str], version_col: str
 ) -> DataFrame:
     """Merge replicated versions into the current-state table at ``root`` and
-    return the new current state."""
-    table = KeyedTable(spark, root)
-    table.merge(rows, table.next_version(), keep_latest(keys, version_col))
+    return the new current state. Rows that the state already has are not
+    written again."""
+    table = KeyedTable(spark, root, keep_latest(keys, version_col))
+    known = table.read()
+    changed = table.combine(rows)
+    table.merge(changed if known is None else changed.exceptAll(known), table.next_version())
     return table.read()

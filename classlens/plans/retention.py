@@ -16,6 +16,8 @@ from classlens.operators.adjacent import with_adjacent
 from classlens.operators.nearest import neighbours
 from classlens.plans.outreach import BATCH_SESSION, _distinct_student_days, absence_calls, completed_batch_sessions
 
+ACTIVE_DAYS = 15
+SKETCH_BITS = 15  # a standard error of about 0.55%
 RISK_AS_OF = dt.date(2025, 10, 6)
 RISK_DAYS = 14
 LEARN_DAYS = 56
@@ -31,9 +33,7 @@ def monthly_cohort_retention(sessions: DataFrame) -> DataFrame:
     everything else works on those. Since all students of a cohort attend in
     its first month, that month's count is the size of the cohort.
     """
-    month = F.trunc(F.to_date("start_time_ist"), "month")
-    attended = completed_batch_sessions(sessions).where((F.col("is_present") == 1) & F.col("lead_id").isNotNull())
-    attended = attended.select("lead_id", month.alias("month")).distinct()
+    attended = _attended_days(sessions).select("lead_id", F.trunc("day", "month").alias("month")).distinct()
     cohorts = attended.withColumn("cohort_month", F.min("month").over(Window.partitionBy("lead_id")))
     number = lambda day: F.year(day) * 12 + F.month(day)
     counts = cohorts.groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_since"))
@@ -48,6 +48,90 @@ def monthly_cohort_retention(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _attended_days(sessions: DataFrame) -> DataFrame:
+    """Distinct students and the dates on which they attended."""
+    attended = completed_batch_sessions(sessions).where((F.col("is_present") == 1) & F.col("lead_id").isNotNull())
+    return attended.select("lead_id", F.to_date("start_time_ist").alias("day"))
+
+
+def daily_active_students(sessions: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
+    """For every day, students who attended in the ``days`` before it, and how many became active or lapsed.
+
+    A student's days of attendance merge into spans of activity. Only where
+    spans begin and end is counted; adding that up day by day gives the
+    students active on each, without a row per student and day.
+    """
+    own = Window.partitionBy("lead_id").orderBy("day")
+    attended = _attended_days(sessions).distinct().select(
+        "day",
+        F.coalesce(F.datediff("day", F.lag("day").over(own)) > days, F.lit(True)).alias("starts"),
+        F.coalesce(F.datediff(F.lead("day").over(own), "day") > days, F.lit(True)).alias("ends"),
+    )
+    edge = lambda after, starts, ends: F.struct(
+        F.date_add("day", after).alias("day"), F.lit(starts).alias("became"), F.lit(ends).alias("lapsed")
+    )
+    edges = F.array(F.when(F.col("starts"), edge(1, 1, 0)), F.when(F.col("ends"), edge(days + 1, 0, 1)))
+    changes = attended.select(F.inline(F.array_compact(edges))).groupBy("day").agg(
+        F.sum("became").alias("became"), F.sum("lapsed").alias("lapsed")
+    )
+    calendar = changes.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    known = lambda column: F.coalesce(column, F.lit(0))
+    # A row per calendar day, however many students there are.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        calendar.join(changes, "day", "left")
+        .select(
+            "day",
+            F.sum(known("became") - known("lapsed")).over(so_far).alias("active_students"),
+            known("became").alias("became_active"),
+            known("lapsed").alias("lapsed"),
+        )
+        .where("active_students > 0 or lapsed > 0")
+    )
+
+
+def daily_summaries(sessions: DataFrame) -> DataFrame:
+    """One sketch of the students who attended on each date, to be stored."""
+    return _attended_days(sessions).groupBy("day").agg(F.theta_sketch_agg("lead_id", SKETCH_BITS).alias("students"))
+
+
+def _students_between(first: Column, last: Column) -> Column:
+    """Aggregate: a sketch of the students active on any date from ``first`` to ``last``, NULL if none."""
+    return F.theta_union_agg(F.when(F.col("day").between(first, last), F.col("students")), SKETCH_BITS)
+
+
+def lost_between(summaries: DataFrame, earlier: tuple[dt.date, dt.date], later: tuple[dt.date, dt.date]) -> DataFrame:
+    """One row: students active in each of two date ranges, and those of the earlier range lost in the later.
+
+    Answered from the stored ``summaries`` alone. Ends of ranges are included.
+    """
+    sketches = summaries.agg(*(_students_between(*map(F.lit, r)).alias(n) for r, n in ((earlier, "a"), (later, "b"))))
+    size = lambda name: F.coalesce(F.theta_sketch_estimate(name), F.lit(0))
+    return sketches.select(
+        size("a").alias("earlier_students"), size("b").alias("later_students"), _lost("a", "b").alias("lost_students")
+    )
+
+
+def _lost(earlier: str, later: str) -> Column:
+    left = F.when(F.col(later).isNull(), F.col(earlier)).otherwise(F.theta_difference(earlier, later))
+    return F.coalesce(F.theta_sketch_estimate(left), F.lit(0))
+
+
+def approx_monthly_lost_students(summaries: DataFrame) -> DataFrame:
+    """Estimated students active in each month, and those of the month before who are gone.
+
+    Months without active students are absent; nobody is lost after one.
+    """
+    months = summaries.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.theta_union_agg("students", SKETCH_BITS).alias("students")
+    )
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("students").alias("earlier"))
+    return months.join(before, "month", "left").select(
+        "month", F.theta_sketch_estimate("students").alias("active_students"), _lost("earlier", "students").alias("lost_students")
+    )
+
+
 def absence_streaks(sessions: DataFrame) -> DataFrame:
     """For each run of two or more missed sessions: its second miss and the session right after that.
 

@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from classlens.operators.current_state import KeyedTable, keep_latest, replace_by_key
+from classlens.operators.current_state import Combiner, KeyedTable, keep_latest
 from classlens.operators.versions import top_k_per_key
 from classlens.plans.centre import attempt_key
 from classlens.plans.outreach import absence_calls, completed_batch_sessions
 
 
+def _merged(writer, table_root: str, combine: Combiner, numbered: bool = False):
+    """Merge each micro-batch into the table at ``table_root``.
+
+    Micro-batch ``b`` is version ``b + 1``, so a replayed one changes nothing.
+    ``numbered`` adds that version as ``_version``, for rows that replace all
+    earlier ones of their key.
+    """
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        rows = rows.withColumn("_version", F.lit(batch + 1)) if numbered else rows
+        KeyedTable(rows.sparkSession, table_root, combine).merge(rows, batch + 1)
+
+    return writer.foreachBatch(merge)
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -43,21 +58,14 @@ def start_absence_calls(
 
 # --- current batches -------------------------------------------------------------------
 
+CURRENT_BATCHES = keep_latest(["batch_id"], "__hevo__ingested_at")
+
+
 def start_current_batches(
     batches: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert each micro-batch of batch versions into the current table.
-
-    Version ``b + 1`` of the table is derived from the newest committed
-    version before it and micro-batch ``b``, so a replayed micro-batch
-    rewrites the same state.
-    """
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(df.sparkSession, table_root)
-        table.merge(df, batch_id + 1, keep_latest(["batch_id"], "__hevo__ingested_at"))
-
-    return _start(batches.writeStream.foreachBatch(merge), checkpoint, available_now)
+    """Upsert each micro-batch of batch versions into the current table."""
+    return _start(_merged(batches.writeStream, table_root, CURRENT_BATCHES), checkpoint, available_now)
 
 
 # --- session attendance counts ---------------------------------------------------------
@@ -78,22 +86,15 @@ def session_attendance_state(attendance: DataFrame) -> DataFrame:
     )
 
 
-def _replace_rows(table_root: str, keys: list[str]):
-    def merge(df: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(df.sparkSession, table_root)
-        table.merge(df.withColumn("_fresh", F.lit(True)), batch_id + 1, replace_by_key("_fresh", keys))
-
-    return merge
+SESSION_COUNTS = keep_latest(["session_id"], "_version")
 
 
 def start_session_attendance_counts(
     attendance: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep per-session counts; changed sessions replace their old rows."""
-    writer = session_attendance_state(attendance).writeStream.outputMode("update").foreachBatch(
-        _replace_rows(table_root, ["session_id"])
-    )
-    return _start(writer, checkpoint, available_now)
+    writer = session_attendance_state(attendance).writeStream.outputMode("update")
+    return _start(_merged(writer, table_root, SESSION_COUNTS, numbered=True), checkpoint, available_now)
 
 
 # --- latest two sessions per student -----------------------------------------------------
@@ -101,7 +102,8 @@ def start_session_attendance_counts(
 LATEST_COLUMNS = ["student_id", "start_time_ist", "session_id", "is_present"]
 
 
-def _latest_two(rows: DataFrame) -> DataFrame:
+def latest_two(rows: DataFrame) -> DataFrame:
+    """The two latest rows of each student."""
     order = [F.col("start_time_ist").desc(), F.col("session_id").desc_nulls_last(), F.col("is_present").desc_nulls_last()]
     return top_k_per_key(rows, ["student_id"], order, 2, "_rank").drop("_rank")
 
@@ -113,11 +115,7 @@ def start_latest_two_sessions(
     rows = completed_batch_sessions(sessions).where(F.col("lead_id").isNotNull()).select(
         F.col("lead_id").alias("student_id"), "start_time_ist", "session_id", "is_present"
     )
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        KeyedTable(df.sparkSession, table_root).merge(df, batch_id + 1, _latest_two)
-
-    return _start(rows.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start(_merged(rows.writeStream, table_root, latest_two), checkpoint, available_now)
 
 
 def latest_two_wide(state: DataFrame) -> DataFrame:
@@ -147,16 +145,17 @@ def attempt_pairs_state(attempts: DataFrame) -> DataFrame:
     return keyed.groupBy("assessment_id", "user_id").agg(F.count("*").alias("attempts"))
 
 
+ATTEMPT_COUNTS = keep_latest(["assessment_id", "user_id"], "_version")
+
+
 def start_assessment_completions(
     attempts: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep attempt counts per (assessment, student); changed pairs replace
     their old rows. Per-pair state spreads a popular assessment over many
     tasks instead of one."""
-    writer = attempt_pairs_state(attempts).writeStream.outputMode("update").foreachBatch(
-        _replace_rows(table_root, ["assessment_id", "user_id"])
-    )
-    return _start(writer, checkpoint, available_now)
+    writer = attempt_pairs_state(attempts).writeStream.outputMode("update")
+    return _start(_merged(writer, table_root, ATTEMPT_COUNTS, numbered=True), checkpoint, available_now)
 
 
 def assessment_counts(pairs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from classlens import jobs
+from classlens.plans import retention
 from classlens.sources import Tables
 from tests.helpers import assert_same_rows, data_dir
 
@@ -53,6 +54,45 @@ def test_monthly_cohort_retention(spark, base, students):
     assert sum(r["cohort_students"] for r in firsts) == sum(bool(own) for own in months.values())
 
 
+@pytest.fixture(scope="module")
+def attended_days(students):
+    return {s: {t.date() for t, m in own if m == 1} for s, own in students.items()}
+
+
+def test_daily_active_students(spark, base, attended_days):
+    active = defaultdict(set)
+    for student, days in attended_days.items():
+        for day in days:
+            for n in range(1, 16):
+                active[day + dt.timedelta(n)].add(student)
+    expected = []
+    for day in {d + dt.timedelta(n) for d in active for n in (0, 1)}:
+        now, before = active.get(day, set()), active.get(day - dt.timedelta(1), set())
+        expected.append((day, len(now), len(now - before), len(before - now)))
+    assert_same_rows(jobs.daily_active_students(spark, base).collect(), expected)
+
+
+def test_lost_students_are_estimated_within_three_percent(spark, base, attended_days):
+    months = defaultdict(set)
+    for student, days in attended_days.items():
+        for day in days:
+            months[day.replace(day=1)].add(student)
+    found = {r["month"]: r for r in jobs.approx_monthly_lost_students(spark, base).collect()}
+    assert found.keys() == months.keys()
+    for month, now in months.items():
+        before = months.get((month - dt.timedelta(1)).replace(day=1), set())
+        assert found[month]["active_students"] == pytest.approx(len(now), rel=0.03, abs=1)
+        assert found[month]["lost_students"] == pytest.approx(len(before - now), abs=max(1, 0.03 * len(before | now)))
+
+    summaries = retention.daily_summaries(Tables(spark, base).student_sessions)
+    early, late = (dt.date(2025, 7, 10), dt.date(2025, 7, 20)), (dt.date(2025, 8, 1), dt.date(2025, 8, 3))
+    one, two = ({s for s, days in attended_days.items() if any(a <= d <= b for d in days)} for a, b in (early, late))
+    row = retention.lost_between(summaries, early, late).first()
+    assert tuple(row) == pytest.approx((len(one), len(two), len(one - two)), abs=max(1, 0.03 * len(one | two)))
+    nobody = dt.date(1999, 1, 1), dt.date(1999, 1, 2)
+    assert tuple(retention.lost_between(summaries, early, nobody).first())[1:] == (0, row["earlier_students"])
+
+
 def test_streak_return_by_call(spark, base, students):
     calls = defaultdict(set)
     for r in rows_of(jobs.absence_calls(spark, base)):

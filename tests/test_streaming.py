@@ -68,7 +68,7 @@ def test_current_batches_stream_keeps_newest_version(spark):
     _land(batches, f"{work}/landing", 3, [F.col("__hevo__ingested_at").desc_nulls_first(), "batch_id"])
     q = streams.start_current_batches(_stream(spark, f"{work}/landing", "batches"), f"{work}/t", f"{work}/c")
     q.awaitTermination()
-    got = KeyedTable(spark, f"{work}/t").read().select(*batches.columns).collect()
+    got = KeyedTable(spark, f"{work}/t", streams.CURRENT_BATCHES).read().select(*batches.columns).collect()
     assert_same_rows(got, centre.latest_batch_versions(batches).collect(), "current batches")
 
 
@@ -79,7 +79,7 @@ def test_session_counts_stream(spark):
     _land(att.unionByName(att.limit(100)), f"{work}/landing", 3, ["attendance_given_on", "session_id", "student_id"])
     q = streams.start_session_attendance_counts(_stream(spark, f"{work}/landing", "attendance"), f"{work}/t", f"{work}/c")
     q.awaitTermination()
-    got = KeyedTable(spark, f"{work}/t").read().drop("_fresh").collect()
+    got = KeyedTable(spark, f"{work}/t", streams.SESSION_COUNTS).read().drop("_version").collect()
     assert_same_rows(got, centre.session_attendance_summary(att).collect(), "session counts")
 
 
@@ -119,7 +119,7 @@ def test_latest_two_sessions_stream_resumes_after_stop(spark):
     _land_more(late, landing, 2, 2, [F.col("start_time_ist").desc(), "session_id"])
     q = streams.start_latest_two_sessions(_stream(spark, landing, "student_sessions"), f"{work}/t", f"{work}/c")
     q.awaitTermination()
-    got = streams.latest_two_wide(KeyedTable(spark, f"{work}/t").read()).collect()
+    got = streams.latest_two_wide(KeyedTable(spark, f"{work}/t", streams.latest_two).read()).collect()
     from tests.helpers import duckdb_rows
     from classlens.plans import sql
 
@@ -138,7 +138,7 @@ def test_assessment_completions_stream_resumes_after_stop(spark):
     _land_more(attempts.limit(300), landing, 2, 1, ["timestamp", "user_id"])
     q = streams.start_assessment_completions(_stream(spark, landing, "assessment_attempts"), f"{work}/t", f"{work}/c")
     q.awaitTermination()
-    got = streams.assessment_counts(KeyedTable(spark, f"{work}/t").read()).collect()
+    got = streams.assessment_counts(KeyedTable(spark, f"{work}/t", streams.ATTEMPT_COUNTS).read()).collect()
     both = attempts.unionByName(attempts.limit(300))
     key = F.when(F.col("test_type") == "IN-CLASS", F.col("pre_defined_room_id")).otherwise(F.col("assessment_id"))
     want = (
@@ -163,3 +163,26 @@ def test_quarantine_tables_hold_each_rejected_row_once(spark):
     jobs.quarantine_unmatched_attendance(spark, base, f"{work}/marks")
     expected = jobs.unmatched_attendance_sessions(spark, base).agg(F.sum("marks")).collect()[0][0] or 0
     assert spark.read.parquet(f"{work}/marks").count() == expected
+
+
+def test_a_small_update_writes_little(spark):
+    """Also when the whole state is written now and then, and when a version is run again."""
+    from classlens.operators import current_state
+
+    root = tempfile.mkdtemp(prefix="keyed-")
+    newest = current_state.keep_latest(["k"], "t")
+    table = KeyedTable(spark, root, newest)
+    expected = {}
+    for version in range(1, current_state.COMPACT_EVERY + 4):
+        keys = range(3000) if version == 1 else range(version, version + 5)
+        rows = [(k, version if k % 2 else -version, f"{k} at {version}") for k in keys]
+        for k, t, text in rows:
+            if k not in expected or expected[k][0] < t:
+                expected[k] = (t, text)
+        updates = spark.createDataFrame(rows, "k int, t int, text string")
+        table.merge(updates, version)
+        if version % 8 == 0:
+            table.merge(updates, version)
+        written = spark.read.parquet(table.committed()[version]).count()
+        assert written == (3000 if version in (1, current_state.COMPACT_EVERY) else 5)
+    assert {r["k"]: (r["t"], r["text"]) for r in table.read().collect()} == expected
