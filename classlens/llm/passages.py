@@ -10,8 +10,10 @@
    and accepts small edits inside it. A larger edit parts the passage into
    pieces; the words of all pieces count towards ``MIN_WORDS``, and only the
    pieces are reported.
-5. The first place of a seed may hold only part of a passage that later
-   documents repeat whole. Where all seeds of ``MIN_WORDS`` words occur earlier
+5. The first place of a seed may only quote a passage that later documents
+   repeat whole. Places that no passage covers are matched once more, with the
+   first among themselves, for ``ROUNDS`` rounds in all.
+6. Where after that all seeds of ``MIN_WORDS`` words occur earlier
    and no passage was found, the fingerprint of the whole window is matched
    with its own first place, so no exact repeat is missed.
 
@@ -21,16 +23,15 @@ reported leaves one copy of everything.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classlens.llm.near_duplicates import sorted_runs
 from classlens.llm.saved import saved
 from classlens.llm.words import hashed_words, mix, windows
 
@@ -41,6 +42,7 @@ GAP_COST = 0.05  # for each word between two matches, in either document
 WINDOWS_INSIDE = MIN_WORDS - SEED_WORDS - SEED_WINDOW + 2  # seed windows within ``MIN_WORDS`` words
 MAX_EDIT = 3  # words changed, added or dropped at one place
 RESUME_WORDS = 4  # equal words that must follow an edit
+ROUNDS = 3  # places of a seed that the later ones are matched with, one after the other
 
 LATER = "doc_id <> other_id or at <> other_at"  # not the first place itself
 
@@ -141,44 +143,76 @@ def chains(at: np.ndarray, other_at: np.ndarray) -> list[list[int]]:
     return result
 
 
-def _extend(a: np.ndarray, b: np.ndarray, apart: float) -> tuple[int, int]:
-    """Words of ``a`` and ``b`` from their start that align, small edits included.
-
-    Edits shift the two by less than ``apart`` words, so that a text is never aligned with itself.
-    """
-    i = j = 0
-    while True:
-        n = min(len(a) - i, len(b) - j)
-        differs = a[i : i + n] != b[j : j + n]
-        run = int(differs.argmax()) if differs.any() else n
-        i, j = i + run, j + run
-        if run == n:
-            return i, j
-        for x, y in _EDITS:
-            left, right = a[i + x : i + x + RESUME_WORDS], b[j + y : j + y + RESUME_WORDS]
-            if abs(i + x - j - y) < apart and len(left) == len(right) == RESUME_WORDS and (left == right).all():
-                i, j = i + x, j + y
-                break
-        else:
-            return i, j
+# Words skipped in either text at an edit, the smallest first.
+_EDITS = np.array(sorted(((x, y) for x in range(MAX_EDIT + 1) for y in range(MAX_EDIT + 1) if x + y), key=lambda e: (max(e), sum(e))))
+_RUN = np.arange(32)  # words compared in one step
+_NEXT = np.arange(MAX_EDIT + RESUME_WORDS)
 
 
-_EDITS = sorted(((x, y) for x in range(MAX_EDIT + 1) for y in range(MAX_EDIT + 1) if x + y), key=lambda e: (max(e), sum(e)))
+def _extend(a: np.ndarray, b: np.ndarray, from_a: np.ndarray, from_b: np.ndarray, left_a: np.ndarray, left_b: np.ndarray, step: int, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of ``a`` and ``b`` that align from each pair of places on, small edits included.
 
-
-def align(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, ahead: float = math.inf) -> list[tuple[int, int, int, int]]:
-    """Pieces that ``a`` and ``b`` share along a chain: start and end in ``a``, then in ``b``.
-
-    Where both are parts of one text, ``a`` starts ``ahead`` words after ``b``.
+    Place ``k`` has ``left_a[k]`` and ``left_b[k]`` words to go in direction
+    ``step``. Edits shift the two by less than ``apart`` words, so that a text
+    is never aligned with itself.
     """
-    found: list[tuple[int, int, int, int]] = []
-    for i, j in anchors.tolist():
-        if found and i < found[-1][1]:
-            continue
-        back_a, back_b = _extend(a[:i][::-1], b[:j][::-1], ahead + i - j)
-        on_a, on_b = _extend(a[i:], b[j:], ahead + i - j)
-        found.append((i - back_a, i + on_a, j - back_b, j + on_b))
-    return found
+    on_a, on_b = np.zeros(len(from_a), np.int64), np.zeros(len(from_a), np.int64)
+
+    def ahead(words, start, on, left, places):
+        at = on[:, None] + places
+        inside = at < left[:, None]
+        return words[np.where(inside, start[:, None] + step * at, 0)], inside
+
+    todo = np.flatnonzero((left_a > 0) & (left_b > 0))
+    while len(todo):
+        own, inside = ahead(a, from_a[todo], on_a[todo], left_a[todo], _RUN)
+        other, other_inside = ahead(b, from_b[todo], on_b[todo], left_b[todo], _RUN)
+        differs = (own != other) | ~inside | ~other_inside
+        stops = differs.any(axis=1)
+        run = np.where(stops, differs.argmax(axis=1), len(_RUN))
+        on_a[todo] += run
+        on_b[todo] += run
+        more = todo[~stops]
+        edited = todo[stops]
+        edited = edited[(on_a[edited] < left_a[edited]) & (on_b[edited] < left_b[edited])]
+        own, inside = ahead(a, from_a[edited], on_a[edited], left_a[edited], _NEXT)
+        other, other_inside = ahead(b, from_b[edited], on_b[edited], left_b[edited], _NEXT)
+        equal = (own[:, :, None] == other[:, None, :]) & inside[:, :, None] & other_inside[:, None, :]
+        x, y = _EDITS.T
+        resumes = np.abs((on_a - on_b)[edited, None] + x - y) < apart[edited, None]
+        for k in range(RESUME_WORDS):
+            resumes &= equal[:, x + k, y + k]
+        goes_on = resumes.any(axis=1)
+        edited, edit = edited[goes_on], resumes[goes_on].argmax(axis=1)
+        on_a[edited] += x[edit]
+        on_b[edited] += y[edit]
+        todo = np.concatenate([more, edited])
+    return on_a, on_b
+
+
+def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, anchors: np.ndarray, anchor_ends: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """Pieces that two texts share along a chain, for many chains at once.
+
+    Chain ``k`` has the words ``a[a_ends[k]:a_ends[k + 1]]`` and likewise of
+    ``b``, and the matches ``anchors`` (a place in each, in order). Where both
+    are parts of one text, the first starts ``ahead[k]`` words after the
+    second; otherwise that is infinite. Returns rows of chain, start and end
+    in ``a``, then in ``b``, by chain and place.
+    """
+    chain = np.repeat(np.arange(len(anchor_ends) - 1), np.diff(anchor_ends))
+    order = (chain << 32) + anchors[:, 0]
+    now = anchor_ends[:-1][np.diff(anchor_ends) > 0]
+    found = [np.empty((0, 5), np.int64)]
+    while len(now):
+        of, (i, j) = chain[now], anchors[now].astype(np.int64).T
+        at_a, at_b, apart = a_ends[of] + i, b_ends[of] + j, ahead[of] + i - j
+        back_a, back_b = _extend(a, b, at_a - 1, at_b - 1, i, j, -1, apart)
+        on_a, on_b = _extend(a, b, at_a, at_b, a_ends[of + 1] - at_a, b_ends[of + 1] - at_b, 1, apart)
+        found.append(np.column_stack([of, i - back_a, i + on_a, j - back_b, j + on_b]))
+        now = np.maximum(np.searchsorted(order, (of << 32) + i + on_a), now + 1)  # the next match outside the piece
+        now = now[now < anchor_ends[of + 1]]
+    pieces = np.concatenate(found)
+    return pieces[np.argsort(pieces[:, 0], kind="stable")]
 
 
 def long_enough(pieces: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
@@ -218,44 +252,80 @@ def _short_words(docs: DataFrame) -> DataFrame:
 
 
 def _chain_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "other_id", "start", "size", "other_start", "other_size", "anchors"]
-    held: list[tuple] = []
-
-    def packed() -> pa.RecordBatch:
-        columns = list(zip(*held, strict=True))
-        kinds = [ids, ids, pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
-
-    for pair in sorted_runs(batches, ["doc_id", "other_id"]):
-        ids = pair.schema.field("doc_id").type
-        at, other_at = pair["at"].to_numpy(), pair["other_at"].to_numpy()
-        for chain in chains(at, other_at):
-            a, b = at[chain], other_at[chain]
-            start, other_start = max(int(a[0]) - MIN_WORDS, 0), max(int(b[0]) - MIN_WORDS, 0)
-            size, other_size = int(a[-1]) + SEED_WORDS + MIN_WORDS - start, int(b[-1]) + SEED_WORDS + MIN_WORDS - other_start
-            anchors = np.column_stack([a - start, b - other_start]).astype(np.int32).tobytes()
-            held.append((pair["doc_id"][0].as_py(), pair["other_id"][0].as_py(), start, size, other_start, other_size, anchors))
-        if len(held) > 2000:
-            yield packed()
-            held.clear()
-    if held:
-        yield packed()
+    """Chains of the matches of every two documents; the matches come sorted."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if len(rows) < 2:
+            held = rows
+            continue
+        new = np.zeros(len(rows) - 1, bool)
+        for column in (rows["doc_id"], rows["other_id"]):
+            new |= pc.not_equal(column.slice(1), column.slice(0, len(rows) - 1)).to_numpy()
+        starts = np.flatnonzero(new) + 1
+        last = int(starts[-1]) if len(starts) else 0
+        if last:
+            yield _chained(rows.slice(0, last), np.concatenate([[0], starts]))
+        held = rows.slice(last)
+    if held is not None and len(held):
+        yield _chained(held, np.array([0, len(held)]))
+
+
+def _chained(matches: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+    """One row for each chain; matches ``ends[k]`` to ``ends[k + 1]`` are those of one pair of documents."""
+    at, other_at = (matches[c].to_numpy().astype(np.int64) for c in ("at", "other_at"))
+    ahead, other_ahead = np.diff(at), np.diff(other_at)
+    follows = (ahead > 0) & (other_ahead > 0) & (GAP_COST * (ahead + other_ahead) < SEED_WORDS)
+    follows[ends[1:-1] - 1] = True
+    breaks = np.concatenate([[0], np.cumsum(~follows)])
+    tangled = breaks[ends[1:] - 1] > breaks[ends[:-1]]  # the others are one chain as they stand
+    order, sizes = [], []
+    for a, b, search in zip(ends[:-1].tolist(), ends[1:].tolist(), tangled.tolist(), strict=True):
+        for chain in chains(at[a:b], other_at[a:b]) if search else [range(b - a)]:
+            order.extend(a + i for i in chain)
+            sizes.append(len(chain))
+    order, ends = np.array(order), np.concatenate([[0], np.cumsum(sizes)])
+    at, other_at, first, last = at[order], other_at[order], ends[:-1], ends[1:] - 1
+    start, other_start = np.maximum(at[first] - MIN_WORDS, 0), np.maximum(other_at[first] - MIN_WORDS, 0)
+    spans = [start, at[last] + SEED_WORDS + MIN_WORDS - start, other_start, other_at[last] + SEED_WORDS + MIN_WORDS - other_start]
+    anchors = np.column_stack([at - np.repeat(start, sizes), other_at - np.repeat(other_start, sizes)]).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends * 8), pa.py_buffer(anchors.tobytes())])
+    ids = matches.select(["doc_id", "other_id"]).take(pa.array(order[first])).combine_chunks()
+    return pa.RecordBatch.from_arrays(
+        [*(ids[c].combine_chunks() for c in ids.column_names), *(pa.array(s.astype(np.int32)) for s in spans), packed.cast(pa.binary())],
+        names=["doc_id", "other_id", "start", "size", "other_start", "other_size", "anchors"],
+    )
+
+
+def _packed(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values packed in a binary column, and where those of each row start and end."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    return data.view(kind), (ends - ends[0]) // np.dtype(kind).itemsize
 
 
 def _align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, spans = [], []
-        columns = [batch[c].to_pylist() for c in ("words", "other_words", "anchors", "start", "other_start", "same")]
-        for row, (a, b, anchors, start, other_start, same) in enumerate(zip(*columns, strict=True)):
-            a, b = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
-            pieces = align(a, b, np.frombuffer(anchors, np.int32).reshape(-1, 2), start - other_start if same else math.inf)
-            for i, end, j, _ in long_enough(pieces):
-                rows.append(row)
-                spans.append((i + start, end + start, j + other_start))
-        spans_array = np.array(spans, np.int32).reshape(-1, 3)
-        taken = pa.array(rows, pa.int64())
+        if not batch.num_rows:
+            continue
+        anchors, ends = _packed(batch["anchors"], np.int32)
+        start, other_start = (batch[c].to_numpy().astype(np.int64) for c in ("start", "other_start"))
+        ahead = np.where(batch["same"].to_numpy(zero_copy_only=False), start - other_start, np.inf)
+        pieces = align(*_packed(batch["words"], np.uint16), *_packed(batch["other_words"], np.uint16), anchors.reshape(-1, 2), ends // 2, ahead)
+        words = np.bincount(pieces[:, 0], pieces[:, 2] - pieces[:, 1], batch.num_rows)
+        single = np.bincount(pieces[:, 0], minlength=batch.num_rows) == 1
+        pieces = pieces[words[pieces[:, 0]] >= MIN_WORDS]
+        parts = pieces[~single[pieces[:, 0]]]
+        kept = [pieces[single[pieces[:, 0]]]]
+        for chain in np.split(parts, np.flatnonzero(np.diff(parts[:, 0])) + 1) if len(parts) else []:
+            whole = long_enough([tuple(p) for p in chain[:, 1:].tolist()])
+            kept.append(np.array([(chain[0, 0], *p) for p in whole], np.int64).reshape(-1, 5))
+        row, begin, end, other_begin, _ = np.concatenate(kept).T
+        places = [begin + start[row], end + start[row], other_begin + other_start[row]]
+        begin, end, other_begin = (pa.array(p.astype(np.int32)) for p in places)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(taken), *(pa.array(spans_array[:, k]) for k in (0, 1)), batch["other_id"].take(taken), pa.array(spans_array[:, 2])],
+            [batch["doc_id"].take(pa.array(row)), begin, end, batch["other_id"].take(pa.array(row)), other_begin],
             names=["doc_id", "start_word", "end_word", "first_doc_id", "first_start_word"],
         )
 
@@ -332,10 +402,41 @@ def exact_repeats(repeated: DataFrame, found: DataFrame, words: DataFrame) -> Da
     )
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def shared_passages(matches: DataFrame, words: DataFrame) -> DataFrame:
+    """Passages along the chains of ``matches`` (``doc_id``, ``at``, ``other_id``, ``other_at``)."""
+    kind = matches.schema["doc_id"].dataType.simpleString()
+    pairs = matches.select("doc_id", "at", "other_id", "other_at").repartition("doc_id")
+    linked = saved(pairs.sortWithinPartitions("doc_id", "other_id", "at", "other_at").mapInArrow(
+        _chain_documents,
+        f"doc_id {kind}, other_id {kind}, start int, size int, other_start int, other_size int, anchors binary",
+    ))
+    cut = lambda start, size: F.expr(f"substring(words, 2 * {start} + 1, 2 * {size})")
+    own = linked.join(words, "doc_id").withColumn("own_words", cut("start", "size")).drop("words")
+    both = own.join(words.withColumnRenamed("doc_id", "other_id"), "other_id").select(
+        "doc_id", "other_id", "start", "other_start", "anchors",
+        (F.col("doc_id") == F.col("other_id")).alias("same"),
+        F.col("own_words"), cut("other_start", "other_size").alias("other_words"),
+    ).withColumnRenamed("own_words", "words")
+    return both.mapInArrow(
+        _align_chains, f"doc_id {kind}, start_word int, end_word int, first_doc_id {kind}, first_start_word int"
+    )
+
+
+def unexplained(matches: DataFrame, found: DataFrame) -> DataFrame:
+    """The seeds (``doc_id``, ``seed``, ``at``) of ``matches`` that lie in no passage of ``found``."""
+    spans = found.select("doc_id", F.col("start_word").alias("at"), F.col("end_word").alias("end"))
+    rows = matches.select("doc_id", "seed", "at").unionByName(spans, allowMissingColumns=True)
+    reached = F.max("end").over(Window.partitionBy("doc_id").orderBy("at"))
+    rows = rows.withColumn("reached", F.coalesce(reached, F.lit(0)))
+    return rows.where(F.col("seed").isNotNull() & (F.col("reached") < F.col("at") + SEED_WORDS)).select("doc_id", "seed", "at")
+
+
+def repeated_passages(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Passages of ``MIN_WORDS`` words or more that occur earlier, in another document or the same.
 
     A passage with a larger edit inside comes as several pieces, which may be shorter.
+    Exact repeats are all found; an altered one may be missed where ``rounds``
+    or more earlier documents quote less than a passage of it.
     Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive, counted
     from 0), and where the passage occurs first: ``first_doc_id`` and
     ``first_start_word``. Passages of one document that overlap are returned
@@ -344,27 +445,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document. Other columns of ``docs`` are ignored.
     """
     docs = docs.where("doc_id is not null")
-    kind = docs.schema["doc_id"].dataType.simpleString()
     repeated = saved(with_first(saved(seeds(docs)), "seed"))
-    pairs = repeated.where(LATER).select("doc_id", "at", "other_id", "other_at").repartition("doc_id")
-    pairs = pairs.sortWithinPartitions("doc_id", "other_id", "at", "other_at")
-    linked = pairs.mapInArrow(
-        _chain_documents,
-        f"doc_id {kind}, other_id {kind}, start int, size int, other_start int, other_size int, anchors binary",
-    )
-    linked = saved(linked)
     words = saved(_short_words(docs))
-    cut = lambda start, size: F.expr(f"substring(words, 2 * {start} + 1, 2 * {size})")
-    own = linked.join(words, "doc_id").withColumn("own_words", cut("start", "size")).drop("words")
-    both = own.join(words.withColumnRenamed("doc_id", "other_id"), "other_id").select(
-        "doc_id", "other_id", "start", "other_start", "anchors",
-        (F.col("doc_id") == F.col("other_id")).alias("same"),
-        F.col("own_words"), cut("other_start", "other_size").alias("other_words"),
-    ).withColumnRenamed("own_words", "words")
-    found = both.mapInArrow(
-        _align_chains, f"doc_id {kind}, start_word int, end_word int, first_doc_id {kind}, first_start_word int"
-    )
-    found = saved(found)
+    found = saved(shared_passages(repeated.where(LATER), words))
+    matched = repeated
+    for _ in range(rounds - 1):
+        matched = saved(with_first(saved(unexplained(matched.where(LATER), found)), "seed"))
+        found = saved(found.unionByName(shared_passages(matched.where(LATER), words)))
     found = found.unionByName(exact_repeats(repeated, found, words))
     by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word", "first_doc_id")
     reached = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -167,6 +167,24 @@ def test_passages_with_larger_edits(spark):
     assert spans == [(2, 10, 52), (2, 57, 100), *pieces, (7, 61, 120), (8, 7, 67)]
 
 
+@pytest.mark.parametrize("quoted", [0, 30, 40])
+def test_edited_repeats_behind_a_document_that_quotes_parts(spark, quoted):
+    """Each passage has two copies that differ in a word; the first document holds only a part of it."""
+    words = iter(f"w{i}" for i in range(10**6))
+    fresh = lambda n: [next(words) for _ in range(n)]
+    quotes, texts = [], {}
+    for i in range(1, 201, 2):
+        passage = fresh(90)
+        at = i * 7 % (91 - quoted)
+        quotes += passage[at : at + quoted] + fresh(20)
+        texts[i] = fresh(20) + passage + fresh(20)
+        edited = i * 13 % 90
+        texts[i + 1] = fresh(20) + passage[:edited] + fresh(1) + passage[edited + 1 :] + fresh(20)
+    texts[0] = quotes
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} == set(range(2, 201, 2))
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Made-up texts: toxic ones hold some of a few invented insults."""
     pick = np.random.default_rng(4)
