@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Instants are read in UTC; adaptive execution
 # re-plans joins from runtime sizes and splits skewed shuffle partitions.
+# Batches for Python workers are bounded by size, since texts can be very long.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
