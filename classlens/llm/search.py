@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from classlens.llm.keyed_sums import MESSAGE, answer, joined, messages, partition_bits, with_replies
 from classlens.llm.saved import saved
 from classlens.llm.words import hashed_words, rows_of
+from classlens.session import configure
 
 K1, B = 1.2, 0.75
 SHARD_WORDS = 2_000_000  # words in a shard's documents
@@ -207,5 +208,6 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFr
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ten documents most like each document whose id is a multiple of 100."""
+    configure(spark)  # a batch for Python workers holds one shard, not all of a task
     docs = spark.read.parquet(f"{base}/documents.parquet")
     return top_documents(docs, docs.where("doc_id % 100 = 0"))
