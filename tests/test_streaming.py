@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from classlens import jobs
 from classlens.operators.current_state import KeyedTable
 from classlens.plans import centre, outreach
 from classlens.sources import read_stream, read_table
@@ -186,3 +187,16 @@ def test_a_small_update_writes_little(spark):
         written = spark.read.parquet(table.committed()[version]).count()
         assert written == (3000 if version in (1, current_state.COMPACT_EVERY) else 5)
     assert {r["k"]: (r["t"], r["text"]) for r in table.read().collect()} == expected
+
+
+def test_stream_jobs_read_tables_of_several_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-folders-")
+    names = ["tickets", "batches", "attendance", "student_sessions", "assessment_attempts"]
+    for name in names:
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    for job in (
+        jobs.stream_absence_calls,
+    ):
+        want = job(spark, data_dir("sf0.001")).collect()
+        assert want
+        assert_same_rows(job(spark, base).collect(), want, job.__name__)
