@@ -196,6 +196,7 @@ def test_stream_jobs_read_tables_of_several_files(spark):
         read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{base}/{name}.parquet")
     for job in (
         jobs.stream_absence_calls,
+        jobs.stream_assessment_completions,
     ):
         want = job(spark, data_dir("sf0.001")).collect()
         assert want
