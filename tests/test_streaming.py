@@ -197,6 +197,7 @@ def test_stream_jobs_read_tables_of_several_files(spark):
     for job in (
         jobs.stream_absence_calls,
         jobs.stream_assessment_completions,
+        jobs.stream_current_batches,
     ):
         want = job(spark, data_dir("sf0.001")).collect()
         assert want
