@@ -199,6 +199,7 @@ def test_stream_jobs_read_tables_of_several_files(spark):
         jobs.stream_assessment_completions,
         jobs.stream_current_batches,
         jobs.stream_latest_two_sessions,
+        jobs.stream_session_attendance_counts,
     ):
         want = job(spark, data_dir("sf0.001")).collect()
         assert want
