@@ -4,8 +4,9 @@ A shard holds the postings of some thousand documents and, for every term and
 every few documents, the largest weight the term has there. A query first
 adds up these maxima: no document of a group can score more than its group's
 sum. Groups are then scored best first, and all those whose bound is below
-the k-th score found so far are skipped (block-max WAND). Shards use the word
-statistics of the whole corpus, so their results merge exactly.
+the k-th score found so far, in this shard or those before, are skipped
+(block-max WAND). Shards use the word statistics of the whole corpus, so their
+results merge exactly.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from classlens.session import configure
 K1, B = 1.2, 0.75
 SHARD_WORDS = 2_000_000  # words in a shard's documents
 GROUP = 16  # documents that share a bound
-QUERY_BLOCK = 256
+QUERY_WORDS = 500_000  # words in queries that are answered together
+LANES = 16  # parts of the shards; a query gets its best documents from each
 TOP_K = 10
 
 
@@ -42,8 +44,8 @@ def _postings(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return words[at], rows[at], np.diff(np.append(at, len(words)))
 
 
-def _pack(limit: int, by_rows: bool):
-    """Pack documents into blocks of about ``limit`` words or exactly as many rows."""
+def _pack(limit: int):
+    """Pack documents into blocks of about ``limit`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, terms, rows, counts, sizes = [], [], [], [], []
@@ -68,7 +70,7 @@ def _pack(limit: int, by_rows: bool):
                 counts.append(count)
                 sizes.append(np.diff(offsets))
                 ids.append(batch["doc_id"].slice(first, len(offsets) - 1))
-                if (sum(map(len, ids)) if by_rows else sum(int(s.sum()) for s in sizes)) >= limit:
+                if sum(int(s.sum()) for s in sizes) >= limit:
                     yield block()
         if ids:
             yield block()
@@ -76,10 +78,10 @@ def _pack(limit: int, by_rows: bool):
     return run
 
 
-def _blocks(docs: DataFrame, limit: int, by_rows: bool) -> DataFrame:
+def _blocks(docs: DataFrame, limit: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"terms binary, rows binary, counts binary, sizes binary, doc_ids array<{kind}>, words long, block long"
-    return saved(docs.select("doc_id", "text").mapInArrow(_pack(limit, by_rows), schema))
+    return saved(docs.select("doc_id", "text").mapInArrow(_pack(limit), schema))
 
 
 def _document_counts(blocks: DataFrame, counted: bool, bits: int) -> DataFrame:
@@ -98,8 +100,11 @@ class Shard:
     """Postings of one shard, weighted, with the bounds of its groups."""
 
     def __init__(self, row: dict, mean_size: float):
-        terms, self.rows = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["rows"], np.uint32).astype(np.int64)
-        counts, sizes = np.frombuffer(row["counts"], np.uint32), np.frombuffer(row["sizes"], np.int64)
+        terms, self.rows = np.frombuffer(row["terms"].as_py(), np.uint64), np.frombuffer(row["rows"].as_py(), np.uint32).astype(np.int64)
+        counts, sizes = np.frombuffer(row["counts"].as_py(), np.uint32), np.frombuffer(row["sizes"].as_py(), np.int64)
+        self.ids = pa.concat_arrays([row["doc_ids"].values])  # a copy, so that the batch is let go
+        self.ranks = np.empty(len(self.ids), np.int64)  # these decide between equal scores
+        self.ranks[pc.array_sort_indices(self.ids).to_numpy()] = np.arange(len(self.ids))
         self.n = len(sizes)
         self.weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes / mean_size)[self.rows])
         group = self.rows // GROUP
@@ -112,8 +117,8 @@ class Shard:
         self.terms, first = np.unique(spans, return_index=True)
         self.spans = np.append(first, len(spans))
 
-    def search(self, terms: np.ndarray, idf: np.ndarray, k: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the best ``k`` documents; ``ranks`` decides between equal scores."""
+    def search(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of the best ``k`` documents that score ``least`` or more."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
         at, idf = at[known], idf[known]
@@ -122,7 +127,7 @@ class Shard:
         groups = self.groups[spans]
         bound = np.bincount(groups, idf * self.bounds[spans], -(-self.n // GROUP))
         scores = np.zeros(self.n)
-        todo, least, step = np.flatnonzero(bound > 0), 0.0, 4 * k
+        todo, step = np.flatnonzero((bound > 0) & (bound >= least * (1 - 1e-9))), 4 * k
         todo = todo[np.argsort(-bound[todo])]
         while len(todo):
             chosen = np.zeros(len(bound), bool)
@@ -132,11 +137,11 @@ class Shard:
             postings = _ranges(starts, ends)
             scores += np.bincount(self.rows[postings], np.repeat(idf[use], ends - starts) * self.weights[postings], self.n)
             if self.n > k:
-                least = np.partition(scores, -k)[-k]
+                least = max(least, np.partition(scores, -k)[-k])
             todo, step = todo[step:], 4 * step
             todo = todo[bound[todo] >= least * (1 - 1e-9)]  # an equal score may still win the tie
         found = np.flatnonzero((scores > 0) & (scores >= least))
-        found = found[np.lexsort((ranks[found], -scores[found]))][:k]
+        found = found[np.lexsort((self.ranks[found], -scores[found]))][:k]
         return found, scores[found]
 
 
@@ -145,6 +150,42 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+class Queries:
+    """A block of queries and the best documents of the shards they have visited."""
+
+    def __init__(self, row: dict, total: int, k: int):
+        terms, rows = np.frombuffer(row["asked_terms"].as_py(), np.uint64), np.frombuffer(row["asked_rows"].as_py(), np.uint32)
+        self.ids, self.k = pa.concat_arrays([row["query_ids"].values]), k
+        distinct, term = np.unique(terms, return_inverse=True)
+        n = (joined(row["replies"].as_py(), np.uint64) >> np.uint64(1)).astype(float)
+        idf = np.log(1 + (total - n + 0.5) / (n + 0.5))
+        term = term[np.argsort(rows, kind="stable")]
+        self.terms, self.idf = distinct[term], idf[term]
+        self.ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(self.ids))))
+        self.least = np.zeros(len(self.ids))  # scores that a further document has to reach
+        self.best = None
+
+    def visit(self, shard: Shard) -> None:
+        rows, scores, sizes = [], [], []
+        for a, b, least in zip(self.ends[:-1], self.ends[1:], self.least, strict=True):
+            found, values = shard.search(self.terms[a:b], self.idf[a:b], self.k, least)
+            rows.append(found)
+            scores.append(values)
+            sizes.append(len(found))
+        query = np.repeat(np.arange(len(sizes)), sizes)
+        new = pa.table({"query": query, "doc_id": shard.ids.take(pa.array(np.concatenate(rows))), "score": np.concatenate(scores)})
+        both = new if self.best is None else pa.concat_tables([self.best, new])
+        both = both.take(pc.sort_indices(both, [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]))
+        query, scores = both["query"].to_numpy(), both["score"].to_numpy()
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        self.least[query[place == self.k - 1]] = scores[place == self.k - 1]
+        self.best = both.filter(pa.array(place < self.k)).combine_chunks()
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        for batch in self.best.to_batches():
+            yield pa.RecordBatch.from_arrays([self.ids.take(batch["query"]), batch["doc_id"], batch["score"]], names=["query_id", "doc_id", "score"])
+
+
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` best documents for every query by BM25, over all of ``docs``.
 
@@ -155,51 +196,30 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFr
     ``doc_id``. Repeated rows are found each; other columns are ignored.
     """
     bits = partition_bits(docs.sparkSession)
-    shards, asked = _blocks(docs, SHARD_WORDS, False), _blocks(queries, QUERY_BLOCK, True)
+    # Each block of queries visits every shard, so there should be few of them.
+    shards, asked = _blocks(docs, SHARD_WORDS), _blocks(queries.select("doc_id", "text").hint("rebalance"), QUERY_WORDS)
     counts = answer(_document_counts(shards, True, bits).union(_document_counts(asked, False, bits)), counts=True)
-    n_docs, words, n_shards = shards.agg(F.sum(F.size("doc_ids")), F.sum("words"), F.count(F.lit(1))).first()
-    slots = F.explode(F.sequence(F.lit(0), F.lit(max(int(n_shards), 1) - 1)))
-    informed = with_replies(asked, counts, "replies").select("terms", "rows", "doc_ids", "replies", F.lit(1).alias("asks"), slots.alias("slot"))
-    numbers = shards.select("block", (F.row_number().over(Window.orderBy("block")) - 1).alias("slot"))
-    placed = shards.join(numbers, "block").select("terms", "rows", "counts", "sizes", "doc_ids", F.lit(0).alias("asks"), "slot")
-    # A shard is sent once and the queries follow it; joined, it would be copied for each block of them.
-    visits = placed.unionByName(informed, allowMissingColumns=True).repartition("slot").sortWithinPartitions("slot", "asks")
+    n_docs, words = shards.agg(F.sum(F.size("doc_ids")), F.sum("words")).first()
+    informed = saved(with_replies(asked, counts, "replies").select("block", "terms", "rows", "doc_ids", "replies"))
+    informed = informed.toDF("asking", "asked_terms", "asked_rows", "query_ids", "replies")
+    # Both sides are read from files for each pair of their partitions, so no copies are shuffled.
+    visits = shards.drop("words").coalesce(LANES).crossJoin(informed)
     mean_size, total = (words or 0) / max(n_docs or 0, 1) or 1.0, n_docs or 0
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot = None
+        block, asking = None, {}
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                if not row["asks"][0].as_py():
-                    slot, ids = row["slot"][0].as_py(), row["doc_ids"].flatten()
-                    ranks = np.empty(len(ids), np.int64)
-                    ranks[pc.array_sort_indices(ids).to_numpy()] = np.arange(len(ids))
-                    shard = Shard({c: row[c][0].as_py() for c in ("terms", "rows", "counts", "sizes")}, mean_size)
-                if not row["asks"][0].as_py() or row["slot"][0].as_py() != slot:  # without documents there is no shard
-                    continue
-                terms, rows = np.frombuffer(row["terms"][0].as_py(), np.uint64), np.frombuffer(row["rows"][0].as_py(), np.uint32)
-                distinct, term = np.unique(terms, return_inverse=True)
-                n = (joined(row["replies"][0].as_py(), np.uint64) >> np.uint64(1)).astype(float)
-                idf = np.log(1 + (total - n + 0.5) / (n + 0.5))
-                order = np.argsort(rows, kind="stable")
-                ends = np.searchsorted(rows[order], np.arange(len(row["doc_ids"].flatten()) + 1))
-                found, scores, query = [], [], []
-                for q, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                    own = term[order[a:b]]
-                    docs_found, values = shard.search(distinct[own], idf[own], k, ranks)
-                    found.append(docs_found)
-                    scores.append(values)
-                    query.append(np.full(len(docs_found), q))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        row["doc_ids"].flatten().take(pa.array(np.concatenate(query))),
-                        ids.take(pa.array(np.concatenate(found))),
-                        pa.array(np.concatenate(scores)),
-                    ],
-                    names=["query_id", "doc_id", "score"],
-                )
+                row = {name: batch[name][i] for name in batch.schema.names}
+                if row["block"].as_py() != block:
+                    block, shard = row["block"].as_py(), Shard(row, mean_size)
+                name = row["asking"].as_py()
+                if name not in asking:
+                    asking[name] = Queries(row, total, k)
+                asking[name].visit(shard)
+        for queries in asking.values():
+            yield from queries.found()
 
     best = visits.mapInArrow(search, f"query_id {kind}, doc_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")

@@ -1,13 +1,17 @@
 """Operators that use statistics of the whole corpus, against plain Python."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from classlens.llm import host_reputation, language_model, mixing, passages, search, toxicity
+from classlens.llm.saved import saved
 
 
 def test_search_matches_scoring_every_document(docs, texts):
@@ -204,3 +208,26 @@ def test_toxicity_of_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 5000)], "doc_id long, text string")
     assert {r["predicted"] for r in toxicity.score(odd, model).collect()} == {0}
     assert toxicity.score(odd, toxicity.fit(odd, table.select("doc_id", "toxic").limit(0))).count() == 3
+
+
+def test_saved_tables_bound_what_is_held_of_large_rows(spark):
+    def large(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"data": [os.urandom(2 << 20) for _ in range(batch.num_rows)]})
+
+    rows = saved(spark.range(30).coalesce(1).mapInArrow(large, "data binary"))
+    (path,) = rows.inputFiles()
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    sizes = [groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)]
+    assert max(sizes) < 24 << 20
+    assert rows.where(F.length("data") == 2 << 20).count() == 30
+
+
+def test_search_keeps_the_best_over_many_shards(docs, monkeypatch):
+    queries = docs.where("doc_id % 10 = 0")
+    want = search.top_documents(docs, queries, 3).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "SHARD_WORDS", 200)
+    monkeypatch.setattr(search, "QUERY_WORDS", 100)
+    got = search.top_documents(docs, queries, 3).orderBy("query_id", "rank").collect()
+    assert want and [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r.score for r in got] == pytest.approx([r.score for r in want])
