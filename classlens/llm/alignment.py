@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from classlens.llm.bpe import vocabulary_path
 from classlens.llm.saved import saved
+from classlens.session import configure
 
 BLOCK_BYTES = 1 << 22  # of text aligned at once, or one longer text
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -310,5 +311,6 @@ def alignments(docs: DataFrame, first_file: str, second_file: str, block_bytes:
 
 def document_alignments(spark: SparkSession, base: str) -> DataFrame:
     """Token alignment of every document under two public vocabularies."""
+    configure(spark)  # a batch for Python workers holds a block or two, not most of a task
     docs = spark.read.parquet(f"{base}/documents.parquet")
     return alignments(docs, vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))

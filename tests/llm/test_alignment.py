@@ -81,3 +81,16 @@ def test_given_documents(spark):
 
 def test_no_documents(docs):
     assert alignment.alignments(docs.limit(0), *map(vocabulary_path, FILES)).count() == 0
+
+
+def test_document_alignments_bound_batches_for_python(spark, tmp_path):
+    spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(64 << 20))
+    try:
+        rows = alignment.document_alignments(spark, str(tmp_path)).collect()
+        assert int(spark.conf.get(setting)) <= 4 << 20
+    finally:
+        spark.conf.set(setting, before)
+    assert len(rows) == 2
