@@ -22,6 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_COLUMNS = ["run_start", "run_end", "run_length"]
+ROWS_PER_TASK = 250_000  # that a task sorts at a time, on average
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """So many partitions that each gets about ``ROWS_PER_TASK`` of ``rows``.
+
+    Counts the rows, which for a table in files takes only their footers.
+    """
+    return -(-rows.count() // ROWS_PER_TASK) or 1
 
 
 def day_bucket(time: str, bucket: str = "day") -> Column:
@@ -37,6 +46,7 @@ def runs_of(
     member: Column,
     bucket: str = "day",
     bucket_col: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Maximal stretches of consecutive rows per key for which ``member`` holds.
 
@@ -47,7 +57,9 @@ def runs_of(
     ``bucket_col`` names a column of ``rows`` already holding
     ``day_bucket(time, bucket)``. Callers that deduplicate rows first can then
     hash-partition by ``(key, bucket_col)`` once, and the deduplication and
-    the windows here share that shuffle.
+    the windows here share that shuffle. ``partitions`` (see
+    ``partitions_for``) is the number of parts in which keys are lined up;
+    without it the session's setting holds, however many rows there are.
     """
     ordering = [F.col(c).asc_nulls_first() for c in order]
     marked = rows.withColumn("_member", F.coalesce(member, F.lit(False)))
@@ -81,6 +93,8 @@ def runs_of(
     edges = islands.where(F.col("_left") | F.col("_right")).withColumn(
         "_pos", F.when(F.col("_left"), 0).otherwise(1)
     )
+    if partitions:
+        edges = edges.repartition(partitions, key)
     chain = Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_first(), "_pos")
     continues = (
         F.col("_member") & F.col("_left")

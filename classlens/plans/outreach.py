@@ -421,7 +421,7 @@ def approx_called_students_by_grade(tickets: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def _distinct_student_days(sessions: DataFrame) -> DataFrame:
+def _distinct_student_days(sessions: DataFrame, partitions: int) -> DataFrame:
     """Distinct completed batch session rows of known students, with their
     local day in ``_day``, hash-partitioned by (student, day).
 
@@ -435,7 +435,7 @@ def _distinct_student_days(sessions: DataFrame) -> DataFrame:
         .where(F.col("lead_id").isNotNull())
         .select("lead_id", "start_time_ist", "session_id", "is_present", "batch_id", "teacher_id",
                 "session_type", "session_status", day_bucket("start_time_ist").alias("_day"))
-        .repartition("lead_id", "_day")
+        .repartition(partitions, "lead_id", "_day")
         .distinct()
         .select(F.col("lead_id").alias("student_id"), "start_time_ist", "session_id", "is_present", "_day")
     )
@@ -448,9 +448,10 @@ def absence_streak_runs(sessions: DataFrame) -> DataFrame:
     session id, then attendance with NULL first; a present or NULL mark ends
     a run.
     """
-    from classlens.operators.runs import runs_of
+    from classlens.operators.runs import partitions_for, runs_of
 
-    rows = _distinct_student_days(sessions)
+    partitions = partitions_for(sessions)
+    rows = _distinct_student_days(sessions, partitions)
     runs = runs_of(
         rows,
         key="student_id",
@@ -458,6 +459,7 @@ def absence_streak_runs(sessions: DataFrame) -> DataFrame:
         time="start_time_ist",
         member=F.coalesce(F.col("is_present") == 0, F.lit(False)),
         bucket_col="_day",
+        partitions=partitions,
     )
     return runs.where(F.col("run_length") >= 2).select(
         "student_id",
@@ -595,9 +597,10 @@ def student_online_streaks(sessions: DataFrame) -> DataFrame:
     unmarked session ends a run. Students who attended none have a longest
     run of 0 and NULL run bounds.
     """
-    from classlens.operators.runs import runs_of
+    from classlens.operators.runs import partitions_for, runs_of
 
-    rows = _distinct_student_days(sessions)
+    partitions = partitions_for(sessions)
+    rows = _distinct_student_days(sessions, partitions)
     totals = rows.groupBy("student_id").agg(
         F.count("*").alias("completed_sessions"),
         F.count_if(F.col("is_present") == 1).alias("attended_sessions"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from classlens.functions.time import local_midnight
 from classlens.operators.adjacent import with_adjacent
 from classlens.operators.nearest import neighbours
+from classlens.operators.runs import partitions_for
 from classlens.plans.outreach import BATCH_SESSION, _distinct_student_days, absence_calls, completed_batch_sessions
 
 ACTIVE_DAYS = 15
@@ -141,7 +142,7 @@ def absence_streaks(sessions: DataFrame) -> DataFrame:
     ``absence_streak_runs``.
     """
     rows = with_adjacent(
-        _distinct_student_days(sessions),
+        _distinct_student_days(sessions, partitions_for(sessions)),
         key="student_id",
         order=["start_time_ist", "session_id", "is_present"],
         payload=["start_time_ist", "is_present"],
