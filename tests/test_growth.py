@@ -18,7 +18,7 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("report", [outreach.absence_streak_runs])
+@pytest.mark.parametrize("report", [outreach.absence_streak_runs, outreach.student_online_streaks])
 def test_streaks_are_split_by_the_number_of_rows(spark, monkeypatch, capsys, report):
     start = dt.datetime(2025, 8, 1, 16)
     rows = [
