@@ -126,9 +126,11 @@ def overlapping_intervals(
     )
 
 
-def clashing(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+def clashing(rows: DataFrame, spans: DataFrame, key: str, payload: Sequence[str] = ()) -> DataFrame:
     """Rows that overlap a span of their key in time, once for each such span and day.
 
+    Each comes with the span's columns ``payload``.
+
     Both have ``starts`` and ``ends``. Spans with ``touching`` also clash with
     rows that only share an end point with them. Rows and spans meet by
     ``(key, day)``, so a row is only compared with spans of its own days;
@@ -147,9 +149,10 @@ def clashing(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
             F.col("starts").alias("_from"),
             F.col("ends").alias("_to"),
             "touching",
+            *payload,
             days(F.greatest("starts", "_first"), F.least("ends", "_last")).alias("_day"),
         )
     )
     inside = (F.col("_from") < F.col("ends")) & (F.col("_to") > F.col("starts"))
     touches = F.col("touching") & (F.col("_from") <= F.col("ends")) & (F.col("_to") >= F.col("starts"))
-    return by_day.join(laid_out, [key, "_day"]).where(inside | touches).select(*rows.columns)
+    return by_day.join(laid_out, [key, "_day"]).where(inside | touches).select(*rows.columns, *payload)

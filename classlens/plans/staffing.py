@@ -33,11 +33,24 @@ def substitute_trainers(batch_sessions: DataFrame, trainer_leaves: DataFrame) ->
 
     taught = batch_sessions.where((F.col("session_status") == "completed") & F.col("teacher_id").isNotNull())
     knows = taught.groupBy("module_id", F.col("teacher_id").alias("candidate_id")).agg(F.count("*").alias("module_sessions"))
-    candidates = uncovered.join(knows, "module_id").where("candidate_id <> teacher_id")
 
     busy = live.select(F.col("teacher_id").alias("candidate_id"), "starts", "ends", F.lit(False).alias("touching"))
     away = leaves.select(F.col("teacher_id").alias("candidate_id"), F.col("leave_start_date").alias("starts"),
                          F.col("leave_end_date").alias("ends"), F.lit(True).alias("touching"))
-    taken = clashing(candidates.select("session_id", "candidate_id", "starts", "ends"), busy.unionByName(away), "candidate_id")
-    free = candidates.join(taken.select("session_id", "candidate_id").distinct(), ["session_id", "candidate_id"], "left_anti")
-    return free.select("session_id", "teacher_id", "candidate_id", "module_sessions")
+    spans = busy.unionByName(away).join(knows.drop("module_sessions"), "candidate_id")
+    taken = clashing(uncovered, spans, "module_id", ["candidate_id"]).where("candidate_id <> teacher_id")
+    taken = taken.groupBy("session_id").agg(F.collect_set("candidate_id").alias("_taken"))
+
+    # Sessions times candidates can be far more than all else, so these pairs
+    # are formed last and are neither shuffled nor sorted. What is sent to
+    # every task has one entry for each module and trainer.
+    everyone = knows.groupBy("module_id").agg(F.collect_list("candidate_id").alias("_all"))
+    free = F.array_except("_all", F.coalesce("_taken", F.array().cast("array<bigint>")))
+    return (
+        uncovered.join(taken, "session_id", "left")
+        .join(F.broadcast(everyone), "module_id")
+        .select("session_id", "teacher_id", "module_id", F.explode(free).alias("candidate_id"))
+        .where("candidate_id <> teacher_id")
+        .join(F.broadcast(knows), ["module_id", "candidate_id"])
+        .select("session_id", "teacher_id", "candidate_id", "module_sessions")
+    )
