@@ -711,10 +711,10 @@ def centre_dataset(
 
     Rows multiply by design (topics, students, assessment attempts, courses
     sharing a module, repeated scores, trainer record variants, overlapping
-    leaves); nothing is deduplicated at the end. Only narrow lesson rows pass
-    through the joins that multiply rows; the wide session-level columns,
-    such as comments of several KB, are attached by one final join on the
-    session id instead of being copied through every shuffle.
+    leaves); nothing is deduplicated at the end. Rows multiply only after the
+    last shuffle: before it, a student's worksheets and attempts travel as
+    lists, and wide session-level columns, such as comments of several KB, are
+    attached by a join on the session id.
     """
     held = held_sessions(batch_sessions, batches)
     bs = lessons(held, lms_catalog)
@@ -773,19 +773,40 @@ def centre_dataset(
         F.col("student_id").alias("_ws_sid"), F.col("topic_id").alias("_ws_tid"), "worksheet_id", "worksheet_score"
     )
 
+    # What a student did for a module is one row with two lists.
+    topics = narrow.select(F.col("module_id").alias("_r_mid"), F.col("topic_id").alias("_ws_tid")).distinct()
+    offered = aamd.select(F.col("aa_module_id").alias("_r_mid"), F.col("aa_assessment_id").alias("ca_assessment_id")).distinct()
+    worksheet, attempt = F.struct("_ws_tid", "worksheet_id", "worksheet_score"), F.struct(*cad.drop("_ca_uid").columns)
+    records = (
+        ws.join(F.broadcast(topics), "_ws_tid")
+        .select(F.col("_ws_sid").alias("_r_uid"), "_r_mid", worksheet.alias("_worksheet"))
+        .unionByName(
+            cad.join(F.broadcast(offered), "ca_assessment_id")
+            .select(F.col("_ca_uid").alias("_r_uid"), "_r_mid", attempt.alias("_attempt")),
+            allowMissingColumns=True,
+        )
+        .groupBy("_r_uid", "_r_mid")
+        .agg(F.collect_list("_worksheet").alias("_worksheets"), F.collect_list("_attempt").alias("_attempts"))
+    )
+    modules = held.select(F.col("session_id").alias("_m_sid"), F.col("module_id").alias("_m_mid")).distinct()
+    marks = (
+        sa.join(modules, F.col("_sa_sid") == F.col("_m_sid"))
+        .join(records, (F.col("sa_student_id") == F.col("_r_uid")) & F.col("_m_mid").eqNullSafe(F.col("_r_mid")), "left")
+        .drop("_m_sid", "_m_mid", "_r_uid", "_r_mid")
+    )
+
+    # All large joins here are by session. Curriculum tables are small, so
+    # rows multiply by courses and assessments without another shuffle.
     out = (
         narrow.join(tr, F.col("teacher_id") == F.col("_t_tid"), "left")
         .join(leave, F.col("session_id") == F.col("_l_sid"), "left")
-        .join(seq, (F.col("module_id") == F.col("_q_mid")) & (F.col("topic_id") == F.col("_q_tid")), "left")
-        .join(aamd, F.col("module_id") == F.col("aa_module_id"), "left")
-        .join(sa, F.col("session_id") == F.col("_sa_sid"), "left")
-        .join(
-            cad,
-            (F.col("aa_assessment_id") == F.col("ca_assessment_id")) & (F.col("sa_student_id") == F.col("_ca_uid")),
-            "left",
-        )
-        .join(ws, (F.col("sa_student_id") == F.col("_ws_sid")) & (F.col("topic_id") == F.col("_ws_tid")), "left")
+        .join(marks, F.col("session_id") == F.col("_sa_sid"), "left")
         .join(sessions, F.col("session_id") == F.col("_s_sid"))
+        .join(F.broadcast(seq), (F.col("module_id") == F.col("_q_mid")) & (F.col("topic_id") == F.col("_q_tid")), "left")
+        .join(F.broadcast(aamd), F.col("module_id") == F.col("aa_module_id"), "left")
+        .withColumn("_attempt", F.explode_outer(F.filter("_attempts", lambda x: x["ca_assessment_id"] == F.col("aa_assessment_id"))))
+        .withColumn("_worksheet", F.explode_outer(F.filter("_worksheets", lambda x: x["_ws_tid"] == F.col("topic_id"))))
+        .select("*", "_attempt.*", "_worksheet.*")
     )
     refreshed = F.lit(refreshed_at).cast("timestamp_ntz") if refreshed_at else to_local_time(F.current_timestamp())
     c = F.col

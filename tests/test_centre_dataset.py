@@ -85,3 +85,16 @@ def test_centre_dataset(spark):
         (10, held, first, "5", "Numbers", 1, "Tara", "Absent", 1, 1, "open-Unit", REFRESHED),
         (11, first, first, "5", None, None, "Tara", "Present", 1, 1, None, REFRESHED),
     ]
+
+
+def test_rows_of_assessments_are_not_shuffled(spark, capsys):
+    """Attempts and worksheets meet lessons without sending a row for each assessment through a shuffle."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        centre.centre_dataset(*_tables(spark)).explain()
+    finally:
+        spark.conf.set(setting, before)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not [line for line in shuffles if "aa_assessment_id" in line or "topic_id" in line and "student_id" in line]
