@@ -1,12 +1,12 @@
 """Exact BM25 top-k search over an inverted index in shards.
 
-A shard holds the postings of some thousand documents and, for every term and
-every few documents, the largest weight the term has there. A query first
-adds up these maxima: no document of a group can score more than its group's
-sum. Groups are then scored best first, and all those whose bound is below
-the k-th score found so far, in this shard or those before, are skipped
-(block-max WAND). Shards use the word statistics of the whole corpus, so their
-results merge exactly.
+A shard holds the postings of some thousand documents. Most of what two texts
+share are the few words that most texts have, so these are kept as a matrix,
+and one product scores them for many queries and all documents of a shard.
+Postings add the rarer words. Such sums are slightly rounded; documents that
+could still be among a query's best, given the k-th score found so far in this
+shard or those before, are then scored exactly. Shards use the word statistics
+of the whole corpus, so their results merge exactly.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ from classlens.session import configure
 
 K1, B = 1.2, 0.75
 SHARD_WORDS = 2_000_000  # words in a shard's documents
-GROUP = 16  # documents that share a bound
+FREQUENT = 512  # words of a shard that are scored by a matrix product
+CELLS = 1 << 22  # of a matrix, at most
+ROUNDED = 1e-4  # more than sums of single precision can be off, as a share
 QUERY_WORDS = 500_000  # words in queries that are answered together
-LANES = 16  # parts of the shards; a query gets its best documents from each
+ASKED_TOGETHER = 8  # blocks of queries that visit a shard while it is in memory
+LANES = 32  # parts of the shards; a query gets its best documents from each
 TOP_K = 10
 
 
@@ -96,8 +99,13 @@ def _document_counts(blocks: DataFrame, counted: bool, bits: int) -> DataFrame:
     return blocks.select("block", "terms").mapInArrow(run, MESSAGE)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 class Shard:
-    """Postings of one shard, weighted, with the bounds of its groups."""
+    """Weighted postings of one shard, by term and by document, and the matrix of its frequent terms."""
 
     def __init__(self, row: dict, mean_size: float):
         terms, self.rows = np.frombuffer(row["terms"].as_py(), np.uint64), np.frombuffer(row["rows"].as_py(), np.uint32).astype(np.int64)
@@ -107,47 +115,51 @@ class Shard:
         self.ranks[pc.array_sort_indices(self.ids).to_numpy()] = np.arange(len(self.ids))
         self.n = len(sizes)
         self.weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes / mean_size)[self.rows])
-        group = self.rows // GROUP
         new = np.ones(len(terms), bool)
-        new[1:] = (terms[1:] != terms[:-1]) | (group[1:] != group[:-1])
-        self.starts = np.append(np.flatnonzero(new), len(terms))  # postings of one term in one group
-        self.groups = group[self.starts[:-1]]
-        self.bounds = np.maximum.reduceat(self.weights, self.starts[:-1]) if len(terms) else np.empty(0)
-        spans = terms[self.starts[:-1]]
-        self.terms, first = np.unique(spans, return_index=True)
-        self.spans = np.append(first, len(spans))
-
-    def search(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        new[1:] = terms[1:] != terms[:-1]
+        self.starts = np.append(np.flatnonzero(new), len(terms))  # postings of each term
+        self.terms, held = terms[self.starts[:-1]], np.diff(self.starts)
+
+        size = min(FREQUENT, CELLS // max(self.n, 1), len(held))
+        frequent = np.argpartition(-held, size - 1)[:size] if size else np.empty(0, np.int64)
+        self.columns = np.full(len(held), -1)  # of the matrix, for each term
+        self.columns[frequent] = np.arange(size)
+        self.matrix = np.zeros((size, self.n), np.float32)
+        postings = _ranges(self.starts[frequent], self.starts[frequent + 1])
+        self.matrix[np.repeat(np.arange(size), held[frequent]), self.rows[postings]] = self.weights[postings]
+
+        order = np.argsort(self.rows.astype(np.uint16) if self.n <= 1 << 16 else self.rows, kind="stable")
+        self.row_terms, self.row_weights = np.repeat(np.arange(len(held)), held)[order], self.weights[order]
+        self.row_starts = np.append(0, np.cumsum(np.bincount(self.rows, minlength=self.n)))
+        self.asked = np.zeros(len(held))  # the current query's weight of each term
+
+    def add_rare(self, scores: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> None:
+        """Add to each document's score what its postings of ``terms`` are worth."""
+        starts, ends = self.starts[terms], self.starts[terms + 1]
+        postings = _ranges(starts, ends)
+        scores += np.bincount(self.rows[postings], np.repeat(idf, ends - starts) * self.weights[postings], self.n)
+
+    def exact(self, rows: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """Scores of some documents, summed in full precision and in the order of terms."""
+        starts, ends = self.row_starts[rows], self.row_starts[rows + 1]
+        postings = _ranges(starts, ends)
+        self.asked[terms] = idf
+        worth = self.asked[self.row_terms[postings]] * self.row_weights[postings]
+        self.asked[terms] = 0
+        return np.bincount(np.repeat(np.arange(len(rows)), ends - starts), worth, len(rows))
+
+    def best(self, rounded: np.ndarray, terms: np.ndarray, idf: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of the best ``k`` documents that score ``least`` or more."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, idf = at[known], idf[known]
-        spans = _ranges(self.spans[at], self.spans[at + 1])
-        idf = np.repeat(idf, self.spans[at + 1] - self.spans[at])
-        groups = self.groups[spans]
-        bound = np.bincount(groups, idf * self.bounds[spans], -(-self.n // GROUP))
-        scores = np.zeros(self.n)
-        todo, step = np.flatnonzero((bound > 0) & (bound >= least * (1 - 1e-9))), 4 * k
-        todo = todo[np.argsort(-bound[todo])]
-        while len(todo):
-            chosen = np.zeros(len(bound), bool)
-            chosen[todo[:step]] = True
-            use = chosen[groups]
-            starts, ends = self.starts[spans[use]], self.starts[spans[use] + 1]
-            postings = _ranges(starts, ends)
-            scores += np.bincount(self.rows[postings], np.repeat(idf[use], ends - starts) * self.weights[postings], self.n)
-            if self.n > k:
-                least = max(least, np.partition(scores, -k)[-k])
-            todo, step = todo[step:], 4 * step
-            todo = todo[bound[todo] >= least * (1 - 1e-9)]  # an equal score may still win the tie
-        found = np.flatnonzero((scores > 0) & (scores >= least))
-        found = found[np.lexsort((self.ranks[found], -scores[found]))][:k]
-        return found, scores[found]
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    sizes = ends - starts
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        found = np.flatnonzero((rounded > 0) & (rounded >= least * (1 - ROUNDED)))
+        if len(found) > k:  # an equal score may still win the tie
+            near = rounded[found]
+            found = found[near >= np.partition(near, -k)[-k] * (1 - ROUNDED)]
+        if not len(found):
+            return found, np.empty(0)
+        scores = self.exact(found, terms, idf)
+        order = np.lexsort((self.ranks[found], -scores))[:k]
+        order = order[scores[order] >= least]
+        return found[order], scores[order]
 
 
 class Queries:
@@ -156,23 +168,40 @@ class Queries:
     def __init__(self, row: dict, total: int, k: int):
         terms, rows = np.frombuffer(row["asked_terms"].as_py(), np.uint64), np.frombuffer(row["asked_rows"].as_py(), np.uint32)
         self.ids, self.k = pa.concat_arrays([row["query_ids"].values]), k
-        distinct, term = np.unique(terms, return_inverse=True)
+        self.terms, term = np.unique(terms, return_inverse=True)
         n = (joined(row["replies"].as_py(), np.uint64) >> np.uint64(1)).astype(float)
-        idf = np.log(1 + (total - n + 0.5) / (n + 0.5))
-        term = term[np.argsort(rows, kind="stable")]
-        self.terms, self.idf = distinct[term], idf[term]
+        self.idf = np.log(1 + (total - n + 0.5) / (n + 0.5))
+        self.words = term[np.argsort(rows, kind="stable")]  # the terms of each query, in order
         self.ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(self.ids))))
         self.least = np.zeros(len(self.ids))  # scores that a further document has to reach
         self.best = None
 
+    def search(self, shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the rows and scores of its best documents in a shard."""
+        places = np.searchsorted(shard.terms, self.terms)
+        known = np.append(shard.terms, np.uint64(0))[places] == self.terms
+        known &= places < len(shard.terms)
+        step = max(1, CELLS // max(shard.n, FREQUENT))
+        for first in range(0, len(self.ids), step):
+            ends = self.ends[first : first + step + 1]
+            words = self.words[ends[0] : ends[-1]]
+            held = known[words]
+            query = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[held]
+            terms, idf = places[words[held]], self.idf[words[held]]
+            column = shard.columns[terms]
+            frequent, rare = column >= 0, column < 0
+            asked = np.zeros((len(ends) - 1, len(shard.matrix)), np.float32)
+            asked[query[frequent], column[frequent]] = idf[frequent]
+            scores = asked @ shard.matrix
+            cuts = np.searchsorted(query, np.arange(len(ends))).tolist()
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                some = rare[a:b]
+                shard.add_rare(scores[i], terms[a:b][some], idf[a:b][some])
+                yield shard.best(scores[i], terms[a:b], idf[a:b], self.k, self.least[first + i])
+
     def visit(self, shard: Shard) -> None:
-        rows, scores, sizes = [], [], []
-        for a, b, least in zip(self.ends[:-1], self.ends[1:], self.least, strict=True):
-            found, values = shard.search(self.terms[a:b], self.idf[a:b], self.k, least)
-            rows.append(found)
-            scores.append(values)
-            sizes.append(len(found))
-        query = np.repeat(np.arange(len(sizes)), sizes)
+        rows, scores = zip(*self.search(shard), strict=True)
+        query = np.repeat(np.arange(len(rows)), [len(found) for found in rows])
         new = pa.table({"query": query, "doc_id": shard.ids.take(pa.array(np.concatenate(rows))), "score": np.concatenate(scores)})
         both = new if self.best is None else pa.concat_tables([self.best, new])
         both = both.take(pc.sort_indices(both, [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]))
@@ -202,6 +231,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFr
     n_docs, words = shards.agg(F.sum(F.size("doc_ids")), F.sum("words")).first()
     informed = saved(with_replies(asked, counts, "replies").select("block", "terms", "rows", "doc_ids", "replies"))
     informed = informed.toDF("asking", "asked_terms", "asked_rows", "query_ids", "replies")
+    informed = informed.coalesce(-(-informed.count() // ASKED_TOGETHER) or 1)
     # Both sides are read from files for each pair of their partitions, so no copies are shuffled.
     visits = shards.drop("words").coalesce(LANES).crossJoin(informed)
     mean_size, total = (words or 0) / max(n_docs or 0, 1) or 1.0, n_docs or 0

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -231,3 +232,21 @@ def test_search_keeps_the_best_over_many_shards(docs, monkeypatch):
     got = search.top_documents(docs, queries, 3).orderBy("query_id", "rank").collect()
     assert want and [r[:3] for r in got] == [r[:3] for r in want]
     assert [r.score for r in got] == pytest.approx([r.score for r in want])
+
+
+def test_search_reads_few_postings_of_frequent_words(monkeypatch):
+    """Queries that share only common words with most documents need not read all their postings."""
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices([f"w{i}" for i in range(90)], k=60)) for _ in range(600)]
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(600), "text": texts})
+    (block,) = search._pack(search.SHARD_WORDS)(iter([docs]))
+    row = {name: block[name][0] for name in block.schema.names}
+    holders = np.unique(np.frombuffer(row["terms"].as_py(), np.uint64), return_counts=True)[1]
+    monkeypatch.setattr(search, "joined", lambda replies, kind: holders.astype(kind) << np.uint64(1))
+    asked = {"asked_terms": row["terms"], "asked_rows": row["rows"], "query_ids": row["doc_ids"], "replies": row["terms"]}
+    shard, queries, read = search.Shard(row, 60.0), search.Queries(asked, 600, 5), []
+    ranges = search._ranges
+    monkeypatch.setattr(search, "_ranges", lambda starts, ends: read.append(int((ends - starts).sum())) or ranges(starts, ends))
+    queries.visit(shard)
+    assert queries.best["doc_id"].to_pylist()[::5] == list(range(600))  # each text is most like itself
+    assert sum(read) < 600 * holders.sum() / 20
