@@ -4,10 +4,10 @@ Both tokenizers spell the whole text, so token ends that fall on one byte cut
 it into groups that correspond. The pairs of ids that meet in groups, counted
 over the corpus, say how one vocabulary translates into the other.
 
-After a text is tokenised as a whole, places where both vocabularies start a
-token with a space split it into windows, mostly of one word. Equal windows
-align alike, so each distinct pair of id tuples in a block of documents is
-aligned once, all of them together, and then looked up.
+No token of either vocabulary reaches from a word over the space behind it, so
+texts are cut there into windows, mostly of one word. Equal windows have equal
+tokens, whatever stands around them: each distinct one in a block of documents
+is tokenised and aligned once, all of them together, and then looked up.
 
 Counts cover all documents without bringing them together: each block of
 documents sends every id pair it holds once, with its number of documents,
@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +38,9 @@ from classlens.session import configure
 
 BLOCK_BYTES = 1 << 22  # of text aligned at once, or one longer text
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A window goes from a space to the next one that follows a word. Spaces after other white
+# space, and one at the end of the text, stay with what is before them.
+WINDOWS = re.compile(r" (?:[^ ]++|(?<=\s) | \Z)*+").findall
 PAIR = np.int64(1) << np.int64(32)  # a pair of ids is one number: first * PAIR + second
 
 
@@ -46,16 +51,37 @@ def _symbol_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Tokens(NamedTuple):
+    """Token ids of one vocabulary, list after list, with the number in each list."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Tokens:
+        return Tokens(self.ids[np.repeat(kept, self.counts)], self.counts[kept])
+
+
+def _joined(lists: list[list[int]]) -> Tokens:
+    counts = np.array([len(x) for x in lists], np.int64)
+    return Tokens(np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts)
+
+
 class Spelling:
-    """The bytes of each token id: their number, and whether they start with a space."""
+    """The bytes of each token id and their number."""
 
     def __init__(self, tokens: dict[int, bytes]):
         self.bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.sizes = np.array([len(t) for t in self.bytes])
-        self.spaced = np.array([t.startswith(b" ") for t in self.bytes])
 
-    def text(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def same(self, tokens: Tokens, texts: list[bytes]) -> np.ndarray:
+        """Which lists of tokens spell their text."""
+        spelled = np.frombuffer(b"".join(map(self.bytes.__getitem__, tokens.ids.tolist())), np.uint8)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        found = np.bincount(np.repeat(np.arange(len(texts)), tokens.counts), self.sizes[tokens.ids], len(texts)).astype(np.int64)
+        same = found == sizes
+        wrong = spelled[np.repeat(same, found)] != np.frombuffer(b"".join(texts), np.uint8)[np.repeat(same, sizes)]
+        same[np.repeat(np.flatnonzero(same), sizes[same])[wrong]] = False
+        return same
 
 
 class ByteLevel:
@@ -73,8 +99,8 @@ class ByteLevel:
         self.model = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.spelling = Spelling({i: t for t, i in ranks.items()})
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode_ordinary(text)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return list(map(self.model.encode_ordinary, texts))
 
 
 class Pieces:
@@ -87,9 +113,10 @@ class Pieces:
         piece = lambda i: self.model.id_to_piece(i)
         spelled = lambda i: bytes([int(piece(i)[1:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode()
         self.spelling = Spelling({i: spelled(i) for i in range(len(self.model))})
+        self.within_words = not any(b" " in token.lstrip(b" ") for token in self.spelling.bytes)
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
 
 def _expand(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -98,16 +125,6 @@ def _expand(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-class Tokens(NamedTuple):
-    """Token ids of one vocabulary, list after list, with the number in each list."""
-
-    ids: np.ndarray
-    counts: np.ndarray
-
-    def chosen(self, lists: np.ndarray) -> Tokens:
-        return Tokens(self.ids[_expand(self.counts, lists)], self.counts[lists])
-
-
 class Windows(NamedTuple):
     """Aligned windows: their groups as text, the number of groups, and the id pairs within groups."""
 
@@ -124,30 +141,29 @@ class Aligner:
         self.first, self.second = first, second
         size = max(len(first.spelling.bytes), len(second.spelling.bytes))
         self.shown = [f"{i}{mark}" for i in range(size) for mark in ",|;"]
-
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of both vocabularies, none if one of them does not spell the text as it is."""
-        if not text:
-            return [], []
-        a, b, spaced = self.first.encode(" " + text), self.second.encode(text), b" " + text.encode()
-        same = self.first.spelling.text(a) == spaced and self.second.spelling.text(b) == spaced
-        return (a, b) if same else ([], [])
-
-    def split(self, a: Tokens, b: Tokens) -> tuple[Tokens, Tokens, np.ndarray]:
-        """Both sides of all texts by window, and the number of windows in each text.
-
-        A window starts where both vocabularies start a token with a space.
-        """
-        starts = []
-        for side, spelling in ((a, self.first.spelling), (b, self.second.spelling)):
-            sizes = spelling.sizes[side.ids]
-            tokens = np.flatnonzero(spelling.spaced[side.ids])  # so does every text
-            starts.append(((np.cumsum(sizes) - sizes)[tokens], tokens))
-        _, i, j = np.intersect1d(starts[0][0], starts[1][0], assume_unique=True, return_indices=True)
-        firsts = starts[0][1][i]
-        cut = lambda side, at: Tokens(side.ids, np.diff(np.append(at, len(side.ids))))
-        per_text = np.diff(np.searchsorted(firsts, np.append(0, np.cumsum(a.counts))))
-        return cut(a, firsts), cut(b, starts[1][1][j]), per_text
+        self.windows = WINDOWS if second.within_words else lambda text: [text]
+
+    def split(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Distinct windows of all texts, each text's windows by number, and how many it has."""
+        numbers = defaultdict(count().__next__)
+        used = [array("i", map(numbers.__getitem__, self.windows(" " + text))) if text else array("i") for text in texts]
+        return list(numbers), np.frombuffer(b"".join(used), np.int32).astype(np.int64), np.array([len(u) for u in used], np.int64)
+
+    def tokens(self, windows: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
+        """Ids of both vocabularies for each window, and whether both spell it as it is."""
+        a, b = _joined(self.first.encode(windows)), _joined(self.second.encode([window[1:] for window in windows]))
+        texts = [window.encode() for window in windows]
+        return a, b, self.first.spelling.same(a, texts) & self.second.spelling.same(b, texts)
+
+    def tokenised(self, texts: list[str | None]) -> tuple[Tokens, Tokens, np.ndarray, np.ndarray]:
+        """Tokens of distinct windows, and the windows of each text: none if one of them is not spelled as it is."""
+        windows, used, n_used = self.split(texts)
+        a, b, same = self.tokens(windows)
+        document = np.repeat(np.arange(len(texts)), n_used)
+        spelled = np.bincount(document, ~same[used], len(texts)) == 0
+        used, n_used = used[spelled[document]], n_used * spelled
+        held = np.bincount(used, minlength=len(windows)) > 0
+        return a.where(held), b.where(held), (np.cumsum(held) - 1)[used], n_used
 
     def align(self, a: Tokens, b: Tokens) -> Windows:
         """Cut windows into groups where tokens of both sides end together."""
@@ -169,28 +185,12 @@ class Aligner:
         return Windows(texts, np.bincount(window[last[0]], minlength=len(a.counts)), links, n_links)
 
 
-def _numbered(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each window, the same for equal id tuples, and where each number comes first."""
-    keys = []
-    for side in (a, b):
-        packed, cuts = side.ids.astype(np.int32).tobytes(), np.append(0, np.cumsum(side.counts) * 4).tolist()
-        keys.append(map(packed.__getitem__, map(slice, cuts, cuts[1:])))
-    numbers = defaultdict(count().__next__)
-    used = np.fromiter(map(numbers.__getitem__, zip(*keys, strict=True)), np.int64, len(a.counts))
-    return used, np.unique(used, return_index=True)[1]
-
-
 @lru_cache(maxsize=2)
 def aligner(first_file: str, second_file: str) -> Aligner:
     """One aligner for each Python process."""
     return Aligner(ByteLevel(first_file), Pieces(second_file))
 
 
-def _joined(lists: list[list[int]]) -> Tokens:
-    counts = np.array([len(x) for x in lists], np.int64)
-    return Tokens(np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts)
-
-
 def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[pa.Array, list[str | None]]]:
     start, size, texts = 0, 0, []
     for text in batch["text"]:
@@ -203,6 +203,11 @@ def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[pa.Array,
         yield batch["doc_id"].slice(start), texts
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -213,22 +218,20 @@ def _align_blocks(first_file: str, second_file: str, block_bytes: int):
         tools = aligner(first_file, second_file)
         for batch in batches:
             for doc_ids, texts in _blocks(batch, block_bytes):
-                a, b = map(_joined, zip(*map(tools.tokens, texts), strict=True))
-                a_windows, b_windows, n_used = tools.split(a, b)
-                used, firsts = _numbered(a_windows, b_windows)
-                found = tools.align(a_windows.chosen(firsts), b_windows.chosen(firsts))
+                a, b, used, n_used = tools.tokenised(texts)
+                found = tools.align(a, b)
                 cuts = np.append(0, np.cumsum(n_used)).tolist()
                 shown = ("".join(map(found.texts.__getitem__, used[i:j].tolist()))[:-1] for i, j in zip(cuts, cuts[1:], strict=False))
                 digests = [sha256(text.encode()).hexdigest() if text else "" for text in shown]
 
                 document = np.repeat(np.arange(len(texts)), n_used)
                 by_text = lambda values: np.bincount(document, values[used], len(texts)).astype(np.int64)
-                measures = (a.counts, b.counts, by_text(found.n_groups), by_text(found.n_links))
+                measures = map(by_text, (a.counts, b.counts, found.n_groups, found.n_links))
                 pairs, links = np.unique(found.links, return_inverse=True)
-                held = np.unique(document * len(firsts) + used)  # each window once a document
-                owner, window = np.divmod(held, max(len(firsts), 1))
+                held = _distinct(document * len(a.counts) + used)  # each window once a document
+                owner, window = np.divmod(held, max(len(a.counts), 1))
                 owner = np.repeat(owner, found.n_links[window])
-                held = np.unique(owner * len(pairs) + links[_expand(found.n_links, window)]) % max(len(pairs), 1)
+                held = _distinct(owner * len(pairs) + links[_expand(found.n_links, window)]) % max(len(pairs), 1)
                 arrays = {
                     "windows": used.astype(np.int32),
                     "n_windows": n_used.astype(np.int32),

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from classlens.llm import alignment
@@ -94,3 +95,28 @@ def test_document_alignments_bound_batches_for_python(spark, tmp_path):
     finally:
         spark.conf.set(setting, before)
     assert len(rows) == 2
+
+
+def test_each_distinct_word_is_tokenised_once(monkeypatch):
+    """The work for a block follows its distinct words, not its length."""
+    sizes = []
+    for side in (alignment.ByteLevel, alignment.Pieces):
+        encode = side.encode
+        size = lambda texts: len(texts) if isinstance(texts, str) else sum(map(len, texts))
+        monkeypatch.setattr(side, "encode", lambda self, texts, encode=encode: sizes.append(size(texts)) or encode(self, texts))
+    words = [f"made{i}up" for i in range(50)]
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": [" ".join(random.Random(i).choices(words, k=300)) for i in range(40)]})
+    (block,) = alignment._align_blocks(*map(vocabulary_path, FILES), alignment.BLOCK_BYTES)(iter([docs]))
+    assert block["n_a"][0].as_py()[0] > 300
+    assert sum(sizes) < 5000
+
+
+def test_white_space_and_unspelled_words_between_windows(spark):
+    """Texts made up of odd white space; ``▁`` is read as a space, so its text has no tokens."""
+    pick = random.Random(8)
+    parts = [" ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "　", "\x1c", "\x85", "a", "the", "'s", "12", "!?", "é", "東"]
+    texts = {i: "".join(pick.choices(parts, k=pick.randrange(1, 25))) for i in range(400)}
+    texts |= {400: "the ▁ cat", 401: "the cat ", 402: "the cat", 403: " ", 404: "  the cat  "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = alignment.alignments(docs, *map(vocabulary_path, FILES)).select(COLUMNS)
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(texts))
